@@ -12,11 +12,62 @@ from reelcount.operators.counts import count_by_key, counts_above, with_running_
 from reelcount.operators.reports import DEFAULT_THRESHOLD, word_counts, year_counts
 from reelcount.operators.text import explode_words
 from reelcount.operators.versions import distinct_and_total
-from reelcount.plans.common import movies
+from reelcount.plans.common import movies, with_movies
 
 DEFAULT_TOP_K = 50
 MICROS_PER_DAY = 86_400_000_000
 
+# Reference SQL (DuckDB) for the breakdowns, used by tests.
+FEED_GENRE_REPORT_SQL = with_movies(
+    "SELECT split_part(path, '/', 2) AS feed, genre, count(*) AS n FROM genre_items_ GROUP BY ALL"
+)
+ARRIVAL_DAY_GENRE_COUNTS_SQL = with_movies(
+    "SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_date, genre, count(*) AS n FROM genre_items_ GROUP BY ALL"
+)
+GENRE_YEAR_COUNTS_SQL = with_movies("SELECT year, genre, count(*) AS n FROM genre_items_ GROUP BY ALL")
+DECADE_GENRE_SHARE_SQL = with_movies("""
+SELECT decade, genre, n, n / sum(n) OVER (PARTITION BY decade) AS share
+FROM (SELECT year - year % 10 AS decade, genre, count(*) AS n FROM genre_items_ WHERE year > 0 GROUP BY ALL)
+""")
+TITLE_WORDS_BY_YEAR_SQL = with_movies(
+    "SELECT year, word, count(*) AS n FROM title_words_ GROUP BY ALL HAVING count(*) > 0"
+)
+TITLE_WORDS_BY_GENRE_SQL = with_movies("""
+SELECT g.genre, w.word, count(*) AS n
+FROM genre_items_ g JOIN title_words_ w USING (path, line_no)
+GROUP BY ALL HAVING count(*) > 100
+""")
+GENRE_COOCCURRENCE_SQL = with_movies("""
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n
+FROM (SELECT DISTINCT path, line_no, genre FROM genre_items_) a
+JOIN (SELECT DISTINCT path, line_no, genre FROM genre_items_) b ON a.path = b.path AND a.line_no = b.line_no AND a.genre < b.genre
+GROUP BY ALL
+""")
+GENRE_CASE_VARIANTS_SQL = with_movies("""
+SELECT lower(s) AS genre, s AS spelling, count(*) AS n
+FROM (SELECT unnest(genres) AS s FROM movies) GROUP BY s
+""")
+DISTINCT_MOVIE_GENRE_REPORT_SQL = with_movies(
+    "SELECT genre, count(DISTINCT movie_id) AS n_movies, count(*) AS n_items FROM genre_items_ GROUP BY genre"
+)
+DISTINCT_MOVIE_YEAR_REPORT_SQL = with_movies(
+    "SELECT year, count(DISTINCT movie_id) AS n_movies, count(*) AS n_lines FROM movies GROUP BY year"
+)
+ORDERED_YEAR_REPORT_SQL = with_movies("""
+SELECT CAST(row_number() OVER (ORDER BY CAST(year AS VARCHAR)) AS INTEGER) AS pos, year, n
+FROM (SELECT year, count(*) AS n FROM movies GROUP BY year)
+""")
+YEAR_RUNNING_TOTALS_SQL = with_movies("""
+SELECT year, n, CAST(sum(n) OVER (ORDER BY year) AS BIGINT) AS cum_n
+FROM (SELECT year, count(*) AS n FROM movies GROUP BY year)
+""")
+TOP_TITLE_WORDS_SQL = with_movies("""
+SELECT CAST(rank AS INTEGER) AS rank, word, n
+FROM (SELECT word, n, row_number() OVER (ORDER BY n DESC, word) AS rank
+      FROM (SELECT word, count(*) AS n FROM title_words_ GROUP BY word))
+WHERE rank <= 50
+""")
+
 
 def feed_of(path: str = "path"):
     """The feed folder: the second '/'-separated segment of a landing path."""

@@ -15,11 +15,48 @@ from reelcount.operators.catalog import (
     split_records,
 )
 from reelcount.operators.reports import genre_counts
-from reelcount.plans.common import LINE_KEYS, catalog_lines
+from reelcount.plans.common import LINE_KEYS, MALFORMED_LINE_SQL, catalog_lines, with_movies
 from reelcount.session import fresh_path
 from reelcount.sources.files import path_exists, publish, scan_lines, write_line_files
 from reelcount.sources.tables import CATALOG_INBOX, read_table
 
+# Reference SQL (DuckDB) for the line jobs, used by tests.
+DATA_LINES_SQL = "SELECT path, line_no, value FROM catalog_lines WHERE NOT starts_with(value, 'movieId,')"
+SPLIT_CATALOG_FIELDS_SQL = r"""
+SELECT path, line_no, TRY_CAST(f[1] AS BIGINT) AS movie_id, f[2] AS title_field, f[3] AS genre_field,
+       CAST(len(f) - 3 AS INTEGER) AS n_extra
+FROM (SELECT path, line_no, regexp_extract_all(concat(',', value), ',((?:[^,"]|"[^"]*")*)', 1) AS f
+      FROM catalog_lines WHERE NOT starts_with(value, 'movieId,'))
+"""
+CATALOG_LINE_CHECK_SQL = f"SELECT path, line_no, value FROM catalog_inbox WHERE {MALFORMED_LINE_SQL}"
+INBOX_FILE_CHECK_SQL = f"""
+SELECT path, min(arrived_at) AS arrived_at, count(*) AS n_lines,
+       count(*) FILTER (WHERE kind = 'header') AS n_headers,
+       count(*) FILTER (WHERE kind = 'record') AS n_records,
+       count(*) FILTER (WHERE kind = 'malformed') AS n_malformed,
+       min(line_no) FILTER (WHERE kind = 'malformed') AS first_bad_line,
+       count(*) FILTER (WHERE kind = 'malformed') = 0 AS passes
+FROM (SELECT path, line_no, arrived_at,
+             CASE WHEN starts_with(value, 'movieId,') THEN 'header'
+                  WHEN {MALFORMED_LINE_SQL} THEN 'malformed' ELSE 'record' END AS kind
+      FROM catalog_inbox)
+GROUP BY path
+"""
+INBOX_QUARANTINE_BUILD_SQL = with_movies(
+    "SELECT path, line_no, movie_id, title, year, genres FROM movies",
+    lines=f"(SELECT * FROM catalog_inbox WHERE NOT {MALFORMED_LINE_SQL})",
+)
+CATALOG_TEXT_ROUNDTRIP_SQL = "SELECT value FROM catalog_lines"
+REPEATED_CATALOG_LINES_SQL = """
+SELECT value, count(*) AS n, count(DISTINCT path) AS n_paths, min(arrived_at) AS first_arrived_at
+FROM catalog_lines WHERE NOT starts_with(value, 'movieId,')
+GROUP BY value HAVING count(*) > 1
+"""
+GENRE_REPORT_UNIQUE_LINES_SQL = with_movies(
+    "SELECT genre, count(*) AS n FROM genre_items_ GROUP BY genre",
+    lines="(SELECT DISTINCT NULL AS path, NULL AS line_no, NULL AS arrived_at, value FROM catalog_lines)",
+)
+
 
 def data_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-header line with its path and line number."""
