@@ -24,11 +24,8 @@ FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+")*+)'
 # A record line starts with an optionally signed run of ASCII digits and a comma.
 ID_PREFIX_PATTERN = r"^[+-]?[0-9]+,"
 
-# The four UTF-16 units before the title's last character, when they read as an
-# integer with an optional sign. The last character must lie in the Basic
-# Multilingual Plane: a final character beyond U+FFFF takes two UTF-16 units,
-# so its first half would land inside the four and spoil the number.
-YEAR_PATTERN = r"([+-][0-9]{3}|[0-9]{4})[\x{0}-\x{FFFF}]\z"
+# Four characters that read as an integer with an optional sign.
+YEAR_DIGITS_PATTERN = r"^([+-][0-9]{3}|[0-9]{4})$"
 
 GENRE_SEPARATOR = "|"
 
@@ -47,13 +44,16 @@ def not_header(value: Column) -> Column:
 def split_fields(value: Column) -> Column:
     """All comma-separated fields of a line, honouring double-quoted commas.
 
-    Trailing empty fields are kept, so ``size`` counts every field.
+    Trailing empty fields are kept, so ``size`` counts every field. Lines
+    without quotes, the vast majority, take a plain split on commas.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(FIELD_PATTERN), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(FIELD_PATTERN), 1)
+    return F.when(F.instr(value, '"') == 0, F.split(value, ",", -1)).otherwise(quoted)
 
 
 def quote_count(value: Column) -> Column:
-    return F.length(value) - F.length(F.replace(value, F.lit('"'), F.lit("")))
+    """Number of double quotes (one byte each in UTF-8)."""
+    return F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"'), F.lit("")))
 
 
 def parse_id(field: Column) -> Column:
@@ -96,9 +96,20 @@ def release_year(raw_title: Column) -> Column:
     The year is positional: the four characters before the last one, read as an
     integer with an optional sign (``(0007)`` gives 7, ``(1975-1979)`` 1979,
     ``Room 12345`` 1234). A null title gives 0.
+
+    Positions follow UTF-16 units. A final character beyond U+FFFF takes two
+    units, so the four units before it would include half of it and never
+    form a number: such titles give 0. Otherwise, four ASCII characters are
+    four units and four code points alike, so code-point positions agree.
     """
-    digits = F.regexp_extract(raw_title, YEAR_PATTERN, 1)
-    return F.coalesce(digits.try_cast("int"), F.lit(0))
+    last = F.substring(raw_title, -1, 1)
+    digits = F.substring(raw_title, -5, 4)
+    readable = (
+        (F.length(raw_title) >= 5)
+        & (F.octet_length(last) < 4)
+        & digits.rlike(YEAR_DIGITS_PATTERN)
+    )
+    return F.when(F.coalesce(readable, F.lit(False)), digits.cast("int")).otherwise(F.lit(0))
 
 
 def strip_year(raw_title: Column, year: Column) -> Column:

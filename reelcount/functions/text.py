@@ -14,7 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
+SEPARATOR_PATTERN = r"[ \t\n\r\f]+"
 NON_WORD_PATTERN = r"[^a-z0-9]"
+NON_WORD_OR_SEPARATOR_PATTERN = r"[^a-z0-9 \t\n\r\f]"
 
 # Words shorter than this are not counted by the word reports.
 MIN_WORD_LENGTH = 4
@@ -34,7 +36,17 @@ def is_kept(word: Column, min_length: int = MIN_WORD_LENGTH) -> Column:
     return F.length(word) >= min_length
 
 
+def words(text: Column) -> Column:
+    """The normalized word of every token, in order (words may be empty).
+
+    The whole text is lowercased and stripped at once, keeping separators:
+    lowercasing never creates or removes a separator, so this equals
+    normalizing token by token, at one regular-expression pass per text.
+    """
+    cleaned = F.regexp_replace(F.lower(text), NON_WORD_OR_SEPARATOR_PATTERN, "")
+    return F.split(cleaned, SEPARATOR_PATTERN, -1)
+
+
 def kept_words(text: Column, min_length: int = MIN_WORD_LENGTH) -> Column:
     """The counted words of a text as an array, repeats and order kept."""
-    words = F.transform(tokens(text), normalize_word)
-    return F.filter(words, lambda w: is_kept(w, min_length))
+    return F.filter(words(text), lambda w: is_kept(w, min_length))

@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelcount.session import materialize
+
 
 @dataclass
 class NaiveBayesModel:
@@ -40,14 +42,24 @@ class NaiveBayesModel:
         return cls(spark.read.parquet(f"{path}/labels"), spark.read.parquet(f"{path}/words"))
 
 
-def fit_naive_bayes(examples: DataFrame, label: str = "label", words: str = "words") -> NaiveBayesModel:
-    """Fits on one row per example: a label and an array of words."""
-    ex = examples.select(F.col(label).alias("label"), F.col(words).alias("words"))
-    per_label = ex.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_examples"), F.sum(F.size("words")).alias("n_words")
-    )
-    word_counts = (
-        ex.select("label", F.explode("words").alias("word")).groupBy("word", "label").agg(F.count(F.lit(1)).alias("c"))
+def fit_naive_bayes_pairs(pairs: DataFrame) -> NaiveBayesModel:
+    """Fits on ``(label, word)`` rows: one row per word use of an example, plus
+    one row with a null word per example.
+
+    One aggregation over (label, word) yields both the example counts (null
+    word) and the word counts. The counts are written once as a model table in
+    the session's shared work folder, so scoring reads the model instead of
+    recounting the examples for every use.
+    """
+    counts = materialize(pairs.groupBy("label", "word").agg(F.count(F.lit(1)).alias("c")), "bayes-counts")
+    word_counts = counts.where(F.col("word").isNotNull())
+    per_label = (
+        counts.groupBy("label")
+        .agg(
+            F.sum(F.when(F.col("word").isNull(), F.col("c"))).alias("n_examples"),
+            F.coalesce(F.sum(F.when(F.col("word").isNotNull(), F.col("c"))), F.lit(0)).alias("n_words"),
+        )
+        .where(F.col("n_examples") > 0)
     )
     n_total = per_label.select(F.sum("n_examples")).scalar()
     vocab = word_counts.select(F.count_distinct("word")).scalar()
@@ -58,12 +70,28 @@ def fit_naive_bayes(examples: DataFrame, label: str = "label", words: str = "wor
         F.ln(F.col("n_examples") / n_total).alias("log_prior"),
         F.ln(F.col("n_words") + vocab).alias("log_denominator"),
     )
-    return NaiveBayesModel(labels, word_counts)
+    return NaiveBayesModel(materialize(labels, "bayes-labels"), word_counts.select("word", "label", "c"))
+
+
+def example_pairs(examples: DataFrame, label: str = "label", words: str = "words") -> DataFrame:
+    """``(label, word)`` rows from one row per example holding an array of words."""
+    marked = F.concat(F.array(F.lit(None).cast("string")), F.col(words))
+    return examples.select(F.col(label).alias("label"), F.explode(marked).alias("word"))
+
+
+def fit_naive_bayes(examples: DataFrame, label: str = "label", words: str = "words") -> NaiveBayesModel:
+    """Fits on one row per example: a label and an array of words."""
+    return fit_naive_bayes_pairs(example_pairs(examples, label, words))
+
+
+# Sparse terms are summed as integers in units of 2**-36 (about 1.5e-11):
+# integer addition gives the same total in any order, so labels with equal
+# terms tie exactly however the terms are spread over tasks.
+TERM_SCALE = float(2**36)
 
 
-def _sorted_sum(values: Column) -> Column:
-    """Sum in a fixed order, so equal multisets give bit-identical sums."""
-    return F.aggregate(F.array_sort(values), F.lit(0.0), lambda acc, x: acc + x)
+def _fixed_point(term: Column) -> Column:
+    return F.round(term * F.lit(TERM_SCALE)).cast("bigint")
 
 
 def predict_naive_bayes(
@@ -89,7 +117,7 @@ def predict_naive_bayes(
 
     terms = known.select(row_id, "cnt", F.inline("entries"))
     sparse = terms.groupBy(row_id, "label").agg(
-        _sorted_sum(F.collect_list(F.col("cnt") * F.ln(F.col("c") + 1.0))).alias("sparse")
+        (F.sum(_fixed_point(F.col("cnt") * F.ln(F.col("c") + 1.0))) / F.lit(TERM_SCALE)).alias("sparse")
     )
     sparse_scored = (
         sparse.join(all_m, row_id)

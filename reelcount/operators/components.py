@@ -6,7 +6,9 @@ chains of shared groups connect too. The job never builds item pairs: each
 round sends every group the smallest label of its members, every item takes
 the smallest label of its groups, and then every item jumps to its label's
 own label (pointer jumping), which shortens long chains quickly. Rounds stop
-when no label changes; the lineage is cut by a reliable checkpoint each round.
+when no label changes. Each round's labels are written as a table in the
+shared work folder, which cuts the lineage; the previous round's table is
+removed once the next one is written.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcount.session import materialize, remove_materialized
+
 MAX_ROUNDS = 64
 
 
@@ -26,8 +30,8 @@ def connected_components(
     strings). Items listed with a null group are their own component.
     """
     edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct()
-    linked = edges.where(F.col("grp").isNotNull()).checkpoint(eager=True)
-    labels = edges.select("item").distinct().withColumn("label", F.col("item")).checkpoint(eager=True)
+    linked = materialize(edges.where(F.col("grp").isNotNull()), "components-edges")
+    labels = materialize(edges.select("item").distinct().withColumn("label", F.col("item")), "components-labels")
 
     for _ in range(max_rounds):
         group_min = (
@@ -41,16 +45,19 @@ def connected_components(
             .select("item", F.least("label", F.coalesce("glabel", "label")).alias("label"))
         )
         parent = merged.select(F.col("item").alias("label"), F.col("label").alias("plabel"))
-        jumped = (
-            merged.join(parent, "label", "left")
-            .select("item", F.least("label", F.coalesce("plabel", "label")).alias("label"))
-            .checkpoint(eager=True)
+        jumped = materialize(
+            merged.join(parent, "label", "left").select(
+                "item", F.least("label", F.coalesce("plabel", "label")).alias("label")
+            ),
+            "components-labels",
         )
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "item").where(
             F.col("label") != F.col("old")
         )
+        settled = changed.isEmpty()
+        remove_materialized(labels)
         labels = jumped
-        if changed.isEmpty():
+        if settled:
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")

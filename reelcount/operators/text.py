@@ -29,7 +29,8 @@ def explode_words(
 ) -> DataFrame:
     """One row per counted word of a text column, repeats kept.
 
-    Tokenizing, normalizing and the length test run as one array expression,
-    so only kept words are materialized as rows.
+    Normalizing runs once per text; the length test is a plain filter after
+    the explode, so the whole step stays in generated code.
     """
-    return df.select(*keep, F.explode(T.kept_words(F.col(col), min_length)).alias("word"))
+    exploded = df.select(*keep, F.explode(T.words(F.col(col))).alias("word"))
+    return exploded.where(T.is_kept(F.col("word"), min_length))

@@ -122,7 +122,7 @@ def title_words_by_genre(spark: SparkSession, folder: str, threshold: int = DEFA
     words) and aggregate partially before the shuffle.
     """
     records = movies(spark, folder).where(F.size("genres") > 0)
-    words = records.select("genres", F.explode(T.kept_words(F.col("title"))).alias("word"))
+    words = explode_words(records, "title", keep=("genres",))
     pairs = explode_genres(words, keep=("word",))
     return counts_above(count_by_key(pairs, "genre", "word"), threshold).select("genre", "word", "n")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelcount.functions import text as T
 from reelcount.operators.catalog import explode_genres
-from reelcount.operators.bayes import NaiveBayesModel, fit_naive_bayes, predict_naive_bayes
+from reelcount.operators.bayes import NaiveBayesModel, fit_naive_bayes, fit_naive_bayes_pairs, predict_naive_bayes
 from reelcount.plans.common import LINE_KEYS, movies
 from reelcount.plans.rows import clean_rows
 from reelcount.sources.tables import CATALOG_ROWS, read_table
@@ -20,24 +20,35 @@ def genre_examples(catalog: DataFrame) -> DataFrame:
     return explode_genres(words, keep=("words",)).select(F.col("genre").alias("label"), "words")
 
 
+def genre_pairs(catalog: DataFrame) -> DataFrame:
+    """``(genre, word)`` training rows: every kept title word of a record once per
+    genre item, plus one null-word row per genre item (the example itself)."""
+    marked = F.concat(F.array(F.lit(None).cast("string")), T.words(F.col("title")))
+    words = catalog.select("genres", F.explode(marked).alias("word"))
+    kept = words.where(F.col("word").isNull() | T.is_kept(F.col("word")))
+    return explode_genres(kept, keep=("word",)).select(F.col("genre").alias("label"), "word")
+
+
 def fit_genre_model(spark: SparkSession, folder: str) -> NaiveBayesModel:
-    return fit_naive_bayes(genre_examples(movies(spark, folder)))
+    return fit_naive_bayes_pairs(genre_pairs(movies(spark, folder)))
 
 
 def genre_from_title_words(spark: SparkSession, folder: str) -> DataFrame:
     """Most likely genre of every exported record, from a model fitted on landed lines.
 
-    Exported rows carry no unique key, so each row gets a task-local id
-    for the scoring joins; a null title gives no words (the best prior wins).
+    The prediction depends only on the title, so it is computed once per
+    distinct (movie_id, title) key and joined back to every exported row; a
+    null title gives no words, so the best prior wins.
     """
     model = fit_genre_model(spark, folder)
-    exported = clean_rows(read_table(spark, folder, CATALOG_ROWS)).select(
-        F.monotonically_increasing_id().alias("_row"),
-        "movie_id",
-        F.coalesce(T.kept_words(F.col("title")), F.array().cast("array<string>")).alias("words"),
+    title = F.col("title")
+    key = F.struct(F.col("movie_id"), title.isNull().alias("no_title"), F.coalesce(title, F.lit("")).alias("t"))
+    exported = clean_rows(read_table(spark, folder, CATALOG_ROWS)).select(key.alias("_key"), "movie_id", "title")
+    distinct = exported.select("_key", "title").dropDuplicates(["_key"]).select(
+        "_key", F.coalesce(T.kept_words(F.col("title")), F.array().cast("array<string>")).alias("words")
     )
-    best = predict_naive_bayes(model, exported, "_row", keep=("movie_id",))
-    return best.select("movie_id", F.col("label").alias("genre"), "score")
+    best = predict_naive_bayes(model, distinct, "_key")
+    return exported.join(best, "_key").select("movie_id", F.col("label").alias("genre"), "score")
 
 
 def decade_of(year: str = "year"):
@@ -55,7 +66,7 @@ def year_from_title_words(spark: SparkSession, folder: str) -> DataFrame:
     known = with_words.where(F.col("year") > 0).select(decade_of().alias("label"), "words")
     model = fit_naive_bayes(known)
     unknown = with_words.where(F.col("year") == 0).select(
-        F.concat_ws("\u0000", "path", F.col("line_no").cast("string")).alias("_row"), *LINE_KEYS, "movie_id", "title", "words"
+        F.struct("path", "line_no").alias("_row"), *LINE_KEYS, "movie_id", "title", "words"
     )
     best = predict_naive_bayes(model, unknown, "_row", keep=(*LINE_KEYS, "movie_id", "title"))
     return best.select(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -60,3 +60,28 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as parquet under the work folder and reads it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    only once (a checkpoint computes it again to write it) and stores it
+    columnar and compressed. Lost executors cannot lose the result: it lives
+    in the shared folder, not in executor memory.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def remove_materialized(df: DataFrame) -> None:
+    """Deletes the folder behind a DataFrame returned by ``materialize``."""
+    spark = df.sparkSession
+    for path in df.inputFiles()[:1]:
+        folder = path.rsplit("/", 1)[0]
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hpath, True)

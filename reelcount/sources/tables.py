@@ -23,6 +23,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores.
+
+    A parquet file splits only at row-group boundaries, so a small table
+    stored as one or two row groups would parse in one or two tasks. Such a
+    scan is repartitioned round-robin to the default parallelism. A large
+    table already has many more splits than cores and is left as it is, with
+    no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Reads one table; Catalyst prunes its columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread(spark.read.parquet(table_path(folder, name)))
