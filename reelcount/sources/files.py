@@ -107,15 +107,18 @@ def write_line_files(
     order_col: str = "line_no",
     value_col: str = "value",
 ) -> None:
-    """Writes one UTF-8 text file per distinct ``file_col``, lines in order.
-
-    Lines of one source file go to one task (hash partitioning on the file
-    column), sorted by their line number, and land in a folder named after
-    the file. Files are written with LF endings.
+    """Writes the lines of each distinct ``file_col`` as UTF-8 text, in order.
+
+    Each source file gets a folder named after it (``<file_col>=<escaped
+    name>``) holding its lines with LF endings. Rows are range-partitioned on
+    (file, line number), so a small file lands in a single part file, while a
+    file holding a large share of all rows is split across several tasks:
+    its part files, taken in name order, hold consecutive line ranges and
+    concatenate to the whole file. No task ever has to write a hot file alone.
     """
     staged = (
         lines.select(file_col, order_col, value_col)
-        .repartition(file_col)
+        .repartitionByRange(F.col(file_col), F.col(order_col))
         .sortWithinPartitions(file_col, order_col)
     )
     publish(
