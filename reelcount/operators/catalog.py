@@ -132,3 +132,36 @@ def explode_genres(
 
 def drop_genreless(movies: DataFrame) -> DataFrame:
     return movies.where(F.size("genres") > 0)
+
+
+def validate_records(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The non-header lines, unchanged, failing the job on any malformed line.
+
+    Like ``build_catalog``, the check runs in a generator so no later
+    projection can prune it away.
+    """
+    line = F.col(value)
+    staged = lines.where(C.not_header(line))
+    row = F.struct(*[F.col(c) for c in lines.columns])
+    checked = F.when(C.is_record(line, C.split_fields(line)), F.array(row)).otherwise(malformed_error(line))
+    return staged.select(F.inline(checked))
+
+
+def unquote_titles(df: DataFrame, col: str = "title") -> DataFrame:
+    """Deletes every double quote from a title column."""
+    return df.withColumn(col, C.unquote(F.col(col)))
+
+
+def extract_years(df: DataFrame, col: str = "title", out: str = "year") -> DataFrame:
+    """Adds the positional release year of a title column (0 when unreadable)."""
+    return df.withColumn(out, C.release_year(F.col(col)))
+
+
+def strip_years(df: DataFrame, col: str = "title", year_col: str = "year") -> DataFrame:
+    """Removes every `` (<year>)`` marker of the row's year from a title column."""
+    return df.withColumn(col, C.strip_year(F.col(col), F.col(year_col)))
+
+
+def split_genres(df: DataFrame, col: str = "genre_field", out: str = "genres") -> DataFrame:
+    """Adds the ordered genre list of a pipe-separated genre field."""
+    return df.withColumn(out, C.genre_list(F.col(col)))

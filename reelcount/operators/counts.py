@@ -25,6 +25,9 @@ def order_by_text(df: DataFrame, key: str) -> DataFrame:
     return df.orderBy(F.col(key).cast("string"))
 
 
+order_by_key = order_by_text
+
+
 def with_text_positions(report: DataFrame, key: str, out: str = "pos") -> DataFrame:
     """Adds the 1-based position of each row in the key's text order.
 

@@ -35,6 +35,12 @@ def word_counts(df: DataFrame, col: str = "title", threshold: int | None = DEFAU
     return counts if threshold is None else counts_above(counts, threshold)
 
 
+# The report names used by the command-line era of the catalog jobs.
+movies_per_genre = genre_counts
+movies_per_year = year_counts
+frequent_words = word_counts
+
+
 def tagged_report_counts(movies: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """All three reports from one pass: ``(report, key, n)``.
 
