@@ -1,4 +1,4 @@
-"""Estimates: distinct counts with HyperLogLog++, approximate quantiles,
+"""Estimates: distinct counts with HyperLogLog sketches, approximate quantiles,
 approximate frequent words and a sampled year report.
 
 All estimates are ordinary aggregates whose buffers merge across tasks, so
@@ -15,9 +15,11 @@ from reelcount.operators.catalog import explode_genres
 from reelcount.operators.reports import DEFAULT_THRESHOLD, word_counts
 from reelcount.plans.common import movies
 
-# HyperLogLog++ relative standard deviation: 0.5% (2^16 registers), so a 2%
-# bound is four standard deviations away.
-DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog sketch's register count (Apache DataSketches, as
+# built into Spark): 2^17 registers give a relative standard error of about
+# 0.23%, so a 2% bound lies more than eight standard errors away. Sketches
+# stay sparse while a group is small and merge across tasks.
+SKETCH_LG_K = 17
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 # Rank error of the quantile sketch: 1 / accuracy of the input size.
 QUANTILE_ACCURACY = 10_000
@@ -25,6 +27,11 @@ DEFAULT_SAMPLE_FRACTION = 0.1
 DEFAULT_SEED = 42
 
 
+def distinct_estimate(col: str):
+    """Estimated number of distinct non-null values, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), SKETCH_LG_K)).cast("double")
+
+
 def approx_distinct_title_words(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the estimated number of distinct kept title words, and the exact
     number of record lines.
@@ -34,7 +41,7 @@ def approx_distinct_title_words(spark: SparkSession, folder: str) -> DataFrame:
     """
     words = movies(spark, folder).select(F.posexplode_outer(T.kept_words(F.col("title"))).alias("pos", "word"))
     return words.agg(
-        F.approx_count_distinct("word", DISTINCT_RSD).cast("double").alias("n_words"),
+        distinct_estimate("word").alias("n_words"),
         F.count_if(F.coalesce(F.col("pos"), F.lit(0)) == 0).alias("n_records"),
     )
 
@@ -43,7 +50,7 @@ def approx_distinct_movies_per_genre(spark: SparkSession, folder: str) -> DataFr
     """Per lowercased genre: the estimated number of distinct movie ids."""
     items = explode_genres(movies(spark, folder), keep=("movie_id",))
     return items.groupBy("genre").agg(
-        F.approx_count_distinct("movie_id", DISTINCT_RSD).cast("double").alias("n_movies_est")
+        distinct_estimate("movie_id").alias("n_movies_est")
     )
 
 
