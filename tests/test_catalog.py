@@ -136,7 +136,8 @@ def test_report_plans_stay_in_the_jvm(spark, data_root):
         plan = report._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert plan.count("Exchange") == 1
-        assert "ReadSchema: struct<value:string>" in report._jdf.queryExecution().executedPlan().toString() or "value" in plan
+        assert "ReadSchema: struct<value:string>" in plan
+        assert plan.count("regexp_extract_all") == 1
 
 
 def test_step_operators_compose_to_the_catalog(spark):
