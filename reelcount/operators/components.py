@@ -29,9 +29,19 @@ def connected_components(
     ``memberships`` holds (item, group) rows; items need an order (numbers or
     strings). Items listed with a null group are their own component.
     """
-    edges = memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct()
-    linked = materialize(edges.where(F.col("grp").isNotNull()), "components-edges")
-    labels = materialize(edges.select("item").distinct().withColumn("label", F.col("item")), "components-labels")
+    edges = materialize(
+        memberships.select(F.col(item).alias("item"), F.col(group).alias("grp")).distinct(), "components-members"
+    )
+    # Only groups with two or more distinct items link anything; every other
+    # item is its own component and never enters the rounds. The test is an
+    # aggregate (smallest and largest member), so a huge group costs one
+    # partial row per task.
+    grouped = edges.where(F.col("grp").isNotNull())
+    spans = grouped.groupBy("grp").agg(F.min("item").alias("lo"), F.max("item").alias("hi"))
+    linking = spans.where(F.col("lo") != F.col("hi")).select("grp")
+    linked = materialize(grouped.join(linking, "grp"), "components-edges")
+    items = edges.select("item").distinct()
+    labels = materialize(linked.select("item").distinct().withColumn("label", F.col("item")), "components-labels")
 
     for _ in range(max_rounds):
         group_min = (
@@ -61,4 +71,5 @@ def connected_components(
             break
     else:
         raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.select(F.col("item").alias(item), F.col("label").alias("component"))
+    resolved = items.join(labels, "item", "left").select("item", F.coalesce("label", "item").alias("label"))
+    return resolved.select(F.col("item").alias(item), F.col("label").alias("component"))
