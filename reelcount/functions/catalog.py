@@ -68,12 +68,11 @@ def is_record(value: Column, fields: Column) -> Column:
     integer and a comma, has an id that fits 64 bits, and has something other
     than commas after its title field. The result is null for a null line.
     """
-    return (
-        (quote_count(value) % 2 == 0)
-        & value.rlike(ID_PREFIX_PATTERN)
-        & parse_id(F.get(fields, 0)).isNotNull()
-        & (F.array_join(F.slice(fields, 3, F.size(fields)), "") != "")
+    even_quotes = (F.instr(value, '"') == 0) | (quote_count(value) % 2 == 0)
+    after_title = (F.coalesce(F.get(fields, 2), F.lit("")) != "") | (
+        F.array_join(F.slice(fields, 3, F.size(fields)), "") != ""
     )
+    return even_quotes & value.rlike(ID_PREFIX_PATTERN) & parse_id(F.get(fields, 0)).isNotNull() & after_title
 
 
 def line_kind(value: Column, fields: Column) -> Column:
