@@ -28,7 +28,8 @@ from reelcount.session import materialize
 @dataclass
 class NaiveBayesModel:
     """Fitted counts: ``labels`` (label, n_examples, n_words, log_prior,
-    log_denominator) and ``words`` (word, label, c)."""
+    log_denominator) and ``words`` (word, entries), where ``entries`` lists
+    (label, c) for every label that used the word."""
 
     labels: DataFrame
     words: DataFrame
@@ -70,7 +71,8 @@ def fit_naive_bayes_pairs(pairs: DataFrame) -> NaiveBayesModel:
         F.ln(F.col("n_examples") / n_total).alias("log_prior"),
         F.ln(F.col("n_words") + vocab).alias("log_denominator"),
     )
-    return NaiveBayesModel(materialize(labels, "bayes-labels"), word_counts.select("word", "label", "c"))
+    entries = word_counts.groupBy("word").agg(F.collect_list(F.struct("label", "c")).alias("entries"))
+    return NaiveBayesModel(materialize(labels, "bayes-labels"), materialize(entries, "bayes-words"))
 
 
 def example_pairs(examples: DataFrame, label: str = "label", words: str = "words") -> DataFrame:
@@ -102,14 +104,23 @@ def predict_naive_bayes(
 
     Rows with no known word get the best prior. Words outside the vocabulary
     are ignored. ``keep`` columns of ``rows`` are carried to the output.
+    The rows are written once first, since scoring reads them three times.
     """
+    rows = materialize(rows.select(row_id, words, *keep), "bayes-rows")
     uses = (
         rows.select(row_id, F.explode(words).alias("word"))
         .groupBy(row_id, "word")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    entries = model.words.groupBy("word").agg(F.collect_list(F.struct("label", "c")).alias("entries"))
-    known = uses.join(entries, "word")
+    entries = model.words
+    # Each known word expands into one term per label that used it, so the
+    # work after this join is far larger than its input bytes suggest. An
+    # explicit partition count keeps adaptive execution from merging it into
+    # a few tasks; hashing on the row id also serves both per-row
+    # aggregations below without another shuffle.
+    spark = rows.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    known = uses.join(entries, "word").repartition(parts, row_id)
     m = known.groupBy(row_id).agg(F.sum("cnt").alias("m"))
     all_m = rows.select(row_id, *keep).join(m, row_id, "left").select(
         row_id, *keep, F.coalesce("m", F.lit(0)).alias("m")
@@ -130,7 +141,9 @@ def predict_naive_bayes(
         )
     )
 
-    max_m = all_m.select(F.max("m")).scalar()
+    # A row has at most as many known words as words, so the longest word list
+    # bounds m without running the vocabulary join again.
+    max_m = rows.select(F.coalesce(F.max(F.size(words)), F.lit(0))).scalar()
     dense_by_m = (
         model.labels.select(
             "label", "log_prior", "log_denominator", F.explode(F.sequence(F.lit(0), max_m)).alias("m")

@@ -11,6 +11,7 @@ from reelcount.operators.catalog import explode_genres
 from reelcount.operators.bayes import NaiveBayesModel, fit_naive_bayes, fit_naive_bayes_pairs, predict_naive_bayes
 from reelcount.plans.common import LINE_KEYS, movies
 from reelcount.plans.rows import clean_rows
+from reelcount.session import materialize
 from reelcount.sources.tables import CATALOG_ROWS, read_table
 
 
@@ -38,17 +39,25 @@ def genre_from_title_words(spark: SparkSession, folder: str) -> DataFrame:
 
     The prediction depends only on the title, so it is computed once per
     distinct (movie_id, title) key and joined back to every exported row; a
-    null title gives no words, so the best prior wins.
+    null title gives no words, so the best prior wins. The distinct keys are
+    written once with a numeric id, which keeps the scoring joins and
+    aggregations on an 8-byte key.
     """
     model = fit_genre_model(spark, folder)
-    title = F.col("title")
-    key = F.struct(F.col("movie_id"), title.isNull().alias("no_title"), F.coalesce(title, F.lit("")).alias("t"))
-    exported = clean_rows(read_table(spark, folder, CATALOG_ROWS)).select(key.alias("_key"), "movie_id", "title")
-    distinct = exported.select("_key", "title").dropDuplicates(["_key"]).select(
-        "_key", F.coalesce(T.kept_words(F.col("title")), F.array().cast("array<string>")).alias("words")
+    exported = clean_rows(read_table(spark, folder, CATALOG_ROWS)).select("movie_id", "title")
+    keys = materialize(
+        exported.dropDuplicates(["movie_id", "title"]).select(
+            F.monotonically_increasing_id().alias("_row"), "movie_id", "title"
+        ),
+        "genre-prediction-keys",
     )
-    best = predict_naive_bayes(model, distinct, "_key")
-    return exported.join(best, "_key").select("movie_id", F.col("label").alias("genre"), "score")
+    scored = keys.select(
+        "_row", F.coalesce(T.kept_words(F.col("title")), F.array().cast("array<string>")).alias("words")
+    )
+    best = predict_naive_bayes(model, scored, "_row")
+    predicted = keys.join(best, "_row").select("movie_id", "title", F.col("label").alias("genre"), "score")
+    on = (exported["movie_id"] == predicted["movie_id"]) & exported["title"].eqNullSafe(predicted["title"])
+    return exported.join(predicted, on).select(exported["movie_id"], "genre", "score")
 
 
 def decade_of(year: str = "year"):
