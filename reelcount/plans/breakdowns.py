@@ -24,6 +24,9 @@ FEED_GENRE_REPORT_SQL = with_movies(
 ARRIVAL_DAY_GENRE_COUNTS_SQL = with_movies(
     "SELECT CAST(timezone('UTC', arrived_at) AS DATE) AS arrival_date, genre, count(*) AS n FROM genre_items_ GROUP BY ALL"
 )
+FEED_YEAR_REPORT_SQL = with_movies(
+    "SELECT split_part(path, '/', 2) AS feed, year, count(*) AS n FROM movies GROUP BY ALL"
+)
 GENRE_YEAR_COUNTS_SQL = with_movies("SELECT year, genre, count(*) AS n FROM genre_items_ GROUP BY ALL")
 DECADE_GENRE_SHARE_SQL = with_movies("""
 SELECT decade, genre, n, n / sum(n) OVER (PARTITION BY decade) AS share
@@ -85,6 +88,12 @@ def feed_genre_report(spark: SparkSession, folder: str) -> DataFrame:
     return count_by_key(explode_genres(records, keep=("feed",)), "feed", "genre")
 
 
+def feed_year_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per delivering feed and release year, to compare feeds' coverage."""
+    records = movies(spark, folder, keep=("path",)).select(feed_of().alias("feed"), "year")
+    return count_by_key(records, "feed", "year")
+
+
 def arrival_day_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Genre occurrences per UTC day of arrival."""
     records = movies(spark, folder, keep=("arrived_at",)).select(utc_date("arrived_at").alias("arrival_date"), "genres")
