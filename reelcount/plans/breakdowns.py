@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelcount.functions import text as T
 from reelcount.operators.catalog import explode_genres
 from reelcount.operators.counts import count_by_key, counts_above, with_running_total, with_text_positions
 from reelcount.operators.reports import DEFAULT_THRESHOLD, word_counts, year_counts

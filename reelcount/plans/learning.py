@@ -15,12 +15,6 @@ from reelcount.session import materialize
 from reelcount.sources.tables import CATALOG_ROWS, read_table
 
 
-def genre_examples(catalog: DataFrame) -> DataFrame:
-    """One example per genre item of each record: (lowercased genre, kept title words)."""
-    words = catalog.select("genres", T.kept_words(F.col("title")).alias("words"))
-    return explode_genres(words, keep=("words",)).select(F.col("genre").alias("label"), "words")
-
-
 def genre_pairs(catalog: DataFrame) -> DataFrame:
     """``(genre, word)`` training rows: every kept title word of a record once per
     genre item, plus one null-word row per genre item (the example itself)."""

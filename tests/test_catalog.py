@@ -156,3 +156,14 @@ def test_step_operators_compose_to_the_catalog(spark):
     assert validate_records(lines_df(spark, GOLDEN_LINES)).count() == len(GOLDEN_LINES) - 1
     with pytest.raises(Exception, match="malformed catalog line"):
         validate_records(lines_df(spark, [*GOLDEN_LINES, "bad"])).count()
+
+
+def test_token_steps_compose_to_the_word_report(spark):
+    from reelcount.operators.catalog import drop_genreless
+    from reelcount.operators.counts import count_by_key
+    from reelcount.operators.text import drop_short_words, explode_tokens, normalize_words
+
+    movies = build_catalog(lines_df(spark, [*GOLDEN_LINES, *[e[0] for e in EDGE_LINES]]))
+    words = explode_tokens(movies, "title").transform(normalize_words).transform(drop_short_words)
+    assert as_dict(count_by_key(words, "word"), "word") == as_dict(word_counts(movies, "title", None), "word")
+    assert drop_genreless(movies).count() == movies.count() - 1
