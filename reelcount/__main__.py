@@ -24,7 +24,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("destination", help="result folder; must not exist")
     parser.add_argument("--threshold", type=int, default=DEFAULT_THRESHOLD, help="word report only")
     parser.add_argument("--format", default="text", choices=("text", "parquet"), help="source format")
-    parser.add_argument("--single-file", action="store_true", help="write one sorted file")
+    parser.add_argument(
+        "--part-files", action="store_true", help="keep one sorted part file per range (large vocabularies)"
+    )
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"reelcount-{args.report}").getOrCreate()
     run_report(
@@ -34,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
         args.destination,
         threshold=args.threshold,
         source_format=args.format,
-        single_file=args.single_file,
+        single_file=not args.part_files,
     )
 
 

@@ -64,19 +64,16 @@ def text_key(key: Column) -> Column:
     return key.cast("string")
 
 
-def write_counts(
-    spark: SparkSession,
-    counts: DataFrame,
-    key: str,
-    destination: str,
-    single_file: bool = False,
-) -> None:
+def write_counts(counts: DataFrame, key: str, destination: str, single_file: bool = True) -> None:
     """Writes ``key<TAB>n`` lines, no header, ordered by the key's UTF-8 bytes.
 
-    The sort is a range-partitioned global sort, so part files in name order
-    hold the lines in order. ``single_file`` merges the sorted ranges into one
-    file after the sort; keep it off for large vocabularies.
+    The sort is a range-partitioned global sort over the aggregated report.
+    With ``single_file`` (the default) one task then streams the sorted ranges
+    into one file; without it, each range is its own part file and the files
+    in name order hold the lines in order, which suits very large
+    vocabularies.
     """
+    spark = counts.sparkSession
     k = text_key(F.col(key))
     lines = counts.select(
         k.alias("_key"), F.concat_ws("\t", k, F.col("n").cast("string")).alias("value")

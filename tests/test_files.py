@@ -70,8 +70,17 @@ def test_glob_source(spark, scratch):
 
 def test_year_report_bytes(spark, scratch):
     write(f"{scratch}/in/a.csv", golden_bytes())
-    run_report(spark, "year", f"{scratch}/in", f"{scratch}/out", single_file=True)
+    run_report(spark, "year", f"{scratch}/in", f"{scratch}/out")
     assert report_text(f"{scratch}/out") == "0\t1\n1987\t1\n1995\t2\n2001\t2\n"
+    parts = [p for p in os.listdir(f"{scratch}/out") if p.startswith("part-")]
+    assert len(parts) == 1
+
+
+def test_part_files_keep_the_order(spark, scratch):
+    write(f"{scratch}/in/a.csv", "\n".join(e[0] for e in EDGE_LINES).encode())
+    run_report(spark, "genre", f"{scratch}/in", f"{scratch}/out", single_file=False)
+    keys = [line.rsplit("\t", 1)[0] for line in report_text(f"{scratch}/out").splitlines()]
+    assert keys == sorted(keys, key=lambda k: k.encode())
 
 
 def test_keys_sort_as_text_and_stay_verbatim(spark, scratch):

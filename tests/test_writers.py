@@ -66,7 +66,7 @@ def test_command_line(spark, scratch):
     os.makedirs(f"{scratch}/in")
     with open(f"{scratch}/in/a.csv", "w", encoding="utf-8") as f:
         f.write("\n".join(GOLDEN_LINES) + "\n")
-    main(["year", f"{scratch}/in", f"{scratch}/out", "--single-file"])
+    main(["year", f"{scratch}/in", f"{scratch}/out"])
     parts = [p for p in os.listdir(f"{scratch}/out") if p.startswith("part-")]
     assert len(parts) == 1
     assert open(f"{scratch}/out/{parts[0]}", encoding="utf-8").read() == "0\t1\n1987\t1\n1995\t2\n2001\t2\n"
