@@ -42,6 +42,8 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 
 def _start(writer, checkpoint: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Starts a query: ``available_now`` processes what has landed and stops;
+    otherwise it keeps running, every ``processing_time`` if given."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -121,11 +123,16 @@ def title_word_report_stream(
 
 
 def start_movie_table(
-    spark: SparkSession, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     records = build_catalog(lines, keep=LINE_KEYS)
     writer = records.writeStream.format("parquet").outputMode("append").option("path", table)
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now, processing_time)
 
 
 def movie_table_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -136,14 +143,19 @@ def movie_table_stream(spark: SparkSession, folder: str, output: str | None = No
 
 
 def start_snapshot_upserts(
-    spark: SparkSession, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     records = build_catalog(lines, keep=(*LINE_KEYS, "arrived_at"))
     payload = [*SNAPSHOT_ORDER, *MOVIE_COLUMNS[1:]]
     best = records.groupBy("movie_id").agg(F.max(F.struct(*payload)).alias("_best"))
     changed = best.select("movie_id", *[F.col(f"_best.{c}").alias(c) for c in payload])
     writer = changed.writeStream.outputMode("update").foreachBatch(epoch_writer(table))
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now, processing_time)
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
@@ -176,10 +188,15 @@ def _quarantine_writer(root: str) -> Callable[[DataFrame, int], None]:
 
 
 def start_inbox_quarantine(
-    spark: SparkSession, lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     writer = lines.writeStream.foreachBatch(_quarantine_writer(table))
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now, processing_time)
 
 
 def read_quarantine_records(spark: SparkSession, table: str) -> DataFrame:
@@ -205,13 +222,14 @@ def start_arrival_windows(
     lateness: str = DEFAULT_LATENESS,
     window: str = "1 hour",
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     records = build_catalog(lines.withWatermark("arrived_at", lateness), keep=("arrived_at",))
     items = explode_genres(records, keep=("arrived_at",))
     counts = items.groupBy(F.window("arrived_at", window).alias("w"), "genre").agg(F.count(F.lit(1)).alias("n"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "genre", "n")
     writer = out.writeStream.format("parquet").outputMode("append").option("path", table)
-    return _start(writer, checkpoint, available_now, None)
+    return _start(writer, checkpoint, available_now, processing_time)
 
 
 def arrival_window_genre_counts(

@@ -156,3 +156,21 @@ def test_arrival_windows_close_behind_the_watermark(spark, data_root):
     for r in closed.collect():
         assert got[(r.s, r.genre)] == r["count"]
     assert all(start + dt.timedelta(hours=1) <= watermark for start, _ in got)
+
+
+def test_continuous_trigger_picks_up_new_files(spark, data_root, scratch):
+    source, out = f"{scratch}/landing", f"{scratch}/out"
+    first, second = landed(spark, data_root).randomSplit([0.5, 0.5], seed=12)
+    drop_in_parts(first, source, 2, seed=13)
+    query = jobs.start_movie_table(
+        spark, lines_stream(spark, source), f"{out}/t", f"{out}/c", available_now=False, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        drop_in_parts(second, source, 2, seed=14)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{out}/t").select("path", "line_no")
+    want = records.movies(spark, f"{data_root}/sf0.001", keep=("path", "line_no")).select("path", "line_no")
+    assert rows_of(got) == rows_of(want)
