@@ -14,7 +14,7 @@ runs exactly once per line, whichever columns a report reads.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,6 +64,19 @@ def malformed_error(value: Column) -> Column:
     )
 
 
+def _checked(
+    lines: DataFrame, keep: Sequence[str], value: str, make: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Non-header lines through a generator: ``make(line, fields)`` for a
+    well-formed record, a job failure for anything else."""
+    line = F.col("_line")
+    staged = lines.select(*keep, F.col(value).alias("_line")).where(C.not_header(line))
+    staged = staged.select(*keep, "_line", C.split_fields(line).alias("_fields"))
+    fields = F.col("_fields")
+    checked = F.when(C.is_record(line, fields), F.array(make(line, fields))).otherwise(malformed_error(line))
+    return staged.select(*keep, F.inline(checked))
+
+
 def build_catalog(
     lines: DataFrame,
     keep: Sequence[str] = (),
@@ -76,14 +89,7 @@ def build_catalog(
     and ``line_no``); ``raw_title`` adds the title with quotes deleted but year
     markers kept.
     """
-    line = F.col("_line")
-    staged = lines.select(*keep, F.col(value).alias("_line")).where(C.not_header(line))
-    staged = staged.select(*keep, "_line", C.split_fields(line).alias("_fields"))
-    fields = F.col("_fields")
-    checked = F.when(C.is_record(line, fields), F.array(_raw_record(fields))).otherwise(
-        malformed_error(line)
-    )
-    parsed = staged.select(*keep, F.inline(checked))
+    parsed = _checked(lines, keep, value, lambda line, fields: _raw_record(fields))
     return _typed(parsed, keep, raw_title)
 
 
@@ -101,18 +107,16 @@ def split_records(lines: DataFrame, keep: Sequence[str] = (), value: str = "valu
     ``title_field`` and ``genre_field`` keep their quotes; ``n_extra`` counts
     the fields after the third.
     """
-    line = F.col("_line")
-    staged = lines.select(*keep, F.col(value).alias("_line")).where(C.not_header(line))
-    staged = staged.select(*keep, "_line", C.split_fields(line).alias("_fields"))
-    fields = F.col("_fields")
-    raw = F.struct(
-        C.parse_id(F.get(fields, 0)).alias("movie_id"),
-        F.get(fields, 1).alias("title_field"),
-        F.get(fields, 2).alias("genre_field"),
-        (F.size(fields) - 3).alias("n_extra"),
-    )
-    checked = F.when(C.is_record(line, fields), F.array(raw)).otherwise(malformed_error(line))
-    return staged.select(*keep, F.inline(checked))
+
+    def raw(line: Column, fields: Column) -> Column:
+        return F.struct(
+            C.parse_id(F.get(fields, 0)).alias("movie_id"),
+            F.get(fields, 1).alias("title_field"),
+            F.get(fields, 2).alias("genre_field"),
+            (F.size(fields) - 3).alias("n_extra"),
+        )
+
+    return _checked(lines, keep, value, raw)
 
 
 def explode_genres(
@@ -140,11 +144,9 @@ def validate_records(lines: DataFrame, value: str = "value") -> DataFrame:
     Like ``build_catalog``, the check runs in a generator so no later
     projection can prune it away.
     """
-    line = F.col(value)
-    staged = lines.where(C.not_header(line))
-    row = F.struct(*[F.col(c) for c in lines.columns])
-    checked = F.when(C.is_record(line, C.split_fields(line)), F.array(row)).otherwise(malformed_error(line))
-    return staged.select(F.inline(checked))
+    others = [c for c in lines.columns if c != value]
+    checked = _checked(lines, others, value, lambda line, fields: F.struct(line.alias(value)))
+    return checked.select(*lines.columns)
 
 
 def unquote_titles(df: DataFrame, col: str = "title") -> DataFrame:
