@@ -167,3 +167,22 @@ def strip_years(df: DataFrame, col: str = "title", year_col: str = "year") -> Da
 def split_genres(df: DataFrame, col: str = "genre_field", out: str = "genres") -> DataFrame:
     """Adds the ordered genre list of a pipe-separated genre field."""
     return df.withColumn(out, C.genre_list(F.col(col)))
+
+
+def split_for_quarantine(lines: DataFrame, keep: Sequence[str] = ("path", "line_no"), value: str = "value") -> DataFrame:
+    """Non-header lines as one table for a single partitioned write.
+
+    ``kind`` is 'record' or 'malformed'. Records carry their parsed movie
+    columns (``value`` null); malformed lines carry their ``value`` (movie
+    columns null). Writing with ``partitionBy("kind")`` yields the movie table
+    and the quarantine from one pass over the input.
+    """
+    checked = classify_lines(lines, value).where(F.col("kind") != "header")
+    parsed = parse_records(checked, keep=("kind", *keep, value))
+    is_record = F.col("kind") == "record"
+    return parsed.select(
+        *keep,
+        F.when(~is_record, F.col(value)).alias(value),
+        *[F.when(is_record, F.col(c)).alias(c) for c in MOVIE_COLUMNS],
+        "kind",
+    )

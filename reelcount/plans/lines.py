@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcount.operators.catalog import (
-    MOVIE_COLUMNS,
     build_catalog,
     classify_lines,
     drop_headers,
     parse_records,
+    split_for_quarantine,
     split_records,
 )
 from reelcount.operators.reports import genre_counts
@@ -108,15 +108,7 @@ def quarantine_inbox(spark: SparkSession, source: str, destination: str) -> dict
     malformed lines. Headers are dropped. Returns the two table paths and the
     number of quarantined lines.
     """
-    checked = classify_lines(spark.read.parquet(source)).where(F.col("kind") != "header")
-    parsed = parse_records(checked, keep=("kind", *LINE_KEYS, "value"))
-    is_record = F.col("kind") == "record"
-    out = parsed.select(
-        *LINE_KEYS,
-        F.when(~is_record, F.col("value")).alias("value"),
-        *[F.when(is_record, F.col(c)).alias(c) for c in MOVIE_COLUMNS],
-        "kind",
-    )
+    out = split_for_quarantine(spark.read.parquet(source), keep=LINE_KEYS)
     publish(spark, destination, lambda d: out.write.partitionBy("kind").parquet(d))
     records = f"{destination.rstrip('/')}/kind=record"
     quarantine = f"{destination.rstrip('/')}/kind=malformed"

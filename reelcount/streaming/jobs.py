@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelcount.functions import text as T
-from reelcount.operators.catalog import MOVIE_COLUMNS, build_catalog, classify_lines, explode_genres, parse_records
+from reelcount.operators.catalog import MOVIE_COLUMNS, build_catalog, explode_genres, split_for_quarantine
 from reelcount.operators.reports import DEFAULT_THRESHOLD
 from reelcount.plans.common import with_movies
 from reelcount.session import fresh_path
@@ -173,15 +173,7 @@ def movie_snapshot_upsert_stream(spark: SparkSession, folder: str, output: str |
 
 def _quarantine_writer(root: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch_id: int) -> None:
-        checked = classify_lines(batch).where(F.col("kind") != "header")
-        parsed = parse_records(checked, keep=("kind", *LINE_KEYS, "value"))
-        is_record = F.col("kind") == "record"
-        out = parsed.select(
-            *LINE_KEYS,
-            F.when(~is_record, F.col("value")).alias("value"),
-            *[F.when(is_record, F.col(c)).alias(c) for c in MOVIE_COLUMNS],
-            "kind",
-        )
+        out = split_for_quarantine(batch, keep=LINE_KEYS)
         out.write.mode("overwrite").partitionBy("kind").parquet(f"{root.rstrip('/')}/epoch={epoch_id}")
 
     return write
