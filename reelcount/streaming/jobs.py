@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelcount.functions import text as T
 from reelcount.operators.catalog import MOVIE_COLUMNS, build_catalog, explode_genres, split_for_quarantine
 from reelcount.operators.reports import DEFAULT_THRESHOLD
+from reelcount.operators.text import explode_words
 from reelcount.plans.common import with_movies
 from reelcount.session import fresh_path
 from reelcount.sources.tables import CATALOG_INBOX, CATALOG_LINES
@@ -73,16 +73,19 @@ def start_running_counts(
     return _start(writer, checkpoint, available_now, processing_time)
 
 
-def _genre_keys(movies: DataFrame) -> DataFrame:
+def genre_keys(movies: DataFrame) -> DataFrame:
+    """Lowercased genre items, the keys of the genre report."""
     return explode_genres(movies)
 
 
-def _year_keys(movies: DataFrame) -> DataFrame:
+def year_keys(movies: DataFrame) -> DataFrame:
+    """Release years, the keys of the year report."""
     return movies.select("year")
 
 
-def _word_keys(movies: DataFrame) -> DataFrame:
-    return movies.select(F.explode(T.kept_words(F.col("title"))).alias("word"))
+def word_keys(movies: DataFrame) -> DataFrame:
+    """Kept title words, the keys of the word report."""
+    return explode_words(movies, "title")
 
 
 def _locations(spark: SparkSession, name: str, output: str | None) -> tuple[str, str]:
@@ -101,14 +104,14 @@ def _catalog_stream(spark: SparkSession, folder: str, table: str = CATALOG_LINES
 def genre_report_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams ``catalog_lines`` into running genre counts; returns the result table."""
     table, checkpoint = _locations(spark, "genre-report-stream", output)
-    _run(start_running_counts(spark, _catalog_stream(spark, folder), _genre_keys, ("genre",), table, checkpoint))
+    _run(start_running_counts(spark, _catalog_stream(spark, folder), genre_keys, ("genre",), table, checkpoint))
     return read_running_counts(spark, table, ["genre"])
 
 
 def year_report_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams ``catalog_lines`` into running year counts; returns the result table."""
     table, checkpoint = _locations(spark, "year-report-stream", output)
-    _run(start_running_counts(spark, _catalog_stream(spark, folder), _year_keys, ("year",), table, checkpoint))
+    _run(start_running_counts(spark, _catalog_stream(spark, folder), year_keys, ("year",), table, checkpoint))
     return read_running_counts(spark, table, ["year"])
 
 
@@ -118,7 +121,7 @@ def title_word_report_stream(
     """Running totals for every title word; the threshold applies to totals on read."""
     table, checkpoint = _locations(spark, "title-word-report-stream", output)
     _use_rocksdb(spark)
-    _run(start_running_counts(spark, _catalog_stream(spark, folder), _word_keys, ("word",), table, checkpoint))
+    _run(start_running_counts(spark, _catalog_stream(spark, folder), word_keys, ("word",), table, checkpoint))
     return read_running_counts(spark, table, ["word"]).where(F.col("n") > F.lit(threshold))
 
 

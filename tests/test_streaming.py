@@ -40,10 +40,10 @@ def test_genre_stream_survives_restarts(spark, data_root, scratch):
     def stream():
         return lines_stream(spark, source, max_files_per_trigger=1)
 
-    run(jobs.start_running_counts(spark, stream(), jobs._genre_keys, ("genre",), f"{out}/t", f"{out}/c"))
+    run(jobs.start_running_counts(spark, stream(), jobs.genre_keys, ("genre",), f"{out}/t", f"{out}/c"))
     drop_in_parts(second, source, 4, seed=3)
-    run(jobs.start_running_counts(spark, stream(), jobs._genre_keys, ("genre",), f"{out}/t", f"{out}/c"))
-    run(jobs.start_running_counts(spark, stream(), jobs._genre_keys, ("genre",), f"{out}/t", f"{out}/c"))
+    run(jobs.start_running_counts(spark, stream(), jobs.genre_keys, ("genre",), f"{out}/t", f"{out}/c"))
+    run(jobs.start_running_counts(spark, stream(), jobs.genre_keys, ("genre",), f"{out}/t", f"{out}/c"))
     got = read_running_counts(spark, f"{out}/t", ["genre"])
     assert rows_of(got) == rows_of(reports.genre_report(spark, f"{data_root}/sf0.001"))
 
@@ -52,7 +52,7 @@ def test_word_stream_applies_threshold_to_totals(spark, data_root, scratch):
     source, out = f"{scratch}/landing", f"{scratch}/out"
     drop_in_parts(landed(spark, data_root, "sf0.01"), source, 6, seed=4)
     stream = lines_stream(spark, source, max_files_per_trigger=2)
-    run(jobs.start_running_counts(spark, stream, jobs._word_keys, ("word",), f"{out}/t", f"{out}/c"))
+    run(jobs.start_running_counts(spark, stream, jobs.word_keys, ("word",), f"{out}/t", f"{out}/c"))
     got = read_running_counts(spark, f"{out}/t", ["word"]).where(F.col("n") > 100)
     assert rows_of(got) == rows_of(reports.title_word_report(spark, f"{data_root}/sf0.01"))
     per_batch_max = spark.read.parquet(f"{out}/t").groupBy("epoch").agg(F.max("n")).count()
@@ -73,7 +73,7 @@ def test_malformed_line_stops_report_stream(spark, data_root, scratch):
     )
     bad.write.mode("append").parquet(source)
     query = jobs.start_running_counts(
-        spark, lines_stream(spark, source), jobs._year_keys, ("year",), f"{scratch}/t", f"{scratch}/c"
+        spark, lines_stream(spark, source), jobs.year_keys, ("year",), f"{scratch}/t", f"{scratch}/c"
     )
     with pytest.raises(Exception, match="malformed catalog line"):
         query.awaitTermination()
