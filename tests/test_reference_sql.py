@@ -67,3 +67,15 @@ def test_inbox_report_fails_on_malformed_lines(spark, data_root):
     assert lines.catalog_line_check(spark, folder).count() > 0
     with pytest.raises(Exception, match="malformed catalog line"):
         reports.genre_report_inbox(spark, folder).collect()
+
+
+def test_day_based_jobs_ignore_the_session_time_zone(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "Pacific/Kiritimati")
+    try:
+        assert_same(breakdowns.arrival_day_genre_counts(spark, folder), folder, breakdowns.ARRIVAL_DAY_GENRE_COUNTS_SQL)
+        assert_same(deliveries.late_file_report(spark, folder), folder, deliveries.LATE_FILE_REPORT_SQL)
+    finally:
+        spark.conf.set(key, before)
