@@ -31,13 +31,15 @@ def test_year_quantiles_within_rank_error(spark, data_root):
     folder = f"{data_root}/sf0.01"
     years = sorted(r.year for r in movies(spark, folder).where(F.col("year") != 0).select("year").collect())
     n = len(years)
-    for row in estimates.approx_year_quantiles(spark, folder).collect():
+    rows = estimates.approx_year_quantiles(spark, folder).collect()
+    assert [r.q for r in rows] == [0.01, 0.25, 0.5, 0.75, 0.99]
+    for row in rows:
         below = sum(1 for y in years if y < row.year)
         equal = sum(1 for y in years if y == row.year)
         assert equal > 0
-        lo, hi = below + 1, below + equal
-        target = row.q * n
-        assert lo - 0.01 * n <= target <= hi + 0.01 * n or any(abs(r - target) <= 0.01 * n for r in (lo, hi))
+        # Some rank r with below < r <= below + equal lies within 0.01 * n of q * n.
+        target, slack = row.q * n, 0.01 * n
+        assert below + 1 <= target + slack and below + equal >= target - slack
 
 
 def test_frequent_words_within_one_percent(spark, data_root):
