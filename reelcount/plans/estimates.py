@@ -85,11 +85,17 @@ def sampled_year_report(
     """The year report estimated from a Bernoulli sample of the records.
 
     ``n_sampled`` is the sample's count and ``n_est`` that count divided by the
-    sampling fraction. Sampling happens before the shuffle, so only the sample
-    is aggregated.
+    sampling fraction; ``n_est_stderr`` is the estimate's standard error under
+    Bernoulli sampling, sqrt(n_sampled * (1 - fraction)) / fraction. Sampling
+    happens before the shuffle, so only the sample is aggregated.
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
     sample = movies(spark, folder).select("year").sample(fraction=fraction, seed=seed)
     counts = sample.groupBy("year").agg(F.count(F.lit(1)).alias("n_sampled"))
-    return counts.withColumn("n_est", F.col("n_sampled") / F.lit(fraction))
+    return counts.select(
+        "year",
+        "n_sampled",
+        (F.col("n_sampled") / F.lit(fraction)).alias("n_est"),
+        (F.sqrt(F.col("n_sampled") * F.lit(1.0 - fraction)) / F.lit(fraction)).alias("n_est_stderr"),
+    )

@@ -63,3 +63,7 @@ def test_sampled_year_report_scales_up(spark, data_root):
     assert sorted(sample.collect()) == sorted(again.collect())
     full = estimates.sampled_year_report(spark, folder, fraction=1.0)
     assert {r.year: r.n_est for r in full.collect()} == {r.year: float(r.n) for r in reports.year_report(spark, folder).collect()}
+    assert all(r.n_est_stderr == 0.0 for r in full.collect())
+    exact = {r.year: r.n for r in reports.year_report(spark, folder).collect()}
+    within = [abs(r.n_est - exact[r.year]) <= 4 * r.n_est_stderr for r in sample.collect() if r.n_sampled >= 30]
+    assert within and sum(within) >= 0.99 * len(within)
