@@ -11,8 +11,9 @@ label, so a row's score splits into a dense part that depends only on m, its
 number of known words, and a sparse part ``sum cnt_w * ln(c_gw + 1)`` over the
 labels that actually used its words. The best label with no sparse part is a
 function of m alone and is computed once per m; each row then compares that
-one candidate with its sparse candidates. No row is ever paired with every
-label.
+one candidate with its sparse candidates. A row meets only the labels that
+used one of its words, never a cross product with the label table; words
+used under every label still cost one term per label.
 """
 
 from __future__ import annotations
