@@ -167,3 +167,23 @@ def test_token_steps_compose_to_the_word_report(spark):
     words = explode_tokens(movies, "title").transform(normalize_words).transform(drop_short_words)
     assert as_dict(count_by_key(words, "word"), "word") == as_dict(word_counts(movies, "title", None), "word")
     assert drop_genreless(movies).count() == movies.count() - 1
+
+
+@pytest.mark.parametrize(
+    "line,title,year",
+    [
+        ("1,Film (-000),x", "Film (-000)", 0),
+        ("2,(1995),x", "(1995)", 1995),
+        ("3,1995),x", "1995)", 1995),
+        ("4,995),x", "995)", 0),
+        ("5,\U0001f600 (1995),x", "\U0001f600", 1995),
+        ("6,Film 199\U0001f600),x", "Film 199\U0001f600)", 0),
+        ("7,Tab\t(2001),x", "Tab\t(2001)", 2001),
+        ('8,"Quote (19""95)",x', "Quote", 1995),
+        ("9,Ascii (١٩٩٥),x", "Ascii (١٩٩٥)", 0),
+    ],
+)
+def test_year_positions_follow_utf16_units(spark, line, title, year):
+    # Made-up titles probing the positional year rule.
+    row = build_catalog(lines_df(spark, [line])).first()
+    assert (row.title, row.year) == (title, year)
