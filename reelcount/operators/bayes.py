@@ -98,21 +98,24 @@ def _fixed_point(term: Column) -> Column:
 
 
 def predict_naive_bayes(
-    model: NaiveBayesModel, rows: DataFrame, row_id: str, words: str = "words", keep: tuple[str, ...] = ()
+    model: NaiveBayesModel,
+    rows: DataFrame,
+    row_id: str,
+    words: str = "words",
+    keep: tuple[str, ...] = (),
+    stored: bool = False,
 ) -> DataFrame:
     """``(row_id, *keep, label, score)``: the best label per row, ties to the
     smallest label.
 
     Rows with no known word get the best prior. Words outside the vocabulary
     are ignored. ``keep`` columns of ``rows`` are carried to the output.
-    The rows are written once first, since scoring reads them three times.
+    Scoring reads the rows three times, so they are written once first unless
+    ``stored`` says they are already a written table.
     """
-    rows = materialize(rows.select(row_id, words, *keep), "bayes-rows")
-    uses = (
-        rows.select(row_id, F.explode(words).alias("word"))
-        .groupBy(row_id, "word")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    if not stored:
+        rows = materialize(rows.select(row_id, words, *keep), "bayes-rows")
+    uses = rows.select(row_id, F.explode(words).alias("word"), F.lit(1).alias("cnt"))
     entries = model.words
     # Each known word expands into one term per label that used it, so the
     # work after this join is far larger than its input bytes suggest. An

@@ -41,14 +41,14 @@ def genre_from_title_words(spark: SparkSession, folder: str) -> DataFrame:
     exported = clean_rows(read_table(spark, folder, CATALOG_ROWS)).select("movie_id", "title")
     keys = materialize(
         exported.dropDuplicates(["movie_id", "title"]).select(
-            F.monotonically_increasing_id().alias("_row"), "movie_id", "title"
+            F.monotonically_increasing_id().alias("_row"),
+            "movie_id",
+            "title",
+            F.coalesce(T.kept_words(F.col("title")), F.array().cast("array<string>")).alias("words"),
         ),
         "genre-prediction-keys",
     )
-    scored = keys.select(
-        "_row", F.coalesce(T.kept_words(F.col("title")), F.array().cast("array<string>")).alias("words")
-    )
-    best = predict_naive_bayes(model, scored, "_row")
+    best = predict_naive_bayes(model, keys.select("_row", "words"), "_row", stored=True)
     predicted = keys.join(best, "_row").select("movie_id", "title", F.col("label").alias("genre"), "score")
     on = (exported["movie_id"] == predicted["movie_id"]) & exported["title"].eqNullSafe(predicted["title"])
     return exported.join(predicted, on).select(exported["movie_id"], "genre", "score")
