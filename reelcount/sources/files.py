@@ -96,6 +96,10 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Lines per output file when one source file is split (about 100 MB of catalog text).
+DEFAULT_CHUNK_LINES = 1_000_000
+
+
 def write_line_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -103,26 +107,29 @@ def write_line_files(
     file_col: str = "path",
     order_col: str = "line_no",
     value_col: str = "value",
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
 ) -> None:
     """Writes the lines of each distinct ``file_col`` as UTF-8 text, in order.
 
-    Each source file gets a folder named after it (``<file_col>=<escaped
-    name>``) holding its lines with LF endings. Rows are range-partitioned on
-    (file, line number), so a small file lands in a single part file, while a
-    file holding a large share of all rows is split across several tasks:
-    its part files, taken in name order, hold consecutive line ranges and
-    concatenate to the whole file. No task ever has to write a hot file alone.
+    Lines are numbered from 1 within their file (``order_col``). Each source
+    file becomes a folder ``<file_col>=<escaped name>`` holding one folder per
+    chunk of ``chunk_lines`` consecutive lines (``chunk=0``, ``chunk=1``, ...),
+    each with exactly one text file with LF endings. A file of up to
+    ``chunk_lines`` lines is thus one text file, while a file holding a large
+    share of all rows is written by many tasks; its chunks, in number order,
+    concatenate to the whole file.
     """
+    chunk = F.floor((F.col(order_col) - 1) / F.lit(chunk_lines)).cast("long")
     staged = (
-        lines.select(file_col, order_col, value_col)
-        .repartitionByRange(F.col(file_col), F.col(order_col))
-        .sortWithinPartitions(file_col, order_col)
+        lines.select(file_col, chunk.alias("chunk"), order_col, value_col)
+        .repartition(file_col, "chunk")
+        .sortWithinPartitions(file_col, "chunk", order_col)
     )
     publish(
         spark,
         destination,
-        lambda out: staged.select(file_col, value_col)
-        .write.partitionBy(file_col)
+        lambda out: staged.select(file_col, "chunk", value_col)
+        .write.partitionBy(file_col, "chunk")
         .option("lineSep", "\n")
         .text(out),
     )

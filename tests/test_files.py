@@ -154,7 +154,10 @@ def test_line_files_round_trip(spark, scratch):
     assert sorted(r.value for r in back.collect()) == sorted(r[2] for r in rows)
     folders = sorted(d for d in os.listdir(f"{scratch}/out") if d.startswith("path="))
     assert len(folders) == 2
-    texts = sorted(report_text(f"{scratch}/out/{d}") for d in folders)
+    for d in folders:
+        files = [f for _, _, fs in os.walk(f"{scratch}/out/{d}") for f in fs if f.startswith("part-")]
+        assert len(files) == 1
+    texts = sorted(report_text(f"{scratch}/out/{d}/chunk=0") for d in folders)
     assert "movieId,title,genres\n1,A\tB\x0c (2001),Drama\n" in texts
     assert back.where(F.col("value").isNull()).count() == 0
 
@@ -164,16 +167,9 @@ def test_hot_file_is_split_in_line_order(spark, scratch):
     rows = [("landing/archive/dump.csv", i, f"{i},Title {i} (2001),Drama") for i in range(1, 5001)]
     rows += [(f"landing/f/{k}.csv", 1, f"{k},Other (1999),War") for k in range(20)]
     df = spark.createDataFrame(rows, "path string, line_no bigint, value string").repartition(8)
-    # Without coalescing, these few rows behave like a file far larger than
-    # one partition.
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(key, "false")
-    try:
-        write_line_files(spark, df, f"{scratch}/out")
-    finally:
-        spark.conf.set(key, "true")
+    write_line_files(spark, df, f"{scratch}/out", chunk_lines=1000)
     dump = [d for d in os.listdir(f"{scratch}/out") if "dump" in d][0]
-    parts = [p for p in os.listdir(f"{scratch}/out/{dump}") if p.startswith("part-")]
-    assert len(parts) > 1
-    text = report_text(f"{scratch}/out/{dump}")
+    chunks = sorted(os.listdir(f"{scratch}/out/{dump}"), key=lambda c: int(c.split("=")[1]))
+    assert chunks == [f"chunk={k}" for k in range(5)]
+    text = "".join(report_text(f"{scratch}/out/{dump}/{c}") for c in chunks)
     assert text.splitlines() == [r[2] for r in rows[:5000]]
