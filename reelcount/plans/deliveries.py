@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcount.plans.breakdowns import feed_of, utc_date
-from reelcount.plans.common import catalog_lines
+from reelcount.plans.common import catalog_lines, movies, with_movies
 
 DATE_PATTERN = r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 RETRY_PATTERN = r"\.retry[0-9]+(\.csv)$"
@@ -43,6 +43,29 @@ GROUP BY r.path, r.original_path
 """
 
 
+NEW_MOVIES_PER_DAY_SQL = with_movies("""
+SELECT first_date AS arrival_date, count(*) AS n_new_movies, CAST(sum(n_lines) AS BIGINT) AS n_lines
+FROM (SELECT movie_id, CAST(timezone('UTC', min(arrived_at)) AS DATE) AS first_date, count(*) AS n_lines
+      FROM movies GROUP BY movie_id)
+GROUP BY first_date
+""")
+
+
+def new_movies_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC arrival day: movie ids seen for the first time that day, and the
+    record lines those ids have overall.
+
+    Each id's first arrival is an aggregate (one partial row per task for an
+    id delivered millions of times); the second aggregation runs over ids.
+    """
+    firsts = movies(spark, folder, keep=("arrived_at",)).groupBy("movie_id").agg(
+        F.min("arrived_at").alias("first_arrived_at"), F.count(F.lit(1)).alias("n_lines")
+    )
+    return firsts.groupBy(utc_date("first_arrived_at").alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("n_new_movies"), F.sum("n_lines").alias("n_lines")
+    )
+
+
 def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed file: its feed, the date in its path, the UTC arrival date,
     how many days later it arrived, and its line count.

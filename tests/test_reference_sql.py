@@ -52,6 +52,7 @@ CASES = [
     (rows.title_word_report_rows, rows.TITLE_WORD_REPORT_ROWS_SQL),
     (deliveries.late_file_report, deliveries.LATE_FILE_REPORT_SQL),
     (deliveries.redelivery_check, deliveries.REDELIVERY_CHECK_SQL),
+    (deliveries.new_movies_per_day, deliveries.NEW_MOVIES_PER_DAY_SQL),
 ]
 
 
