@@ -169,7 +169,9 @@ def split_genres(df: DataFrame, col: str = "genre_field", out: str = "genres") -
     return df.withColumn(out, C.genre_list(F.col(col)))
 
 
-def split_for_quarantine(lines: DataFrame, keep: Sequence[str] = ("path", "line_no"), value: str = "value") -> DataFrame:
+def split_for_quarantine(
+    lines: DataFrame, keep: Sequence[str] = ("path", "line_no"), value: str = "value"
+) -> DataFrame:
     """Non-header lines as one table for a single partitioned write.
 
     ``kind`` is 'record' or 'malformed'. Records carry their parsed movie

@@ -42,7 +42,8 @@ GROUP BY ALL HAVING count(*) > 100
 GENRE_COOCCURRENCE_SQL = with_movies("""
 SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n
 FROM (SELECT DISTINCT path, line_no, genre FROM genre_items_) a
-JOIN (SELECT DISTINCT path, line_no, genre FROM genre_items_) b ON a.path = b.path AND a.line_no = b.line_no AND a.genre < b.genre
+JOIN (SELECT DISTINCT path, line_no, genre FROM genre_items_) b
+  ON a.path = b.path AND a.line_no = b.line_no AND a.genre < b.genre
 GROUP BY ALL
 """)
 GENRE_CASE_VARIANTS_SQL = with_movies("""
@@ -95,7 +96,9 @@ def feed_year_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrival_day_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Genre occurrences per UTC day of arrival."""
-    records = movies(spark, folder, keep=("arrived_at",)).select(utc_date("arrived_at").alias("arrival_date"), "genres")
+    records = movies(spark, folder, keep=("arrived_at",)).select(
+        utc_date("arrived_at").alias("arrival_date"), "genres"
+    )
     return count_by_key(explode_genres(records, keep=("arrival_date",)), "arrival_date", "genre")
 
 

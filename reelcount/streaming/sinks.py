@@ -39,6 +39,8 @@ def read_running_counts(spark: SparkSession, table: str, keys: Sequence[str], co
     return spark.read.parquet(table).groupBy(*keys).agg(F.max(col).alias(col))
 
 
-def compact(spark: SparkSession, table: str, destination: str, resolved: Callable[[SparkSession, str], DataFrame]) -> None:
+def compact(
+    spark: SparkSession, table: str, destination: str, resolved: Callable[[SparkSession, str], DataFrame]
+) -> None:
     """Writes the resolved view of a log table as one epoch of a new table."""
     resolved(spark, table).write.parquet(f"{destination.rstrip('/')}/epoch=0")
