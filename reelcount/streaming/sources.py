@@ -12,14 +12,19 @@ def lines_stream(
     folder: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    recursive: bool = True,
 ) -> DataFrame:
     """Lines (path, line_no, value, arrived_at) from parquet files landing in ``folder``.
 
     ``pattern`` selects file names (for example ``catalog_lines.parquet`` in a
-    folder holding several tables). Each micro-batch takes the files that
-    arrived since the last one, at most ``max_files_per_trigger``.
+    folder holding several tables). With ``recursive`` (the default), files
+    in nested landing folders such as ``<feed>/dt=<date>/`` are read too, and
+    folder names are not turned into columns. Each micro-batch takes the
+    files that arrived since the last one, at most ``max_files_per_trigger``.
     """
     reader = spark.readStream.schema(LINES_SCHEMA).option("pathGlobFilter", pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

@@ -174,3 +174,13 @@ def test_continuous_trigger_picks_up_new_files(spark, data_root, scratch):
     got = spark.read.parquet(f"{out}/t").select("path", "line_no")
     want = records.movies(spark, f"{data_root}/sf0.001", keep=("path", "line_no")).select("path", "line_no")
     assert rows_of(got) == rows_of(want)
+
+
+def test_stream_reads_nested_landing_folders(spark, data_root, scratch):
+    first, second = landed(spark, data_root).randomSplit([0.5, 0.5], seed=15)
+    first.write.parquet(f"{scratch}/landing/feed_a/dt=2026-01-01")
+    second.write.parquet(f"{scratch}/landing/feed_b/dt=2026-01-02")
+    stream = lines_stream(spark, f"{scratch}/landing")
+    run(jobs.start_running_counts(spark, stream, jobs.year_keys, ("year",), f"{scratch}/t", f"{scratch}/c"))
+    got = read_running_counts(spark, f"{scratch}/t", ["year"])
+    assert rows_of(got) == rows_of(reports.year_report(spark, f"{data_root}/sf0.001"))
