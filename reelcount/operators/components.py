@@ -50,23 +50,21 @@ def connected_components(
             .agg(F.min("label").alias("glabel"))
         )
         via_groups = linked.join(group_min, "grp").groupBy("item").agg(F.min("glabel").alias("glabel"))
-        merged = (
-            labels.join(via_groups, "item", "left")
-            .select("item", F.least("label", F.coalesce("glabel", "label")).alias("label"))
+        merged = labels.join(via_groups, "item", "left").select(
+            "item", F.col("label").alias("old"), F.least("label", F.coalesce("glabel", "label")).alias("label")
         )
         parent = merged.select(F.col("item").alias("label"), F.col("label").alias("plabel"))
         jumped = materialize(
             merged.join(parent, "label", "left").select(
-                "item", F.least("label", F.coalesce("plabel", "label")).alias("label")
+                "item", "old", F.least("label", F.coalesce("plabel", "label")).alias("label")
             ),
             "components-labels",
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "item").where(
-            F.col("label") != F.col("old")
-        )
-        settled = changed.isEmpty()
+        # Each item carries its label from the start of the round, so the test
+        # for a settled round reads only the table just written.
+        settled = jumped.where(F.col("label") != F.col("old")).isEmpty()
         remove_materialized(labels)
-        labels = jumped
+        labels = jumped.select("item", "label")
         if settled:
             break
     else:
