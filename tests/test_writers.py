@@ -74,3 +74,20 @@ def test_command_line(spark, scratch):
         main(["decade", f"{scratch}/in", f"{scratch}/out2"])
     main(["all", f"{scratch}/in", f"{scratch}/all", "--threshold", "2"])
     assert sorted(os.listdir(f"{scratch}/all")) == ["genre", "word", "year"]
+
+
+def test_all_reports_from_a_lines_table(spark, data_root, scratch):
+    from reelcount.plans import reports
+    from reelcount.plans.reports import write_all_reports
+    from reelcount.sources.files import read_counts
+
+    folder = f"{data_root}/sf0.01"
+    out = write_all_reports(
+        spark, f"{folder}/catalog_lines.parquet", f"{scratch}/all", threshold=100, source_format="parquet"
+    )
+    genre = {r.key: r.n for r in read_counts(spark, out["genre"]).collect()}
+    year = {r.key: r.n for r in read_counts(spark, out["year"]).collect()}
+    word = {r.key: r.n for r in read_counts(spark, out["word"]).collect()}
+    assert genre == {r.genre: r.n for r in reports.genre_report(spark, folder).collect()}
+    assert year == {str(r.year): r.n for r in reports.year_report(spark, folder).collect()}
+    assert word == {r.word: r.n for r in reports.title_word_report(spark, folder).collect()}
