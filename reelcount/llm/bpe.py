@@ -81,14 +81,14 @@ class Codec:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
-def _shared_ranks(spark: SparkSession, tokenizer_dir: str | None):
+def shared_ranks(spark: SparkSession, tokenizer_dir: str | None):
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return spark.sparkContext.broadcast(load_ranks(os.path.join(folder, RANKS_FILE)))
 
 
 def encode(spark: SparkSession, text: Column, tokenizer_dir: str | None = None) -> Column:
     """The token ids of each text as an array."""
-    ranks = _shared_ranks(spark, tokenizer_dir)
+    ranks = shared_ranks(spark, tokenizer_dir)
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -101,7 +101,7 @@ def encode(spark: SparkSession, text: Column, tokenizer_dir: str | None = None)
 
 def decode(spark: SparkSession, ids: Column, tokenizer_dir: str | None = None) -> Column:
     """The raw bytes of each array of token ids; null gives no bytes."""
-    ranks = _shared_ranks(spark, tokenizer_dir)
+    ranks = shared_ranks(spark, tokenizer_dir)
 
     @F.pandas_udf("binary")
     def raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -118,7 +118,7 @@ def round_trip(spark: SparkSession, text: Column, tokenizer_dir: str | None = No
     Digesting where the text is encoded keeps the ids, several times the size
     of the text as a table, from leaving the task.
     """
-    ranks = _shared_ranks(spark, tokenizer_dir)
+    ranks = shared_ranks(spark, tokenizer_dir)
 
     @F.pandas_udf("n_tokens LONG, ids_sha256 STRING, decoded_sha256 STRING")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
