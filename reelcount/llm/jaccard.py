@@ -11,6 +11,8 @@ at least 0.75. The join finds every link between them as follows.
   order, because segments made of them alone would match too often.
 * A set that fills too few segments also indexes single shingles, enough that
   two linked sets of this kind share one.
+* Documents with equal sets link to the smallest id among them, which alone
+  goes on.
 * Documents sharing a segment are compared with its smallest id first. What
   these comparisons leave unconnected is then compared pair by pair, unless a
   bit sketch already proves too large a difference. So a large group of
@@ -37,7 +39,7 @@ from reelcount.operators.components import connected_components
 from reelcount.session import materialize
 
 SHINGLE = 5
-SKETCH_BITS = 512
+SKETCH_BITS = 256
 #: Shingles in more than this share of some partition's documents are placed last.
 FREQUENT_SHARE = 0.002
 #: Segments hold one to two shingles of a set on average.
@@ -64,7 +66,9 @@ def segment_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     n = len(shingles)
     if not n:
         return shingles
-    last = np.isin(shingles, frequent)
+    last = np.zeros(n, dtype=bool)
+    if len(frequent):
+        last = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
     # The set is sorted, so each segment's shingles stand together.
     ordered = np.concatenate([shingles[~last], shingles[last]])
     is_last = np.arange(n) >= n - last.sum()
@@ -162,26 +166,20 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _links(pairs: DataFrame, rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` that are similar enough, by their whole sets."""
     sides = [profiles.select(*[F.col(c).alias(f"{s}_{c}" if c != "key" else s) for c in profiles.columns]) for s in "ab"]
-    known = materialize(
-        pairs.join(sides[0], "a").join(sides[1], "b").where(_possible()).select("a", "b", "a_n", "b_n", _same().alias("same")),
-        "jaccard-pairs",
+    open_pairs = materialize(
+        pairs.join(sides[0], "a").join(sides[1], "b").where(_possible()).select("a", "b", "a_n", "b_n"), "jaccard-pairs"
     )
-    open_pairs = known.where("NOT same")
     ids = open_pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     sets = materialize(rows.join(ids, "key", "left_semi").mapInPandas(_sets, "key LONG, shingles ARRAY<LONG>"), "jaccard-sets")
     common = F.size(F.array_intersect("x", "y"))
-    similar = (
+    return (
         open_pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
         .where(100 * common >= 75 * (F.col("a_n") + F.col("b_n") - common))
+        .select("a", "b")
     )
-    return known.where("same").select("a", "b").union(similar.select("a", "b"))
-
-
-def _same() -> Column:
-    return (F.col("a_n") == F.col("b_n")) & (F.col("a_digest") == F.col("b_digest"))
 
 
 def _possible() -> Column:
@@ -196,14 +194,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     profiles = materialize(rows.mapInPandas(_profiles, "key LONG, n LONG, digest LONG, sketch ARRAY<LONG>"), "jaccard-profiles")
     index = _index(rows, frequent_shingles(rows))
-    shared = materialize(
+    originals = profiles.where("n > 0").groupBy("n", "digest").agg(F.min("key").alias("original"), F.max("key").alias("last"))
+    copies = materialize(
+        profiles.join(originals.where("original < last"), ["n", "digest"])
+        .where("key != original")
+        .select(F.col("original").alias("a"), F.col("key").alias("b")),
+        "jaccard-copies",
+    )
+    sharing = materialize(
         index.repartition("segment").sortWithinPartitions("segment", "key").mapInPandas(
             _sharing, "segment LONG, key LONG, first LONG"
         ),
         "jaccard-shared",
     )
+    # A segment's smallest id is the original among its own copies.
+    shared = sharing.join(copies.select(F.col("b").alias("key")), "key", "left_anti")
     to_first = shared.where("key != first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct()
-    links = materialize(_links(to_first, rows, profiles), "jaccard-links")
+    links = materialize(copies.union(_links(to_first, rows, profiles)), "jaccard-links")
     labels = _labels(links)
 
     # Segments that still join documents of different components.
@@ -214,7 +221,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .where("low < high")
         .select("segment")
     )
-    rest = materialize(labelled.join(mixed_segments, "segment").join(profiles, "key"), "jaccard-rest")
+    rest = materialize(labelled.join(mixed_segments, "segment").join(profiles.drop("digest"), "key"), "jaccard-rest")
     sides = [rest.select("segment", *[F.col(c).alias(f"{s}_{c}") for c in rest.columns if c != "segment"]) for s in "ab"]
     across = (
         sides[0]
