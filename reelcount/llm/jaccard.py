@@ -39,7 +39,9 @@ from reelcount.operators.components import connected_components
 from reelcount.session import materialize
 
 SHINGLE = 5
-SKETCH_BITS = 256
+#: Bits of a document's sketch, and of the shorter one that goes with each of its segments.
+SKETCH_BITS = 2048
+BRIEF_BITS = 256
 #: Shingles in more than this share of some partition's documents are placed last.
 FREQUENT_SHARE = 0.002
 #: Segments hold one to two shingles of a set on average.
@@ -96,8 +98,10 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = shingle_set(text)
             odd = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
             digest = mixed(found).sum(dtype=np.uint64).astype(np.uint64)
-            rows.append((key, len(found), int(digest.view(np.int64)), np.packbits(odd.astype(np.uint8)).view(np.int64)))
-        yield pd.DataFrame(rows, columns=["key", "n", "digest", "sketch"])
+            brief = odd.reshape(-1, BRIEF_BITS).sum(axis=0) & 1
+            sketches = [np.packbits(bits.astype(np.uint8)).view(np.int64) for bits in (odd, brief)]
+            rows.append((key, len(found), int(digest.view(np.int64)), *sketches))
+        yield pd.DataFrame(rows, columns=["key", "n", "digest", "sketch", "brief"])
 
 
 def _locally_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -167,7 +171,7 @@ def _links(pairs: DataFrame, rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` that are similar enough, by their whole sets."""
     sides = [profiles.select(*[F.col(c).alias(f"{s}_{c}" if c != "key" else s) for c in profiles.columns]) for s in "ab"]
     open_pairs = materialize(
-        pairs.join(sides[0], "a").join(sides[1], "b").where(_possible()).select("a", "b", "a_n", "b_n"), "jaccard-pairs"
+        pairs.join(sides[0], "a").join(sides[1], "b").where(_possible("sketch", SKETCH_BITS)).select("a", "b", "a_n", "b_n"), "jaccard-pairs"
     )
     ids = open_pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     if ids.count() <= BROADCAST_IDS:
@@ -182,9 +186,9 @@ def _links(pairs: DataFrame, rows: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _possible() -> Column:
+def _possible(sketch: str, bits: int) -> Column:
     """Sizes and sketches allow a link: each odd bit of the two sketches' difference is a shingle of one set only."""
-    differing = sum(F.bit_count(F.col("a_sketch")[i].bitwiseXOR(F.col("b_sketch")[i])) for i in range(SKETCH_BITS // 64))
+    differing = sum(F.bit_count(F.col(f"a_{sketch}")[i].bitwiseXOR(F.col(f"b_{sketch}")[i])) for i in range(bits // 64))
     sizes = (4 * F.col("a_n") >= 3 * F.col("b_n")) & (4 * F.col("b_n") >= 3 * F.col("a_n"))
     return sizes & (7 * differing <= F.col("a_n") + F.col("b_n"))
 
@@ -192,7 +196,7 @@ def _possible() -> Column:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_shingles, component_id)``: the smallest id that each document reaches by links."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    profiles = materialize(rows.mapInPandas(_profiles, "key LONG, n LONG, digest LONG, sketch ARRAY<LONG>"), "jaccard-profiles")
+    profiles = materialize(rows.mapInPandas(_profiles, "key LONG, n LONG, digest LONG, sketch ARRAY<LONG>, brief ARRAY<LONG>"), "jaccard-profiles")
     index = _index(rows, frequent_shingles(rows))
     originals = profiles.where("n > 0").groupBy("n", "digest").agg(F.min("key").alias("original"), F.max("key").alias("last"))
     copies = materialize(
@@ -221,14 +225,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .where("low < high")
         .select("segment")
     )
-    rest = materialize(labelled.join(mixed_segments, "segment").join(profiles.drop("digest"), "key"), "jaccard-rest")
+    rest = materialize(labelled.join(mixed_segments, "segment").join(profiles.drop("digest", "sketch"), "key"), "jaccard-rest")
     sides = [rest.select("segment", *[F.col(c).alias(f"{s}_{c}") for c in rest.columns if c != "segment"]) for s in "ab"]
     across = (
         sides[0]
         .join(sides[1], "segment")
-        .where((F.col("a_key") < F.col("b_key")) & (F.col("a_component") != F.col("b_component")) & _possible())
+        .where((F.col("a_key") < F.col("b_key")) & (F.col("a_component") != F.col("b_component")) & _possible("brief", BRIEF_BITS))
         .select(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
         .distinct()
+        .join(to_first, ["a", "b"], "left_anti")
     )
     final = _labels(links.union(_links(across, rows, profiles)))
     return profiles.join(final, "key", "left").select(
