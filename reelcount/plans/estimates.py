@@ -91,7 +91,9 @@ def sampled_year_report(
     """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must lie in (0, 1]")
-    sample = movies(spark, folder).select("year").sample(fraction=fraction, seed=seed)
+    # A hash of the record's place picks the same sample however the table is partitioned.
+    place = F.pmod(F.xxhash64("path", "line_no", F.lit(seed)), F.lit(1_000_000_000))
+    sample = movies(spark, folder).where(place < int(fraction * 1_000_000_000)).select("year")
     counts = sample.groupBy("year").agg(F.count(F.lit(1)).alias("n_sampled"))
     return counts.select(
         "year",

@@ -67,19 +67,18 @@ def text_key(key: Column) -> Column:
 def write_counts(counts: DataFrame, key: str, destination: str, single_file: bool = True) -> None:
     """Writes ``key<TAB>n`` lines, no header, ordered by the key's UTF-8 bytes.
 
-    The sort is a range-partitioned global sort over the aggregated report.
-    With ``single_file`` (the default) one task then streams the sorted ranges
-    into one file; without it, each range is its own part file and the files
-    in name order hold the lines in order, which suits very large
+    With ``single_file`` (the default) the aggregated report is gathered in one
+    partition and sorted there, so the file is in order wherever it is
+    written. Without it, a global sort gives one part file per range, and the
+    files in name order hold the lines in order, which suits very large
     vocabularies.
     """
     spark = counts.sparkSession
     k = text_key(F.col(key))
     lines = counts.select(
         k.alias("_key"), F.concat_ws("\t", k, F.col("n").cast("string")).alias("value")
-    ).orderBy("_key")
-    if single_file:
-        lines = lines.coalesce(1)
+    )
+    lines = lines.repartition(1).sortWithinPartitions("_key") if single_file else lines.orderBy("_key")
     publish(spark, destination, lambda out: lines.select("value").write.text(out))
 
 
@@ -96,10 +95,6 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-# Lines per output file when one source file is split (about 100 MB of catalog text).
-DEFAULT_CHUNK_LINES = 1_000_000
-
-
 def write_line_files(
     spark: SparkSession,
     lines: DataFrame,
@@ -107,19 +102,17 @@ def write_line_files(
     file_col: str = "path",
     order_col: str = "line_no",
     value_col: str = "value",
-    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    chunk_lines: int | None = None,
 ) -> None:
     """Writes the lines of each distinct ``file_col`` as UTF-8 text, in order.
 
-    Lines are numbered from 1 within their file (``order_col``). Each source
-    file becomes a folder ``<file_col>=<escaped name>`` holding one folder per
-    chunk of ``chunk_lines`` consecutive lines (``chunk=0``, ``chunk=1``, ...),
-    each with exactly one text file with LF endings. A file of up to
-    ``chunk_lines`` lines is thus one text file, while a file holding a large
-    share of all rows is written by many tasks; its chunks, in number order,
-    concatenate to the whole file.
+    Each source file becomes one text file with LF endings, in the folder
+    ``<file_col>=<escaped name>/chunk=0``. With ``chunk_lines``, a file is
+    written by several tasks instead: each folder ``chunk=0``, ``chunk=1``, ...
+    holds that many consecutive lines, numbered from 1 in ``order_col``, and the
+    chunks in number order make up the whole file.
     """
-    chunk = F.floor((F.col(order_col) - 1) / F.lit(chunk_lines)).cast("long")
+    chunk = F.floor((F.col(order_col) - 1) / F.lit(chunk_lines)).cast("long") if chunk_lines else F.lit(0)
     staged = (
         lines.select(file_col, chunk.alias("chunk"), order_col, value_col)
         .repartition(file_col, "chunk")
