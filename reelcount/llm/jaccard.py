@@ -169,9 +169,16 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _links(pairs: DataFrame, rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` that are similar enough, by their whole sets."""
-    sides = [profiles.select(*[F.col(c).alias(f"{s}_{c}" if c != "key" else s) for c in profiles.columns]) for s in "ab"]
+
+    def described(found: DataFrame, *columns: str) -> DataFrame:
+        for side in "ab":
+            found = found.join(profiles.select(F.col("key").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+        return found
+
+    # Sizes and brief sketches first, so few pairs carry the long ones.
+    likely = described(pairs, "n", "brief").where(_possible("brief", BRIEF_BITS)).select("a", "b", "a_n", "b_n")
     open_pairs = materialize(
-        pairs.join(sides[0], "a").join(sides[1], "b").where(_possible("sketch", SKETCH_BITS)).select("a", "b", "a_n", "b_n"), "jaccard-pairs"
+        described(likely, "sketch").where(_possible("sketch", SKETCH_BITS)).select("a", "b", "a_n", "b_n"), "jaccard-pairs"
     )
     ids = open_pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     if ids.count() <= BROADCAST_IDS:
