@@ -39,7 +39,7 @@ from reelcount.operators.components import connected_components
 from reelcount.session import materialize
 
 SHINGLE = 5
-#: Bits of a document's sketch, and of the shorter one that goes with each of its segments.
+#: Least bits of a document's sketch, and bits of the shorter one that goes with each of its segments.
 SKETCH_BITS = 2048
 BRIEF_BITS = 256
 #: Shingles in more than this share of some partition's documents are placed last.
@@ -90,33 +90,46 @@ def segment_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """One bit per bucket of shingles, set if the bucket's count is odd.
+
+    There are at least as many bits as shingles, else the sketches of long
+    unrelated texts would differ too little to tell them apart.
+    """
+    bits = max(SKETCH_BITS, 1 << max(0, len(shingles) - 1).bit_length())
+    return np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+
+
+PROFILE = "key LONG, n LONG, digest LONG, sketch ARRAY<LONG>, brief ARRAY<LONG>, common ARRAY<STRUCT<shingle: LONG, n: LONG>>"
+
+
 def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per document its set's size, digest and parity sketch."""
+    """Per document its set's size, digest and parity sketches.
+
+    The first row of a batch also lists the shingles in more than
+    ``FREQUENT_SHARE`` of it; one frequent overall is so in some batch.
+    """
     for batch in batches:
-        rows = []
-        for key, text in zip(batch["key"], batch["text"], strict=True):
-            found = shingle_set(text)
-            odd = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+        if not len(batch):
+            continue
+        rows, sets = [], [shingle_set(t) for t in batch["text"]]
+        for key, found in zip(batch["key"], sets, strict=True):
+            odd = parity_sketch(found)
             digest = mixed(found).sum(dtype=np.uint64).astype(np.uint64)
             brief = odd.reshape(-1, BRIEF_BITS).sum(axis=0) & 1
             sketches = [np.packbits(bits.astype(np.uint8)).view(np.int64) for bits in (odd, brief)]
-            rows.append((key, len(found), int(digest.view(np.int64)), *sketches))
-        yield pd.DataFrame(rows, columns=["key", "n", "digest", "sketch", "brief"])
-
-
-def _locally_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shingles in more than ``FREQUENT_SHARE`` of a batch; one frequent overall is so in some batch."""
-    for batch in batches:
-        sets = [shingle_set(t) for t in batch["text"]]
-        shingles, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.empty(0), np.empty(0))
+            rows.append((key, len(found), int(digest.view(np.int64)), *sketches, None))
+        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
         kept = counts > max(8, FREQUENT_SHARE * len(sets))
-        yield pd.DataFrame({"shingle": _signed(shingles[kept]), "n": counts[kept], "docs": len(sets)})
+        common = zip(_signed(shingles[kept]).tolist(), counts[kept].tolist(), strict=True)
+        rows[0] = (*rows[0][:-1], [{"shingle": shingle, "n": n} for shingle, n in common])
+        yield pd.DataFrame(rows, columns=["key", "n", "digest", "sketch", "brief", "common"])
 
 
-def frequent_shingles(rows: DataFrame) -> np.ndarray:
+def frequent_shingles(profiles: DataFrame) -> np.ndarray:
     """Shingles in many documents, at most some hundred thousand at any size of the corpus."""
-    local = rows.select("text").mapInPandas(_locally_frequent, "shingle LONG, n LONG, docs LONG")
-    total = rows.count()
+    total = profiles.count()
+    local = profiles.select(F.inline("common"))
     counted = local.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > max(8, FREQUENT_SHARE * total))
     return np.sort(np.array([r["shingle"] for r in counted.select("shingle").collect()], dtype=np.int64).view(np.uint64))
 
@@ -176,9 +189,9 @@ def _links(pairs: DataFrame, rows: DataFrame, profiles: DataFrame) -> DataFrame:
         return found
 
     # Sizes and brief sketches first, so few pairs carry the long ones.
-    likely = described(pairs, "n", "brief").where(_possible("brief", BRIEF_BITS)).select("a", "b", "a_n", "b_n")
+    likely = described(pairs, "n", "brief").where(_possible(_brief_difference())).select("a", "b", "a_n", "b_n")
     open_pairs = materialize(
-        described(likely, "sketch").where(_possible("sketch", SKETCH_BITS)).select("a", "b", "a_n", "b_n"), "jaccard-pairs"
+        described(likely, "sketch").where(_possible(_sketch_difference())).select("a", "b", "a_n", "b_n"), "jaccard-pairs"
     )
     ids = open_pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     if ids.count() <= BROADCAST_IDS:
@@ -193,9 +206,25 @@ def _links(pairs: DataFrame, rows: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _possible(sketch: str, bits: int) -> Column:
-    """Sizes and sketches allow a link: each odd bit of the two sketches' difference is a shingle of one set only."""
-    differing = sum(F.bit_count(F.col(f"a_{sketch}")[i].bitwiseXOR(F.col(f"b_{sketch}")[i])) for i in range(bits // 64))
+def _brief_difference() -> Column:
+    """The number of bits in which the two short sketches differ."""
+    return sum(F.bit_count(F.col("a_brief")[i].bitwiseXOR(F.col("b_brief")[i])) for i in range(BRIEF_BITS // 64))
+
+
+def _sketch_difference() -> Column:
+    """The number of bits in which the two long sketches differ, the longer one folded to the other's length."""
+    length = F.least(F.size("a_sketch"), F.size("b_sketch"))
+
+    def folded(sketch: str) -> Column:
+        halves = F.slice(sketch, F.lit(1), length), F.slice(sketch, length + 1, length)
+        return F.when(F.size(sketch) == length, F.col(sketch)).otherwise(F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y)))
+
+    bits = F.zip_with(folded("a_sketch"), folded("b_sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+
+
+def _possible(differing: Column) -> Column:
+    """Sizes and sketches allow a link: each bit that differs is a shingle of one set only."""
     sizes = (4 * F.col("a_n") >= 3 * F.col("b_n")) & (4 * F.col("b_n") >= 3 * F.col("a_n"))
     return sizes & (7 * differing <= F.col("a_n") + F.col("b_n"))
 
@@ -203,8 +232,8 @@ def _possible(sketch: str, bits: int) -> Column:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_shingles, component_id)``: the smallest id that each document reaches by links."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    profiles = materialize(rows.mapInPandas(_profiles, "key LONG, n LONG, digest LONG, sketch ARRAY<LONG>, brief ARRAY<LONG>"), "jaccard-profiles")
-    index = _index(rows, frequent_shingles(rows))
+    profiles = materialize(rows.mapInPandas(_profiles, PROFILE), "jaccard-profiles")
+    index = _index(rows, frequent_shingles(profiles))
     originals = profiles.where("n > 0").groupBy("n", "digest").agg(F.min("key").alias("original"), F.max("key").alias("last"))
     copies = materialize(
         profiles.join(originals.where("original < last"), ["n", "digest"])
@@ -220,7 +249,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
     # A segment's smallest id is the original among its own copies.
     shared = sharing.join(copies.select(F.col("b").alias("key")), "key", "left_anti")
-    to_first = shared.where("key != first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct()
+    to_first = materialize(
+        shared.where("key != first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct(), "jaccard-to-first"
+    )
     links = materialize(copies.union(_links(to_first, rows, profiles)), "jaccard-links")
     labels = _labels(links)
 
@@ -232,12 +263,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .where("low < high")
         .select("segment")
     )
-    rest = materialize(labelled.join(mixed_segments, "segment").join(profiles.drop("digest", "sketch"), "key"), "jaccard-rest")
+    rest = materialize(labelled.join(mixed_segments, "segment").join(profiles.select("key", "n", "brief"), "key"), "jaccard-rest")
     sides = [rest.select("segment", *[F.col(c).alias(f"{s}_{c}") for c in rest.columns if c != "segment"]) for s in "ab"]
     across = (
         sides[0]
         .join(sides[1], "segment")
-        .where((F.col("a_key") < F.col("b_key")) & (F.col("a_component") != F.col("b_component")) & _possible("brief", BRIEF_BITS))
+        .where((F.col("a_key") < F.col("b_key")) & (F.col("a_component") != F.col("b_component")) & _possible(_brief_difference()))
         .select(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
         .distinct()
         .join(to_first, ["a", "b"], "left_anti")

@@ -117,6 +117,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_of_long_texts(spark):
+    # Sketches of 4,096 and 8,192 bits are compared; the third text shares too little with the others.
+    base = words(4600, 1)
+    texts = [" ".join(w) for w in (base[:4000], base, base[:2000] + words(2300, 2))]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(table(spark, texts)).collect()}
+    assert found == {0: (3996, 0), 1: (4596, 0), 2: (4296, 2)}
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 5, 8, 13, 40, 300])
 def test_linked_sets_share_a_segment(n):
     draw = np.random.default_rng(n)
