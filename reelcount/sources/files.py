@@ -36,6 +36,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _filesystem(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def publish(spark: SparkSession, destination: str, write: Callable[[str], None]) -> None:
     """Runs ``write(staging)`` and renames the staging folder to ``destination``.
 

@@ -30,7 +30,7 @@ from reelcount.plans.common import with_movies
 from reelcount.session import fresh_path
 from reelcount.sources.tables import CATALOG_INBOX, CATALOG_LINES
 from reelcount.streaming.sinks import epoch_writer, read_latest, read_running_counts
-from reelcount.streaming.sources import lines_stream
+from reelcount.streaming.sources import table_stream
 
 LINE_KEYS = ("path", "line_no")
 SNAPSHOT_ORDER = ("arrived_at", "path", "line_no")
@@ -97,21 +97,17 @@ def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def _catalog_stream(spark: SparkSession, folder: str, table: str = CATALOG_LINES) -> DataFrame:
-    return lines_stream(spark, folder, pattern=f"{table}.parquet")
-
-
 def genre_report_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams ``catalog_lines`` into running genre counts; returns the result table."""
     table, checkpoint = _locations(spark, "genre-report-stream", output)
-    _run(start_running_counts(spark, _catalog_stream(spark, folder), genre_keys, ("genre",), table, checkpoint))
+    _run(start_running_counts(spark, table_stream(spark, folder, CATALOG_LINES), genre_keys, ("genre",), table, checkpoint))
     return read_running_counts(spark, table, ["genre"])
 
 
 def year_report_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams ``catalog_lines`` into running year counts; returns the result table."""
     table, checkpoint = _locations(spark, "year-report-stream", output)
-    _run(start_running_counts(spark, _catalog_stream(spark, folder), year_keys, ("year",), table, checkpoint))
+    _run(start_running_counts(spark, table_stream(spark, folder, CATALOG_LINES), year_keys, ("year",), table, checkpoint))
     return read_running_counts(spark, table, ["year"])
 
 
@@ -121,7 +117,7 @@ def title_word_report_stream(
     """Running totals for every title word; the threshold applies to totals on read."""
     table, checkpoint = _locations(spark, "title-word-report-stream", output)
     _use_rocksdb(spark)
-    _run(start_running_counts(spark, _catalog_stream(spark, folder), word_keys, ("word",), table, checkpoint))
+    _run(start_running_counts(spark, table_stream(spark, folder, CATALOG_LINES), word_keys, ("word",), table, checkpoint))
     return read_running_counts(spark, table, ["word"]).where(F.col("n") > F.lit(threshold))
 
 
@@ -141,7 +137,7 @@ def start_movie_table(
 def movie_table_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Appends parsed records (with path and line_no) to a movie table, exactly once."""
     table, checkpoint = _locations(spark, "movie-table-stream", output)
-    _run(start_movie_table(spark, _catalog_stream(spark, folder), table, checkpoint))
+    _run(start_movie_table(spark, table_stream(spark, folder, CATALOG_LINES), table, checkpoint))
     return spark.read.parquet(table).select(*LINE_KEYS, *MOVIE_COLUMNS)
 
 
@@ -170,7 +166,7 @@ def movie_snapshot_upsert_stream(spark: SparkSession, folder: str, output: str |
     """Merges landing lines into a snapshot keyed by movie id; latest arrival wins."""
     table, checkpoint = _locations(spark, "movie-snapshot-stream", output)
     _use_rocksdb(spark)
-    _run(start_snapshot_upserts(spark, _catalog_stream(spark, folder), table, checkpoint))
+    _run(start_snapshot_upserts(spark, table_stream(spark, folder, CATALOG_LINES), table, checkpoint))
     return read_snapshot(spark, table)
 
 
@@ -205,7 +201,7 @@ def read_quarantined_lines(spark: SparkSession, table: str) -> DataFrame:
 def inbox_quarantine_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validates inbox lines as they land; returns the record table."""
     table, checkpoint = _locations(spark, "inbox-quarantine-stream", output)
-    _run(start_inbox_quarantine(spark, _catalog_stream(spark, folder, CATALOG_INBOX), table, checkpoint))
+    _run(start_inbox_quarantine(spark, table_stream(spark, folder, CATALOG_INBOX), table, checkpoint))
     return read_quarantine_records(spark, table)
 
 
@@ -232,5 +228,5 @@ def arrival_window_genre_counts(
 ) -> DataFrame:
     """Genre counts per arrival hour, each window written once it is closed."""
     table, checkpoint = _locations(spark, "arrival-window-stream", output)
-    _run(start_arrival_windows(spark, _catalog_stream(spark, folder), table, checkpoint, lateness))
+    _run(start_arrival_windows(spark, table_stream(spark, folder, CATALOG_LINES), table, checkpoint, lateness))
     return spark.read.parquet(table)

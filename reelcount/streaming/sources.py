@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcount.sources.tables import LINES_SCHEMA
+from reelcount.sources.files import is_folder
+from reelcount.sources.tables import LINES_SCHEMA, table_path
 
 
 def lines_stream(
@@ -28,3 +29,15 @@ def lines_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Lines of one stored table, which is a parquet file or a folder of part files.
+
+    Only the table's own files are read, not those in folders below them.
+    """
+    path = table_path(folder, table)
+    if is_folder(spark, path):
+        return lines_stream(spark, path, recursive=False)
+    # A file is streamed from the folder that holds it, by its name.
+    return lines_stream(spark, folder, pattern=f"{table}.parquet", recursive=False)

@@ -184,3 +184,15 @@ def test_stream_reads_nested_landing_folders(spark, data_root, scratch):
     run(jobs.start_running_counts(spark, stream, jobs.year_keys, ("year",), f"{scratch}/t", f"{scratch}/c"))
     got = read_running_counts(spark, f"{scratch}/t", ["year"])
     assert rows_of(got) == rows_of(reports.year_report(spark, f"{data_root}/sf0.001"))
+
+
+def test_streams_read_a_table_of_part_files(spark, data_root, scratch):
+    lines = landed(spark, data_root)
+    table = f"{scratch}/tables/catalog_lines.parquet"
+    lines.repartition(3).write.parquet(table)
+    lines.write.parquet(f"{table}/old_copy")
+    lines.write.parquet(f"{scratch}/tables/backup/catalog_lines.parquet")
+    folder = f"{data_root}/sf0.001"
+    assert rows_of(jobs.genre_report_stream(spark, f"{scratch}/tables")) == rows_of(reports.genre_report(spark, folder))
+    movies = jobs.movie_table_stream(spark, f"{scratch}/tables")
+    assert movies.count() == records.movie_catalog_build(spark, folder).count()
