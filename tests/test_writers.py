@@ -85,6 +85,8 @@ def test_all_reports_from_a_lines_table(spark, data_root, scratch):
     out = write_all_reports(
         spark, f"{folder}/catalog_lines.parquet", f"{scratch}/all", threshold=100, source_format="parquet"
     )
+    with pytest.raises(FileExistsError):
+        write_all_reports(spark, f"{scratch}/no-such-source", f"{scratch}/all", source_format="parquet")
     genre = {r.key: r.n for r in read_counts(spark, out["genre"]).collect()}
     year = {r.key: r.n for r in read_counts(spark, out["year"]).collect()}
     word = {r.key: r.n for r in read_counts(spark, out["word"]).collect()}
