@@ -29,12 +29,13 @@ from reelcount.operators.text import explode_words
 from reelcount.plans.common import with_movies
 from reelcount.session import fresh_path
 from reelcount.sources.tables import CATALOG_INBOX, CATALOG_LINES
-from reelcount.streaming.sinks import epoch_writer, read_latest, read_running_counts
+from reelcount.streaming.sinks import epoch_writer, read_latest, read_result, read_running_counts
 from reelcount.streaming.sources import table_stream
 
 LINE_KEYS = ("path", "line_no")
 SNAPSHOT_ORDER = ("arrived_at", "path", "line_no")
 DEFAULT_LATENESS = "6 hours"
+RECORD_SCHEMA = "path STRING, line_no BIGINT, movie_id BIGINT, title STRING, year INT, genres ARRAY<STRING>"
 
 # Reference SQL (DuckDB) for the appended movie table, used by tests.
 MOVIE_TABLE_STREAM_SQL = with_movies("SELECT path, line_no, movie_id, title, year, genres FROM movies")
@@ -101,14 +102,14 @@ def genre_report_stream(spark: SparkSession, folder: str, output: str | None = N
     """Streams ``catalog_lines`` into running genre counts; returns the result table."""
     table, checkpoint = _locations(spark, "genre-report-stream", output)
     _run(start_running_counts(spark, table_stream(spark, folder, CATALOG_LINES), genre_keys, ("genre",), table, checkpoint))
-    return read_running_counts(spark, table, ["genre"])
+    return read_running_counts(spark, table, ["genre"], schema="genre STRING, n BIGINT")
 
 
 def year_report_stream(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Streams ``catalog_lines`` into running year counts; returns the result table."""
     table, checkpoint = _locations(spark, "year-report-stream", output)
     _run(start_running_counts(spark, table_stream(spark, folder, CATALOG_LINES), year_keys, ("year",), table, checkpoint))
-    return read_running_counts(spark, table, ["year"])
+    return read_running_counts(spark, table, ["year"], schema="year INT, n BIGINT")
 
 
 def title_word_report_stream(
@@ -118,7 +119,8 @@ def title_word_report_stream(
     table, checkpoint = _locations(spark, "title-word-report-stream", output)
     _use_rocksdb(spark)
     _run(start_running_counts(spark, table_stream(spark, folder, CATALOG_LINES), word_keys, ("word",), table, checkpoint))
-    return read_running_counts(spark, table, ["word"]).where(F.col("n") > F.lit(threshold))
+    totals = read_running_counts(spark, table, ["word"], schema="word STRING, n BIGINT")
+    return totals.where(F.col("n") > F.lit(threshold))
 
 
 def start_movie_table(
@@ -138,7 +140,7 @@ def movie_table_stream(spark: SparkSession, folder: str, output: str | None = No
     """Appends parsed records (with path and line_no) to a movie table, exactly once."""
     table, checkpoint = _locations(spark, "movie-table-stream", output)
     _run(start_movie_table(spark, table_stream(spark, folder, CATALOG_LINES), table, checkpoint))
-    return spark.read.parquet(table).select(*LINE_KEYS, *MOVIE_COLUMNS)
+    return read_result(spark, table, RECORD_SCHEMA).select(*LINE_KEYS, *MOVIE_COLUMNS)
 
 
 def start_snapshot_upserts(
@@ -158,7 +160,8 @@ def start_snapshot_upserts(
 
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    latest = read_latest(spark, table, ["movie_id"], SNAPSHOT_ORDER, MOVIE_COLUMNS[1:])
+    schema = f"{RECORD_SCHEMA}, arrived_at TIMESTAMP"
+    latest = read_latest(spark, table, ["movie_id"], SNAPSHOT_ORDER, MOVIE_COLUMNS[1:], schema)
     return latest.select(*MOVIE_COLUMNS, *LINE_KEYS, "arrived_at")
 
 
@@ -191,7 +194,8 @@ def start_inbox_quarantine(
 
 
 def read_quarantine_records(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).where(F.col("kind") == "record").select(*LINE_KEYS, *MOVIE_COLUMNS)
+    rows = read_result(spark, table, f"{RECORD_SCHEMA}, kind STRING")
+    return rows.where(F.col("kind") == "record").select(*LINE_KEYS, *MOVIE_COLUMNS)
 
 
 def read_quarantined_lines(spark: SparkSession, table: str) -> DataFrame:
@@ -229,4 +233,4 @@ def arrival_window_genre_counts(
     """Genre counts per arrival hour, each window written once it is closed."""
     table, checkpoint = _locations(spark, "arrival-window-stream", output)
     _run(start_arrival_windows(spark, table_stream(spark, folder, CATALOG_LINES), table, checkpoint, lateness))
-    return spark.read.parquet(table)
+    return read_result(spark, table, "window_start TIMESTAMP, window_end TIMESTAMP, genre STRING, n BIGINT")

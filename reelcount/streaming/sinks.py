@@ -14,6 +14,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcount.sources.files import path_exists
+
 
 def epoch_writer(table: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to its own epoch folder."""
@@ -24,19 +26,33 @@ def epoch_writer(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def read_result(spark: SparkSession, table: str, schema: str | None) -> DataFrame:
+    """A result table; given its schema, one that has no rows or was never written reads as empty."""
+    if schema is None:
+        return spark.read.parquet(table)
+    return spark.read.schema(schema).parquet(table) if path_exists(spark, table) else spark.createDataFrame([], schema)
+
+
 def read_latest(
-    spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    spark: SparkSession,
+    table: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    schema: str | None = None,
 ) -> DataFrame:
     """Each key's row with the greatest ``order`` tuple across all epochs."""
-    log = spark.read.parquet(table)
+    log = read_result(spark, table, schema)
     fields = [*order, *[c for c in columns if c not in order and c not in keys]]
     best = log.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields])
 
 
-def read_running_counts(spark: SparkSession, table: str, keys: Sequence[str], col: str = "n") -> DataFrame:
+def read_running_counts(
+    spark: SparkSession, table: str, keys: Sequence[str], col: str = "n", schema: str | None = None
+) -> DataFrame:
     """Current totals: running counts only grow, so the largest is the latest."""
-    return spark.read.parquet(table).groupBy(*keys).agg(F.max(col).alias(col))
+    return read_result(spark, table, schema).groupBy(*keys).agg(F.max(col).alias(col))
 
 
 def compact(

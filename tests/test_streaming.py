@@ -196,3 +196,18 @@ def test_streams_read_a_table_of_part_files(spark, data_root, scratch):
     assert rows_of(jobs.genre_report_stream(spark, f"{scratch}/tables")) == rows_of(reports.genre_report(spark, folder))
     movies = jobs.movie_table_stream(spark, f"{scratch}/tables")
     assert movies.count() == records.movie_catalog_build(spark, folder).count()
+
+
+def test_streams_without_records_give_empty_results(spark, data_root, scratch):
+    for table in ("catalog_lines", "catalog_inbox"):
+        landed(spark, data_root).limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (
+        jobs.genre_report_stream,
+        jobs.year_report_stream,
+        jobs.title_word_report_stream,
+        jobs.movie_table_stream,
+        jobs.movie_snapshot_upsert_stream,
+        jobs.inbox_quarantine_stream,
+        jobs.arrival_window_genre_counts,
+    ):
+        assert job(spark, scratch).isEmpty()
