@@ -123,26 +123,29 @@ class Scorer:
         self.find = regex.compile(WORD).findall
         self.known = len(model.words)
         self.table = np.vstack([model.words, np.zeros((self.REMEMBERED, len(model.languages)), np.float32)])
+        # The last row stands for words without any known n-gram.
+        self.grams = np.vstack([model.grams, np.zeros((1, len(model.languages)), np.float32)])
         self.rows = dict(model.word_rows)
         self.recent: list[str] = []
 
-    def backoff(self, word: str) -> np.ndarray | float:
-        padded = f"_{word}_"
+    def backoff(self, word: str) -> list[int]:
+        """The rows of the word's longest known n-grams."""
+        padded, find = f"_{word}_", self.model.gram_rows.get
         for size in range(LONGEST_GRAM, 0, -1):
-            grams = (padded[i : i + size] for i in range(max(len(padded) - size + 1, 1)))
-            hits = [self.model.gram_rows[g] for g in grams if g in self.model.gram_rows]
-            if hits:
-                return self.model.grams[hits].mean(axis=0)
-        return 0.0
-
-    def row(self, word: str) -> int:
-        at = self.rows.get(word)
-        if at is None:
-            at = self.known + len(self.recent)
-            self.table[at] = self.backoff(word)
-            self.rows[word] = at
-            self.recent.append(word)
-        return at
+            rows = [find(padded[i : i + size]) for i in range(max(len(padded) - size + 1, 1))]
+            if hits := [row for row in rows if row is not None]:
+                return hits
+        return [len(self.grams) - 1]
+
+    def remember(self, words: list[str]) -> None:
+        """Gives each unseen word the mean of its n-grams' rows."""
+        hits = [self.backoff(w) for w in words]
+        sizes = np.array([len(h) for h in hits])
+        sums = np.add.reduceat(self.grams[[row for h in hits for row in h]], np.cumsum(sizes) - sizes)
+        at = self.known + len(self.recent)
+        self.table[at : at + len(words)] = sums / sizes[:, None]
+        self.rows.update(zip(words, range(at, at + len(words)), strict=True))
+        self.recent.extend(words)
 
     def forget(self) -> None:
         for word in self.recent:
@@ -154,11 +157,15 @@ class Scorer:
         if not words or not self.model.languages:
             return UNKNOWN, 0.0
         total = np.zeros(len(self.model.languages))
-        step = self.REMEMBERED // 2
-        for start in range(0, len(words), step):
-            if len(self.recent) + step > self.REMEMBERED:
+        for start in range(0, len(words), self.REMEMBERED):
+            part = words[start : start + self.REMEMBERED]
+            if len(self.recent) + len(part) > self.REMEMBERED:
                 self.forget()
-            total += self.table[[self.row(w) for w in words[start : start + step]]].sum(axis=0, dtype=np.float64)
+            rows = list(map(self.rows.get, part))
+            if None in rows:
+                self.remember(list(dict.fromkeys(w for w, row in zip(part, rows, strict=True) if row is None)))
+                rows = list(map(self.rows.get, part))
+            total += self.table[rows].sum(axis=0, dtype=np.float64)
         best = int(total.argmax())
         return self.model.languages[best], float(1.0 / np.exp(total - total[best]).sum())
 
