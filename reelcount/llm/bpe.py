@@ -17,6 +17,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import regex
 import tiktoken
@@ -94,7 +95,8 @@ def encode(spark: SparkSession, text: Column, tokenizer_dir: str | None = None)
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = Codec(ranks.value)
         for texts in batches:
-            yield pd.Series([codec.encode(t) for t in texts])
+            # As arrays, a batch's ids take a tenth of the memory of Python numbers.
+            yield pd.Series([np.array(codec.encode(t), dtype=np.int32) for t in texts])
 
     return ids(text)
 
