@@ -139,11 +139,12 @@ def predict_naive_bayes(
         .join(model.labels, "label")
         .select(
             row_id,
-            *keep,
             "label",
             (F.col("log_prior") - F.col("m") * F.col("log_denominator") + F.col("sparse")).alias("score"),
         )
     )
+    # A row's terms are in one partition already, so its best label is found without a shuffle.
+    best_sparse = sparse_scored.groupBy(row_id).agg(_first_label().alias("own"))
 
     # A row has at most as many known words as words, so the longest word list
     # bounds m without running the vocabulary join again.
@@ -154,13 +155,14 @@ def predict_naive_bayes(
         )
         .select("m", "label", (F.col("log_prior") - F.col("m") * F.col("log_denominator")).alias("score"))
         .groupBy("m")
-        .agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("best"))
-        .select("m", F.col("best.label").alias("label"), (-F.col("best.neg")).alias("score"))
+        .agg(_first_label().alias("common"))
     )
-    dense_scored = all_m.join(dense_by_m, "m").select(row_id, *keep, "label", "score")
-
-    candidates = sparse_scored.unionByName(dense_scored)
-    best = candidates.groupBy(row_id, *keep).agg(
-        F.min(F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("best")
+    best = all_m.join(best_sparse, row_id, "left").join(dense_by_m, "m")
+    return best.select(row_id, *keep, F.least("own", "common").alias("best")).select(
+        row_id, *keep, F.col("best.label").alias("label"), (-F.col("best.neg")).alias("score")
     )
-    return best.select(row_id, *keep, F.col("best.label").alias("label"), (-F.col("best.neg")).alias("score"))
+
+
+def _first_label() -> Column:
+    """The label with the highest score, ties to the smallest label."""
+    return F.min(F.struct((-F.col("score")).alias("neg"), F.col("label")))

@@ -101,9 +101,10 @@ def redelivery_check(spark: SparkSession, folder: str) -> DataFrame:
     retry = lines.where(F.col("path").rlike(RETRY_PATTERN)).select(
         "path", F.regexp_replace("path", RETRY_PATTERN, "$1").alias("original_path"), "line_no", "value"
     )
+    # Only files that were delivered again are compared and counted.
     original = lines.select(
         F.col("path").alias("original_path"), "line_no", F.col("value").alias("original_value")
-    )
+    ).join(retry.select("original_path").distinct(), "original_path", "left_semi")
     compared = retry.join(original, ["original_path", "line_no"], "left")
     differs = F.col("original_value").isNull() | (F.col("original_value") != F.col("value"))
     per_retry = compared.groupBy("path", "original_path").agg(

@@ -57,9 +57,30 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+#: Paths under the work folder that jobs of this process were given.
+_given: list[str] = []
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder for one run of a job."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
+    _given.append(f"{work_root(spark)}/{name}-{uuid.uuid4().hex}")
+    return _given[-1]
+
+
+def remove_work_files(spark: SparkSession) -> None:
+    """Deletes all that this process's jobs left in the work folder.
+
+    Call it once results are stored elsewhere: DataFrames that jobs returned
+    may read these files, and so do streams that still run.
+    """
+    while _given:
+        _delete(spark, _given[-1])
+        _given.pop()
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -78,10 +99,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 def remove_materialized(df: DataFrame) -> None:
     """Deletes the folder behind a DataFrame returned by ``materialize``."""
-    spark = df.sparkSession
     for path in df.inputFiles()[:1]:
-        folder = path.rsplit("/", 1)[0]
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        fs.delete(hpath, True)
+        _delete(df.sparkSession, path.rsplit("/", 1)[0])

@@ -92,7 +92,7 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
     The count follows the last tab, so keys may hold tabs themselves.
     """
-    lines = spark.read.text(path)
+    lines = spark.read.text(path, lineSep="\n")
     pattern = r"(?s)^(.*)\t([0-9]+)$"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias("key"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelcount.plans import breakdowns, deliveries, documents, lines, records, reports, rows
+from reelcount.plans import breakdowns, deliveries, documents, lines, matching, published, records, reports, rows
 from tests.compare import assert_same
 
 CASES = [
@@ -53,6 +53,15 @@ CASES = [
     (deliveries.late_file_report, deliveries.LATE_FILE_REPORT_SQL),
     (deliveries.redelivery_check, deliveries.REDELIVERY_CHECK_SQL),
     (deliveries.new_movies_per_day, deliveries.NEW_MOVIES_PER_DAY_SQL),
+    (matching.export_movie_match, matching.EXPORT_MOVIE_MATCH_SQL),
+    (matching.dump_feed_reconciliation, matching.DUMP_FEED_RECONCILIATION_SQL),
+    (published.genre_report, reports.GENRE_REPORT_SQL),
+    (published.year_report, reports.YEAR_REPORT_SQL),
+    (published.title_word_report, reports.TITLE_WORD_REPORT_SQL),
+    (published.all_reports, reports.ALL_REPORTS_SQL),
+    (published.movie_table, records.MOVIE_CATALOG_BUILD_SQL),
+    (published.movie_snapshot, records.LATEST_MOVIE_VERSIONS_SQL),
+    (published.inbox_records, lines.INBOX_QUARANTINE_BUILD_SQL),
 ]
 
 
