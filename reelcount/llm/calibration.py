@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,15 +22,18 @@ class Calibration:
         return np.interp(scores, self.raw, self.probability)
 
 
-def fit_calibration(scored: DataFrame, bins: int = 500) -> Calibration:
+def fit_calibration(scored: DataFrame, bins: int = 500, weight: Column | None = None) -> Calibration:
     """Fits on rows with ``raw`` (0..1) and ``label`` (0 or 1).
 
+    ``weight`` is how many rows each one stands for, if not one.
+
     All rows count, but only one total per bin reaches the driver, where
     neighbouring bins are pooled until their averages rise.
     """
+    weight = F.lit(1.0) if weight is None else weight
     totals = (
         scored.groupBy(F.round(F.col("raw") * bins).cast("int").alias("bin"))
-        .agg(F.count("*").alias("n"), F.avg("raw").alias("raw"), F.sum("label").alias("positive"))
+        .agg(F.sum(weight).alias("n"), F.avg("raw").alias("raw"), F.sum(F.col("label") * weight).alias("positive"))
         .collect()
     )
     pools: list[list[float]] = []

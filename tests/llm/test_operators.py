@@ -24,6 +24,7 @@ from reelcount.llm import (
     topk,
     toxicity,
 )
+from reelcount.llm.calibration import fit_calibration
 
 SCHEMA = "doc_id LONG, text STRING, score STRING"
 
@@ -166,6 +167,21 @@ def test_toxicity_restores_disguised_insults(spark):
     assert [r.s >= 0.5 for r in sorted(found)] == [True] * 4 + [False] * 3
 
 
+def test_toxicity_of_rare_words_does_not_grow_with_the_input(spark):
+    # Every text has a word of its own, and each sampled toxic text stands for ten.
+    own = ["".join(random.Random(i).choices("klmnopqrst", k=9)) for i in range(5000)]
+    rows = [(i, f"{w} {'you dingbat' if i % 5 == 0 else 'good day'}", int(i % 5 == 0)) for i, w in enumerate(own)]
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id LONG, text STRING, toxic INT"), rows_per_class=100)
+    assert "dingbat_" in model.markers
+    assert all("dingbat_".startswith(m) or m == "you_" for m in model.markers)
+
+
+def test_calibration_counts_the_rows_that_a_row_stands_for(spark):
+    rows = spark.createDataFrame([(0.7, i % 2) for i in range(1000)], "raw DOUBLE, label INT")
+    weight = F.when(F.col("label") == 1, 0.2).otherwise(1.8)
+    assert abs(fit_calibration(rows, weight=weight)(np.array([0.7]))[0] - 0.1) < 0.01
+
+
 def test_attention_sees_only_what_precedes():
     texts = [np.array([5, 6, 7, 8] * 30 + [attention_lm.END_ID])] * 20
     model = attention_lm.train(texts, steps=200)
