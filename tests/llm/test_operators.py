@@ -167,6 +167,13 @@ def test_toxicity_restores_disguised_insults(spark):
     assert [r.s >= 0.5 for r in sorted(found)] == [True] * 4 + [False] * 3
 
 
+@pytest.mark.parametrize("join", [",", "/", "-", "_", "<br>", "+", "|"])
+def test_toxicity_reads_long_stretches_without_white_space(join):
+    reader = toxicity.WordReader(toxicity.SpellingModel.from_counts(dict.fromkeys(["dingbat", "good", "morning"], 9.0)))
+    for insult in ("dingbat", "d1ngb@t", "d" + "i" * 60 + "ngbat"):
+        assert "dingbat" in reader(join.join(["good", "morning"] * 5 + [insult] + ["good"] * 5))
+
+
 def test_toxicity_of_rare_words_does_not_grow_with_the_input(spark):
     # Every text has a word of its own, and each sampled toxic text stands for ten.
     own = ["".join(random.Random(i).choices("klmnopqrst", k=9)) for i in range(5000)]
