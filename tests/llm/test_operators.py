@@ -174,6 +174,14 @@ def test_toxicity_reads_long_stretches_without_white_space(join):
         assert "dingbat" in reader(join.join(["good", "morning"] * 5 + [insult] + ["good"] * 5))
 
 
+def test_toxicity_finds_words_among_letters_set_apart():
+    known = {"you": 90, "are": 90, "a": 95, "dingbat": 9, "this": 60, "is": 80, "so": 50, "area": 5, "bat": 5, "ding": 2}
+    reader = toxicity.WordReader(toxicity.SpellingModel.from_counts(known))
+    for text in ("youareadingbat", "y0uar3ad1ngb@t", "thisissodingbat", "thisisso" * 30 + "youareadingbat" + "thisisso" * 30):
+        for gap in " .-":
+            assert "dingbat" in reader(gap.join(text))
+
+
 def test_toxicity_of_rare_words_does_not_grow_with_the_input(spark):
     # Every text has a word of its own, and each sampled toxic text stands for ten.
     own = ["".join(random.Random(i).choices("klmnopqrst", k=9)) for i in range(5000)]
