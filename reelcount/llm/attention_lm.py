@@ -6,6 +6,11 @@ before it, and the subword within its class by frequency. Texts are scored in
 overlapping windows: a window's first quarter is context, already scored by
 the window before, so every subword is scored once.
 
+Subwords, their neighbours and the model's parameters are learned from all
+training texts. Training runs in rounds, each over its own share of the
+texts: parts of a share are learned from side by side, and their parameters
+are averaged.
+
 Next to it stands a base score from smoothed word frequencies. Word counts
 come from all training texts. Frequent words' counts travel with the code;
 rare words meet their counts in a join, so neither grows without bound in one
@@ -21,20 +26,22 @@ score treats every token as unseen and the model is untrained.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import tiktoken
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcount.llm.bpe import PATTERN, shared_ranks
 from reelcount.llm.common import fold, read
-from reelcount.session import materialize
+from reelcount.session import materialize, remove_materialized
 
 WIDTH = 16
 CLASSES = 64
@@ -50,6 +57,15 @@ END_ID = 50_256
 IDS = END_ID + 1
 #: Bound on the words whose counts are sent to every executor.
 FREQUENT_WORDS = 200_000
+#: Windows that are learned from at once.
+BATCH = 64
+ROUNDS = 8
+#: Subwords that one task learns from in a round, about.
+SHARE = 500_000
+#: Texts are read again until so many subwords were seen; larger corpora are read once.
+LEAST_SEEN = 3_000_000
+#: Neighbours are told apart by the most frequent subwords; the last mark stands for all others.
+MARKS = 64
 Parameters = dict[str, np.ndarray]
 
 
@@ -119,19 +135,29 @@ def _gradients(p: Parameters, ids: np.ndarray, targets: np.ndarray) -> Parameter
         g[name] = outer(x, part)
         dx += part @ p[name].T
     g["place"] = dx.sum(axis=0)
-    g["embed"] = np.zeros_like(p["embed"])
-    np.add.at(g["embed"], ids, dx)
+    # One row for each distinct id, in their order.
+    order = np.argsort(ids, axis=None, kind="stable")
+    flat = ids.ravel()[order]
+    g["embed"] = np.add.reduceat(dx.reshape(-1, WIDTH)[order], np.flatnonzero(np.diff(flat, prepend=-1)))
     return g
 
 
-def _classes(stream: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Groups subwords by the classes of their neighbours: k-means on what precedes and follows them."""
+def _marks(counts: np.ndarray) -> np.ndarray:
+    marks = np.full(IDS, MARKS - 1)
+    marks[np.argsort(-counts, kind="stable")[: MARKS - 1]] = np.arange(MARKS - 1)
+    return marks
+
+
+def _neighbours(stream: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Per subword, how often each mark precedes and follows it, as cells of a flat table."""
+    before = stream[1:] * (2 * MARKS) + marks[stream[:-1]]
+    after = stream[:-1] * (2 * MARKS) + MARKS + marks[stream[1:]]
+    return np.bincount(np.concatenate([before, after]), minlength=IDS * 2 * MARKS)
+
+
+def _classes(context: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Groups subwords by their neighbours: k-means on what precedes and follows them."""
     order = np.argsort(-counts, kind="stable")
-    marks = np.full(IDS, 63)
-    marks[order[:63]] = np.arange(63)
-    context = np.zeros((IDS, 128), dtype=np.float32)
-    np.add.at(context, (stream[1:], marks[stream[:-1]]), 1)
-    np.add.at(context, (stream[:-1], 64 + marks[stream[1:]]), 1)
     used = np.flatnonzero(context.sum(axis=1))
     points = np.sqrt(context[used] / context[used].sum(axis=1, keepdims=True))
     own = CLASSES // 2
@@ -151,38 +177,66 @@ def _classes(stream: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return class_of
 
 
-def train(texts: list[np.ndarray], steps: int = 1500, batch: int = 64, rate: float = 5e-3) -> SubwordModel:
-    """Trains on the subword ids of some texts with Adam."""
-    stream = np.concatenate([[END_ID], *texts]) if texts else np.array([END_ID, END_ID])
-    counts = np.bincount(stream, minlength=IDS).astype(float)
-    class_of = _classes(stream, counts)
+def _untrained(counts: np.ndarray, context: np.ndarray) -> SubwordModel:
+    """A model that knows the frequencies and classes of subwords, with random weights."""
+    class_of = _classes(context, counts)
     smoothed = counts + SMOOTHING
     within = np.log(smoothed / np.bincount(class_of, weights=smoothed, minlength=CLASSES)[class_of])
     draw = np.random.default_rng(SEED)
     shapes = {
         "embed": (IDS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
         "value": (WIDTH, WIDTH), "mix": (2 * WIDTH, 2 * WIDTH), "out": (2 * WIDTH, CLASSES),
-    }
+    }
     p = {n: draw.normal(0, 0.3 if n == "embed" else s[0] ** -0.5, s).astype(np.float32) for n, s in shapes.items()}
-    p["bias"] = np.log(np.bincount(class_of[stream], minlength=CLASSES) + 1.0).astype(np.float32)
-    m, s = {n: np.zeros_like(a) for n, a in p.items()}, {n: np.zeros_like(a) for n, a in p.items()}
-    # Only subwords that occur are trained, and embeddings are compact while training.
-    used, compact = np.unique(stream, return_inverse=True)
-    full = p["embed"]
-    p["embed"], m["embed"], s["embed"] = full[used].copy(), m["embed"][used], s["embed"][used]
-    for step in range(1, steps + 1 if len(stream) > WINDOW + 1 else 1):
-        at = draw.integers(0, len(stream) - WINDOW, batch)[:, None] + np.arange(WINDOW)
-        g = _gradients(p, compact[at], class_of[stream[at + 1]])
-        pace = rate * min(1.0, step / 100) * (1 - step / (steps + 1))
-        for n in p:
-            m[n] += 0.1 * (g[n] - m[n])
-            s[n] += 0.01 * (g[n] ** 2 - s[n])
-            p[n] -= (pace * (m[n] / (1 - 0.9**step)) / (np.sqrt(s[n] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    full[used] = p["embed"]
-    p["embed"] = full
+    p["bias"] = np.log(np.bincount(class_of, weights=counts, minlength=CLASSES) + 1.0).astype(np.float32)
     return SubwordModel(p, class_of, within)
 
 
+class Learner:
+    """Changes a copy of a model's parameters with Adam. Embeddings change only where their subword occurs."""
+
+    def __init__(self, model: SubwordModel, rate: float = 5e-3) -> None:
+        self.class_of, self.rate, self.step = model.class_of, rate, 0
+        self.p = {n: a.copy() for n, a in model.parameters.items()}
+        self.m = {n: np.zeros_like(a) for n, a in self.p.items()}
+        self.s = {n: np.zeros_like(a) for n, a in self.p.items()}
+        self.draw = np.random.default_rng(SEED)
+
+    def read(self, stream: np.ndarray, pace: float = 1.0) -> None:
+        """Learns from every subword of a stream but the first, in windows of random order."""
+        if len(stream) <= WINDOW:
+            stream = np.concatenate([np.full(WINDOW + 1 - len(stream), END_ID), stream])
+        # The last window may overlap the one before it.
+        starts = np.minimum(np.arange(0, len(stream) - 1, WINDOW), len(stream) - 1 - WINDOW)
+        self.draw.shuffle(starts)
+        for i in range(0, len(starts), BATCH):
+            at = starts[i : i + BATCH, None] + np.arange(WINDOW)
+            self._change(stream[at], self.class_of[stream[at + 1]], pace)
+
+    def _change(self, ids: np.ndarray, targets: np.ndarray, pace: float) -> None:
+        self.step += 1
+        pace *= self.rate * min(1.0, self.step / 50)
+        first, second = 1 - 0.9**self.step, 1 - 0.99**self.step
+        for n, g in _gradients(self.p, ids, targets).items():
+            rows = np.unique(ids) if n == "embed" else slice(None)
+            m = self.m[n][rows] * 0.9 + 0.1 * g
+            s = self.s[n][rows] * 0.99 + 0.01 * g**2
+            self.m[n][rows], self.s[n][rows] = m, s
+            self.p[n][rows] -= (pace / first * m / (np.sqrt(s / second) + 1e-8)).astype(np.float32)
+
+
+def train(texts: list[np.ndarray], steps: int = 1500) -> SubwordModel:
+    """Trains on the subword ids of some texts, in about so many steps."""
+    stream = np.concatenate([[END_ID], *texts]) if texts else np.array([END_ID, END_ID])
+    counts = np.bincount(stream, minlength=IDS).astype(float)
+    model = _untrained(counts, _neighbours(stream, _marks(counts)).reshape(IDS, -1).astype(np.float32))
+    learner = Learner(model)
+    passes = -(-steps * BATCH * WINDOW // len(stream))
+    for i in range(passes):
+        learner.read(stream, 1 - i / passes)
+    return SubwordModel(learner.p, model.class_of, model.within)
+
+
 def log_probabilities(model: SubwordModel, texts: list[np.ndarray], tiles: int = 128) -> np.ndarray:
     """The base-10 log probability of each text's subword ids."""
     # Each text starts after end marks, which are the context of its first subwords.
@@ -222,12 +276,80 @@ def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"word": np.append(words, END), "n": np.append(n, len(batch)).astype(np.int64)})
 
 
-def fit_subwords(training: DataFrame, ranks: dict[bytes, int], max_texts: int = 4000) -> SubwordModel:
-    """Trains on about ``max_texts`` whole texts, chosen by a hash of their id."""
-    total = max(training.count(), 1)
-    chosen = F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, max_texts / total))
-    cut = Subwords(ranks)
-    return train([cut(words_of(r["text"])) for r in training.where(chosen).select("text").toLocalIterator()])
+def _stream(ids: pd.Series) -> np.ndarray:
+    """The subwords of some texts in a row, after an end mark."""
+    return np.concatenate([[END_ID], *(np.frombuffer(x, dtype=np.uint16) for x in ids)]).astype(np.int64)
+
+
+def _summed(encoded: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """Adds up what ``count`` makes of all texts: ``size`` numbers for each stream."""
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size, dtype=np.int64)
+        for batch in batches:
+            total += count(_stream(batch["ids"]))
+        cells = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cells.astype(np.int32), "n": total[cells]})
+
+    found = encoded.select("ids").mapInPandas(partial, "cell INT, n LONG").groupBy("cell").agg(F.sum("n").cast("double").alias("n"))
+    rows = found.toArrow()
+    total = np.zeros(size, dtype=np.float32 if size > IDS else float)
+    total[rows["cell"].to_numpy()] = rows["n"].to_numpy()
+    return total
+
+
+def _averaged(share: DataFrame, model: SubwordModel, passes: int, pace: float) -> Parameters:
+    """Learns from each partition of ``share`` on its own and averages the changes by the subwords read."""
+    sent = share.sparkSession.sparkContext.broadcast(model)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        learner, seen = Learner(sent.value), np.zeros(IDS)
+        for batch in batches:
+            stream = _stream(batch["ids"])
+            seen += np.bincount(stream, minlength=IDS)
+            for _ in range(passes):
+                learner.read(stream, pace)
+        if learner.step:
+            # An embedding counts as often as its subword was read, so rare ones are not held back.
+            weight = {n: seen[:, None] if n == "embed" else seen.sum() for n in learner.p}
+            change = {n: ((a - sent.value.parameters[n]) * weight[n]).astype(np.float32) for n, a in learner.p.items()}
+            yield pd.DataFrame({"change": [pickle.dumps((change, seen))]})
+
+    def add(a: tuple[Parameters, np.ndarray], b: tuple[Parameters, np.ndarray]) -> tuple[Parameters, np.ndarray]:
+        return {n: a[0][n] + b[0][n] for n in a[0]}, a[1] + b[1]
+
+    changes = share.select("ids").mapInPandas(learn, "change BINARY").rdd.map(lambda r: pickle.loads(r["change"]))
+    change, seen = changes.treeAggregate(
+        ({n: np.zeros_like(a) for n, a in model.parameters.items()}, np.zeros(IDS)), add, add, depth=3
+    )
+    sent.unpersist()
+    weight = {n: np.maximum(seen[:, None] if n == "embed" else seen.sum(), 1) for n in change}
+    return {n: (a + change[n] / weight[n]).astype(np.float32) for n, a in model.parameters.items()}
+
+
+def fit_subwords(training: DataFrame, ranks: Broadcast) -> SubwordModel:
+    """Learns from all texts of ``training``, which has ``key`` and ``text``."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cut = Subwords(ranks.value)
+        for batch in batches:
+            yield pd.DataFrame({"key": batch["key"], "ids": [cut(words_of(t)).astype(np.uint16).tobytes() for t in batch["text"]]})
+
+    encoded = materialize(training.select("key", "text").mapInPandas(encode, "key LONG, ids BINARY"), "lm-subwords")
+    counts = _summed(encoded, lambda stream: np.bincount(stream[1:], minlength=IDS), IDS)
+    marks = _marks(counts)
+    context = _summed(encoded, lambda stream: _neighbours(stream, marks), IDS * 2 * MARKS).reshape(IDS, -1)
+    model = _untrained(counts, context)
+    del context
+    total = int(counts.sum())
+    passes = -(-LEAST_SEEN // max(total, 1))
+    for i in range(ROUNDS if total else 0):
+        # Shares and their parts depend on the keys alone, not on how the table is stored.
+        share = encoded.where(F.pmod(F.xxhash64("key", F.lit("round")), F.lit(ROUNDS)) == i)
+        parts = share.repartition(max(1, total // ROUNDS // SHARE), "key").sortWithinPartitions("key")
+        model.parameters = _averaged(parts, model, passes, 1 - i / ROUNDS)
+    remove_materialized(encoded)
+    return model
 
 
 def scores(docs: DataFrame, is_training: str, key: str = "doc_id", text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
@@ -246,7 +368,7 @@ def scores(docs: DataFrame, is_training: str, key: str = "doc_id", text: str = "
     n_all, distinct = seen["n"] or 0, seen["words"]
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
     ranks = shared_ranks(spark, tokenizer_dir)
-    model = fit_subwords(training, ranks.value)
+    model = fit_subwords(training, ranks)
     sent = spark.sparkContext.broadcast((model, top["word"].to_numpy(), top["n"].to_numpy()))
     log_all = float(np.log10(n_all + SMOOTHING * (distinct + 1)))
 
