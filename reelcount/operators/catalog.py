@@ -105,15 +105,16 @@ def split_records(lines: DataFrame, keep: Sequence[str] = (), value: str = "valu
     """Raw fields of every non-header line, failing on any malformed line.
 
     ``title_field`` and ``genre_field`` keep their quotes; ``n_extra`` counts
-    the fields after the third.
+    the fields after the third, up to the last one that is not empty.
     """
 
     def raw(line: Column, fields: Column) -> Column:
+        last_filled = F.array_max(F.transform(fields, lambda field, i: F.when(field != "", i + 1)))
         return F.struct(
             C.parse_id(F.get(fields, 0)).alias("movie_id"),
             F.get(fields, 1).alias("title_field"),
             F.get(fields, 2).alias("genre_field"),
-            (F.size(fields) - 3).alias("n_extra"),
+            (last_filled - 3).alias("n_extra"),
         )
 
     return _checked(lines, keep, value, raw)

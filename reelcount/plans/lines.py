@@ -24,7 +24,7 @@ from reelcount.sources.tables import CATALOG_INBOX, read_table
 DATA_LINES_SQL = "SELECT path, line_no, value FROM catalog_lines WHERE NOT starts_with(value, 'movieId,')"
 SPLIT_CATALOG_FIELDS_SQL = r"""
 SELECT path, line_no, TRY_CAST(f[1] AS BIGINT) AS movie_id, f[2] AS title_field, f[3] AS genre_field,
-       CAST(len(f) - 3 AS INTEGER) AS n_extra
+       CAST(list_max(list_transform(f, lambda x, i: CASE WHEN x <> '' THEN i END)) - 3 AS INTEGER) AS n_extra
 FROM (SELECT path, line_no, regexp_extract_all(concat(',', value), ',((?:[^,"]|"[^"]*")*)', 1) AS f
       FROM catalog_lines WHERE NOT starts_with(value, 'movieId,'))
 """

@@ -38,6 +38,8 @@ CASES = [
     (breakdowns.decade_genre_share, breakdowns.DECADE_GENRE_SHARE_SQL),
     (breakdowns.title_words_by_year, breakdowns.TITLE_WORDS_BY_YEAR_SQL),
     (breakdowns.title_words_by_genre, breakdowns.TITLE_WORDS_BY_GENRE_SQL),
+    (records.movie_version_history, records.MOVIE_VERSION_HISTORY_SQL),
+    (records.related_movies_by_title, records.RELATED_MOVIES_BY_TITLE_SQL),
     (breakdowns.genre_cooccurrence, breakdowns.GENRE_COOCCURRENCE_SQL),
     (breakdowns.genre_case_variants, breakdowns.GENRE_CASE_VARIANTS_SQL),
     (breakdowns.distinct_movie_genre_report, breakdowns.DISTINCT_MOVIE_GENRE_REPORT_SQL),
@@ -61,6 +63,7 @@ CASES = [
     (published.all_reports, reports.ALL_REPORTS_SQL),
     (published.movie_table, records.MOVIE_CATALOG_BUILD_SQL),
     (published.movie_snapshot, records.LATEST_MOVIE_VERSIONS_SQL),
+    (published.catalog_refresh, published.CATALOG_REFRESH_SQL),
     (published.inbox_records, lines.INBOX_QUARANTINE_BUILD_SQL),
 ]
 
