@@ -1,19 +1,22 @@
 """Byte-level BPE encoding and decoding with a public vocabulary.
 
-A long text is cut into overlapping chunks. Each chunk is split into
-pre-tokens on its own; from the first boundary that two neighbouring chunks
-share inside their overlap, both splits agree, so the chunks are stitched
-there. The resulting pieces are encoded one by one. Decoding joins the
-tokens' raw bytes.
+A long text is cut into overlapping chunks, which Spark spreads over tasks. Each
+chunk is split into pre-tokens on its own. Two neighbouring chunks may disagree at
+first, but from the first boundary that both have in their overlap, they split the
+text alike, so they are stitched there. Only boundaries after a character other
+than white space count, as white space is split by what follows it. The pieces
+between the stitches are then encoded side by side, and a text's tokens are put
+together in order. Chunks without a common boundary stay one piece. Decoding joins
+the tokens' raw bytes; it is compared with the text wherever one is encoded.
 
 Defined cases: null and empty texts have no tokens and decode to no bytes.
-Strings that look like special tokens are ordinary text.
+Strings that look like special tokens are ordinary text. Each row gets its own
+result, also among rows that repeat an id or a text.
 """
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 from collections.abc import Iterator
 
@@ -21,7 +24,8 @@ import numpy as np
 import pandas as pd
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcount.llm.common import read
@@ -31,6 +35,10 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 CHUNK = 65_536
 OVERLAP = 1_024
+#: Near the end of a chunk a pre-token may still change with what follows.
+UNSURE = 4
+#: Texts that are encoded before their tokens are handed on.
+SLICE = 256
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -38,67 +46,101 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def stitched_pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> Iterator[str]:
-    """Cuts ``text`` at pre-token boundaries into pieces of about ``chunk`` characters.
-
-    A chunk and its successor split the overlap independently. Their first
-    common boundary ends the piece. If they share none, the overlap doubles.
-    """
-    split = regex.compile(PATTERN).finditer
-    start = 0
-    while len(text) - start > chunk + overlap:
-        width = overlap
-        cut = None
-        while cut is None and start + chunk + width < len(text):
-            seam = start + chunk
-            # A match that touches the chunk's end could still grow, and white space looks one character ahead.
-            edge = seam + width - 1
-            own = {m.end() for m in split(text, max(start, seam - width), seam + width) if m.end() < edge}
-            cut = next((m.end() for m in split(text, seam, seam + width) if m.end() < edge and m.end() in own), None)
-            width *= 2
-        if cut is None:
-            break
-        yield text[start:cut]
-        start = cut
-    yield text[start:]
-
-
 class Codec:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.token_bytes = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.token_bytes[rank] = token
-        self.decimal = [str(i) for i in range(len(self.token_bytes))]
 
     def encode(self, text: str | None) -> list[int]:
-        if not text:
-            return []
-        if len(text) <= CHUNK + OVERLAP:
-            return self.encoding.encode_ordinary(text)
-        return [i for piece in stitched_pieces(text) for i in self.encoding.encode_ordinary(piece)]
+        return self.encoding.encode_ordinary(text) if text else []
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
 
 
-def shared_ranks(spark: SparkSession, tokenizer_dir: str | None):
+def shared_ranks(spark: SparkSession, tokenizer_dir: str | None) -> Broadcast:
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return spark.sparkContext.broadcast(load_ranks(os.path.join(folder, RANKS_FILE)))
 
 
-def encode(spark: SparkSession, text: Column, tokenizer_dir: str | None = None) -> Column:
-    """The token ids of each text as an array."""
-    ranks = shared_ranks(spark, tokenizer_dir)
+def boundaries(body: str, start: int, end: int) -> list[int]:
+    """Where pre-tokens of a chunk end between two places, counted from the first one."""
+    last = min(end, len(body) - UNSURE)
+    ends = (m.end() for m in regex.finditer(PATTERN, body))
+    return [at - start for at in ends if start < at <= last and not body[at - 1].isspace()]
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(ranks.value)
-        for texts in batches:
-            # As arrays, a batch's ids take a tenth of the memory of Python numbers.
-            yield pd.Series([np.array(codec.encode(t), dtype=np.int32) for t in texts])
 
-    return ids(text)
+def _encoded(rows: DataFrame, ranks: Broadcast) -> DataFrame:
+    """Replaces the column ``text``, the last one, by its ``token_ids`` and the bytes ``decoded`` from them."""
+    *others, _ = rows.columns
+
+    def encode_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = Codec(ranks.value)
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                part = batch.iloc[at : at + SLICE]
+                ids = [codec.encode(text) for text in part["text"]]
+                raw = [codec.decode(i) for i in ids]
+                if any(r != (text or "").encode() for r, text in zip(raw, part["text"], strict=True)):
+                    raise ValueError("the tokens of a text do not decode to it; does the vocabulary hold all bytes?")
+                # As arrays, the ids take a tenth of the memory of Python numbers.
+                yield part[others].assign(token_ids=[np.array(i, dtype=np.int32) for i in ids], decoded=raw)
+
+    types = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in others)
+    return rows.mapInPandas(encode_rows, f"{types}, token_ids ARRAY<INT>, decoded BINARY")
+
+
+def _spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deals rows over as many tasks as the session shuffles to; a count of its own keeps them apart."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
+def stitched_pieces(texts: DataFrame, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+    """``(digest, piece, text)``: the pieces of each distinct ``(digest, text)``, numbered in order."""
+
+    @F.pandas_udf("head ARRAY<INT>, tail ARRAY<INT>")
+    def split(bodies: pd.Series) -> pd.DataFrame:
+        found = [(boundaries(b, 0, overlap), boundaries(b, chunk, chunk + overlap)) for b in bodies]
+        return pd.DataFrame(found, columns=["head", "tail"])
+
+    numbers = F.sequence(F.lit(0), F.ceil(F.length("text") / chunk).cast("int") - 1)
+    bodies = F.transform(numbers, lambda i: F.substring("text", i * chunk + 1, F.lit(chunk + overlap)))
+    chunks = texts.select("digest", F.posexplode(bodies).alias("at", "body")).dropDuplicates(["digest", "at"])
+    in_order = Window.partitionBy("digest").orderBy("at")
+    first = F.coalesce("cut", F.lit(0))
+    last = F.lit(chunk) + F.coalesce(F.lead("cut").over(in_order), F.lit(0))
+    return (
+        _spread(chunks, "digest", "at")
+        .withColumn("ends", split("body"))
+        .withColumn("cut", F.array_min(F.array_intersect("ends.head", F.lag("ends.tail").over(in_order))))
+        .withColumn("piece", F.count("cut").over(in_order))
+        .select("digest", "piece", F.struct("at", F.substring("body", first + 1, last - first).alias("text")).alias("part"))
+        .groupBy("digest", "piece")
+        .agg(F.array_sort(F.collect_list("part")).alias("parts"))
+        .select("digest", "piece", F.array_join("parts.text", "").alias("text"))
+    )
+
+
+def encode(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", tokenizer_dir: str | None = None, chunk: int = CHUNK, overlap: int = OVERLAP
+) -> DataFrame:
+    """``(key, token_ids, decoded)``: each text's tokens and the bytes that they decode to."""
+    ranks = shared_ranks(docs.sparkSession, tokenizer_dir)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
+    # A text of one chunk is encoded where it lies; its chunk has nothing to be stitched to.
+    short = _encoded(rows.where(~is_long), ranks)
+    long = rows.where(is_long).withColumn("digest", F.sha2("text", 256))
+    pieces = _encoded(_spread(stitched_pieces(long, chunk, overlap), "digest", "piece"), ranks)
+    ordered = F.array_sort(F.collect_list(F.struct("piece", "token_ids", "decoded")))
+    joined = F.aggregate("pieces.decoded", F.lit(b""), lambda done, more: F.concat(done, more))
+    whole = pieces.groupBy("digest").agg(ordered.alias("pieces")).select(
+        "digest", F.flatten("pieces.token_ids").alias("token_ids"), joined.alias("decoded")
+    )
+    found = short.union(long.select("key", "digest").join(whole, "digest").select("key", "token_ids", "decoded"))
+    return found.withColumnRenamed("key", key)
 
 
 def decode(spark: SparkSession, ids: Column, tokenizer_dir: str | None = None) -> Column:
@@ -114,30 +156,12 @@ def decode(spark: SparkSession, ids: Column, tokenizer_dir: str | None = None) -
     return raw(ids)
 
 
-def round_trip(spark: SparkSession, text: Column, tokenizer_dir: str | None = None) -> Column:
-    """Token count and digests of the ids and of the decoded bytes.
-
-    Digesting where the text is encoded keeps the ids, several times the size
-    of the text as a table, from leaving the task.
-    """
-    ranks = shared_ranks(spark, tokenizer_dir)
-
-    @F.pandas_udf("n_tokens LONG, ids_sha256 STRING, decoded_sha256 STRING")
-    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = Codec(ranks.value)
-
-        def one(text: str | None) -> tuple[int, str, str]:
-            ids = codec.encode(text)
-            written = " ".join(map(codec.decimal.__getitem__, ids)).encode()
-            return len(ids), hashlib.sha256(written).hexdigest(), hashlib.sha256(codec.decode(ids)).hexdigest()
-
-        for texts in batches:
-            yield pd.DataFrame([one(t) for t in texts], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return digests(text)
-
-
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes every document and returns the digests of both."""
-    docs = read(spark, folder, "documents")
-    return docs.select("doc_id", round_trip(spark, F.col("text")).alias("t")).select("doc_id", "t.*")
+    written = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return encode(read(spark, folder, "documents")).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(written, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -5,8 +5,9 @@ one window. The n-grams of about half a window are kept in a hash set with
 their place in it. A document is scanned in steps of one n-gram: whatever
 window it repeats covers at least one of these steps, so each is looked up,
 and a hit is verified over the whole window, word by word. Only DataFrame
-functions run, and the words of a document never leave its task: what is
-shuffled is one row per document and one per verified hit.
+functions run. Each step carries the few words around it that a window can
+cover, so the work grows with a text's length and not faster. With the hash set
+broadcast, what is shuffled is one row per document and one per verified hit.
 
 Words are runs of a-z, 0-9 and non-ASCII characters after A-Z is lower-cased.
 
@@ -23,6 +24,8 @@ from reelcount.llm.common import ascii_lower, read
 
 WINDOW = 13
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Long texts are scanned in parts of so many words.
+PART = 1_001
 #: The n-gram set is broadcast up to this many rows; a larger one is joined by shuffling.
 BROADCAST_ROWS = 1_000_000
 
@@ -63,33 +66,53 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text:
     windows = benchmark_windows(items).persist()
     # At most 13 sizes, whatever the size of the benchmark.
     sizes = windows.groupBy("size").agg(F.count("*").alias("n")).collect()
-    words = F.col("_words")
 
     def steps(size: int) -> Column:
+        """The n-grams that start in a part, each with the words of every window around it."""
         step = _step(size)
-        last = F.size(words) - step + 1
-        starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
-        return F.transform(
-            starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.lit(size), F.slice(words, i, step)).alias("gram"))
-        )
+        begins = F.col("part.begins")
+        here = F.least(begins + PART - 1, F.col("n_words") - step + 1)
+        starts = F.when(here >= begins, F.sequence(begins, here, F.lit(step))).otherwise(F.array().cast("array<int>"))
+
+        def carried(i: Column) -> Column:
+            around = F.greatest(i - (size - step), F.lit(1))
+            words, at = F.col("part.words"), F.col("part.first")
+            return F.struct(
+                i.alias("start"),
+                F.xxhash64(F.lit(size), F.slice(words, i - at + 1, step)).alias("gram"),
+                around.alias("first"),
+                F.slice(words, around - at + 1, i - around + size).alias("around"),
+            )
+
+        return F.transform(starts, carried)
+
+    def part(begins: Column) -> Column:
+        first = F.greatest(begins - WINDOW, F.lit(1))
+        return F.struct(begins.alias("begins"), first.alias("first"), F.slice("_words", first, begins - first + PART + WINDOW).alias("words"))
 
     # Start 0 is no step; it carries the document's own row through the lookup.
-    own = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).cast("long").alias("gram")))
-    scanned = docs.select(
-        F.col(key).alias("_key"), F.xxhash64(text).alias("_text"), words_of(F.col(text)).alias("_words")
-    ).select("_key", "_text", "_words", F.inline(F.concat(own, *[steps(r["size"]) for r in sizes])))
+    own = F.when(
+        F.col("part.begins") == 1,
+        F.array(F.struct(F.lit(0).alias("start"), F.lit(0).cast("long").alias("gram"), F.lit(0).alias("first"), F.array().cast("array<string>").alias("around"))),
+    ).otherwise(F.array())
+    parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size("_words"), F.lit(1)), F.lit(PART)), part)
+    scanned = (
+        docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_text"), words_of(F.col(text)).alias("_words"))
+        .select("_key", "_text", F.size("_words").alias("n_words"), F.explode(parts).alias("part"))
+        .select("_key", "_text", "n_words", F.inline(F.concat(own, *[steps(r["size"]) for r in sizes])))
+    )
     known = _window_grams(windows)
     if sum(r["n"] * (r["size"] // 2 + 1) for r in sizes) <= BROADCAST_ROWS:
         known = F.broadcast(known)
     begin = F.col("start") - F.col("offset")
-    verified = (begin >= 1) & (F.slice("_words", F.greatest(begin, F.lit(1)), F.size("window")) == F.col("window"))
+    verified = (begin >= 1) & (F.slice("around", F.greatest(begin - F.col("first") + 1, F.lit(1)), F.size("window")) == F.col("window"))
     per_document = (
         scanned.join(known, "gram", "left")
         .where((F.col("start") == 0) | F.coalesce(verified, F.lit(False)))
         .select(
             "_key",
             "_text",
-            F.when(F.col("start") == 0, F.size("_words")).alias("n_words"),
+            "n_words",
             F.when(F.col("start") > 0, F.struct(begin.alias("start"), F.size("window").alias("size"))).alias("hit"),
             F.when(F.col("start") > 0, F.col("items")).alias("items"),
         )

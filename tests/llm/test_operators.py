@@ -1,225 +1,214 @@
-"""The training-text operators on small rows, against plain statements of their rules.
+"""The\u00a0training-text\u00a0operators\u00a0on\u00a0small\u00a0rows,\u00a0against\u00a0plain\u00a0statements\u00a0of\u00a0their\u00a0rules.
 
-All texts, credentials and insults here are made up for the tests.
+All\u00a0texts,\u00a0credentials\u00a0and\u00a0insults\u00a0here\u00a0are\u00a0made\u00a0up\u00a0for\u00a0the\u00a0tests.
 """
 
-from __future__ import annotations
-
-import hashlib
-import random
-
-import numpy as np
-import pytest
-from pyspark.sql import functions as F
-
-from reelcount.llm import (
-    attention_lm,
-    bpe,
-    decontamination,
-    jaccard,
-    language,
-    passages,
-    quality,
-    secrets,
-    topk,
-    toxicity,
+from\u00a0__future__\u00a0import\u00a0annotations
+
+import\u00a0random
+
+import\u00a0numpy\u00a0as\u00a0np
+import\u00a0pytest
+from\u00a0pyspark.sql\u00a0import\u00a0functions\u00a0as\u00a0F
+
+from\u00a0reelcount.llm\u00a0import\u00a0(
+\u00a0\u00a0\u00a0\u00a0attention_lm,
+\u00a0\u00a0\u00a0\u00a0bpe,
+\u00a0\u00a0\u00a0\u00a0decontamination,
+\u00a0\u00a0\u00a0\u00a0jaccard,
+\u00a0\u00a0\u00a0\u00a0language,
+\u00a0\u00a0\u00a0\u00a0passages,
+\u00a0\u00a0\u00a0\u00a0quality,
+\u00a0\u00a0\u00a0\u00a0secrets,
+\u00a0\u00a0\u00a0\u00a0topk,
+\u00a0\u00a0\u00a0\u00a0toxicity,
 )
-from reelcount.llm.calibration import fit_calibration
-
-SCHEMA = "doc_id LONG, text STRING, score STRING"
-
-
-def words(n, seed):
-    draw = random.Random(seed)
-    return ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
-
-
-def table(spark, texts):
-    """Documents numbered from 0; the extra column clashes with names that operators return."""
-    return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
-
-
-def test_language_knows_words_and_backs_off(spark):
-    english, german = "the house is on the hill", "das haus ist auf dem berg"
-    rows = [(i, t, lang) for i, (t, lang) in enumerate([(english, "en"), (german, "de")] * 5 + [(None, "en"), ("x", None)])]
-    model = language.fit(spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING"))
-    texts = ["the hill", "DAS berghaus", None, "", "123 !", "the " * 50_000]
-    found = table(spark, texts).select("doc_id", language.predict(spark, model, F.col("text")).alias("p")).collect()
-    assert [r.p.lang_pred for r in sorted(found)] == ["en", "de", "und", "und", "und", "en"]
-    assert all(0 <= r.p.score <= 1 for r in found)
-
-
-def test_contamination_matches_brute_force(spark):
-    item, short = words(20, 1), words(4, 2)
-    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short)), (3, None), (10, " ".join(item))], "item_id LONG, text STRING")
-    filler = words(9, 3)
-    cases = [filler + item[:13] + filler, item[:12], filler + short, short + item + short, filler, []]
-    docs = table(spark, [", ".join(c).upper() for c in cases] + [None])
-    found = {r.doc_id: (r.n_words, r.n_hit, sorted(r["items"])) for r in decontamination.contamination(docs, items).collect()}
-    assert found == {
-        0: (31, 13, [1, 10]), 1: (12, 0, []), 2: (13, 4, [2]), 3: (28, 28, [1, 2, 10]),
-        4: (9, 0, []), 5: (0, 0, []), 6: (0, 0, []),
-    }
-    assert decontamination.contamination(docs, items.limit(0)).where("n_hit > 0").isEmpty()
-
-
-def test_quality_separates_repeated_lines_from_prose():
-    prose, spam = quality.statistics(" ".join(words(50, 1))), quality.statistics("buy " * 50)
-    assert prose[2] == 1 and spam[2] < 0.1 and len(quality.statistics(None)) == len(prose)
-
-
-def test_quality_fit(spark):
-    texts = [" ".join(words(30, i)) if i % 2 else "buy " * (20 + i) for i in range(60)]
-    measured = table(spark, texts).select(quality.text_statistics(F.col("text")).alias("stats"), (F.col("doc_id") % 2).alias("label"))
-    model = quality.fit(measured)
-    found = measured.select("label", quality.score(spark, model, F.col("stats")).alias("s")).collect()
-    assert all((r.s > 0.7) == (r.label == 1) for r in found)
-    assert quality.fit(measured.limit(0)) is None
-
-
-def test_secret_spans_and_redaction(spark):
-    key = "AKIA" + "B2C3" * 4
-    texts = [f"é token = 'abcdefgh1' {key}", "token=short", "f" * 32, None, "", "plain words only"]
-    spans = secrets.secret_spans(F.col("text"), {})
-    rows = table(spark, texts).select("doc_id", secrets.written(spans).alias("s"), secrets.redact(F.col("text"), spans).alias("r"))
-    found = {r.doc_id: (r.s, r.r) for r in rows.collect()}
-    assert found[0] == ("assign:2:20,access:22:42", "é [secret]' [secret]")
-    assert found[1] == ("", "token=short") and found[2] == ("hex:0:32", "[secret]")
-    assert found[3] == ("", None) and found[4] == ("", "") and found[5] == ("", "plain words only")
-
-
-def test_passages_are_the_words_shared_across_documents(spark):
-    shared = words(60, 1)
-    cases = [words(70, 2) + shared + words(40, 3), shared + words(5, 4), words(10, 5) * 12, words(30, 6) + shared[:49]]
-    found = passages.repeated_passages(table(spark, [" ".join(c) for c in cases] + [None, ""])).collect()
-    assert sorted(map(tuple, found)) == [(0, 70, 130, 0), (1, 0, 60, 0)]
-
-
-def test_near_duplicates_match_brute_force(spark):
-    base = words(60, 1)
-    texts = []
-    for i in range(40):
-        changed = list(base) if i < 25 else words(8 + i, i)
-        for at in random.Random(i).sample(range(len(changed)), i % 4):
-            changed[at] = f"other{i}"
-        texts.append(" ".join(changed))
-    texts += [texts[30], "one two", "one two", "", None]
-    sets = []
-    for text in texts:
-        w = (text or "").split()
-        sets.append({tuple(w[i : i + 5]) for i in range(max(len(w) - 4, 1))} if w else set())
-    label = list(range(len(texts)))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    label[i] = min(label[i], label[j])
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(table(spark, texts)).collect()}
-    assert found == {i: (len(s), label[i]) for i, s in enumerate(sets)}
-
-
-def test_near_duplicates_of_long_texts(spark):
-    # Sketches of 4,096 and 8,192 bits are compared; the third text shares too little with the others.
-    base = words(4600, 1)
-    texts = [" ".join(w) for w in (base[:4000], base, base[:2000] + words(2300, 2))]
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.near_duplicates(table(spark, texts)).collect()}
-    assert found == {0: (3996, 0), 1: (4596, 0), 2: (4296, 2)}
-
-
-@pytest.mark.parametrize("n", [1, 2, 3, 5, 8, 13, 40, 300])
-def test_linked_sets_share_a_segment(n):
-    draw = np.random.default_rng(n)
-    none = np.empty(0, np.uint64)
-    for _ in range(200):
-        a = np.unique(draw.integers(0, 2**64, n, dtype=np.uint64))
-        cut = draw.integers(0, n // 4 + 1)
-        extra = draw.integers(0, 2**64, draw.integers(0, n // 7 + 1), dtype=np.uint64)
-        b = np.unique(np.concatenate([a[draw.permutation(n)[cut:]], extra]))
-        common = len(np.intersect1d(a, b))
-        if 100 * common >= 75 * (len(a) + len(b) - common):
-            assert len(np.intersect1d(jaccard.segment_keys(a, none), jaccard.segment_keys(b, none)))
-
-
-def test_bpe_round_trip_and_stitching(spark):
-    texts = ["Hello  world <|endoftext|>", "é 日本 123", "", None, "a b " * 40_000]
-    found = {r.doc_id: r.t for r in table(spark, texts).select("doc_id", bpe.round_trip(spark, F.col("text")).alias("t")).collect()}
-    for i, text in enumerate(texts):
-        assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
-    codec = bpe.Codec(bpe.load_ranks(f"{__import__('os').environ['TOKENIZER_DIR']}/{bpe.RANKS_FILE}"))
-    text = "don't  stop\n\n me 42 now,  " * 40
-    pieces = list(bpe.stitched_pieces(text, chunk=50, overlap=16))
-    assert len(pieces) > 5 and "".join(pieces) == text
-    assert [i for p in pieces for i in codec.encode(p)] == codec.encode(text)
-
-
-def test_top_k_breaks_ties_by_id(spark):
-    vectors = [(0, [1.0, 0.0]), (3, [0.5, 0.5]), (1, [0.5, 0.1]), (2, [0.9, 0.0]), (4, None), (5, [float("nan"), 1.0]), (6, [None, 1.0])]
-    rows = spark.createDataFrame(vectors, "vec_id LONG, embedding ARRAY<FLOAT>")
-    found = topk.top_k(rows, F.col("vec_id") == 0, k=2).collect()
-    assert [tuple(r) for r in sorted(found)] == [(0, 1, 2, 230 * 256), (0, 2, 1, 128 * 256)]
-
-
-def test_toxicity_restores_disguised_insults(spark):
-    rows = [(i, f"{' '.join(words(6, i))} {'you dingbat' if i % 3 == 0 else 'good day'}", int(i % 3 == 0)) for i in range(90)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id LONG, text STRING, toxic INT"))
-    texts = ["a dingbat", "a d1ngb@t", "a d i n g b a t", "a dinnnngbat", "good day", None, ""]
-    found = table(spark, texts).select("doc_id", toxicity.score(spark, model, F.col("text")).alias("s")).collect()
-    assert [r.s >= 0.5 for r in sorted(found)] == [True] * 4 + [False] * 3
-
-
-@pytest.mark.parametrize("join", [",", "/", "-", "_", "<br>", "+", "|"])
-def test_toxicity_reads_long_stretches_without_white_space(join):
-    reader = toxicity.WordReader(toxicity.SpellingModel.from_counts(dict.fromkeys(["dingbat", "good", "morning"], 9.0)))
-    for insult in ("dingbat", "d1ngb@t", "d" + "i" * 60 + "ngbat"):
-        assert "dingbat" in reader(join.join(["good", "morning"] * 5 + [insult] + ["good"] * 5))
-
-
-def test_toxicity_finds_words_among_letters_set_apart():
-    known = {"you": 90, "are": 90, "a": 95, "dingbat": 9, "this": 60, "is": 80, "so": 50, "area": 5, "bat": 5, "ding": 2}
-    reader = toxicity.WordReader(toxicity.SpellingModel.from_counts(known))
-    for text in ("youareadingbat", "y0uar3ad1ngb@t", "thisissodingbat", "thisisso" * 30 + "youareadingbat" + "thisisso" * 30):
-        for gap in " .-":
-            assert "dingbat" in reader(gap.join(text))
-
-
-def test_toxicity_of_rare_words_does_not_grow_with_the_input(spark):
-    # Every text has a word of its own, and each sampled toxic text stands for ten.
-    own = ["".join(random.Random(i).choices("klmnopqrst", k=9)) for i in range(5000)]
-    rows = [(i, f"{w} {'you dingbat' if i % 5 == 0 else 'good day'}", int(i % 5 == 0)) for i, w in enumerate(own)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id LONG, text STRING, toxic INT"), rows_per_class=100)
-    assert "dingbat_" in model.markers
-    assert all("dingbat_".startswith(m) or m == "you_" for m in model.markers)
-
-
-def test_calibration_counts_the_rows_that_a_row_stands_for(spark):
-    rows = spark.createDataFrame([(0.7, i % 2) for i in range(1000)], "raw DOUBLE, label INT")
-    weight = F.when(F.col("label") == 1, 0.2).otherwise(1.8)
-    assert abs(fit_calibration(rows, weight=weight)(np.array([0.7]))[0] - 0.1) < 0.01
-
-
-def test_attention_sees_only_what_precedes():
-    texts = [np.array([5, 6, 7, 8] * 30 + [attention_lm.END_ID])] * 20
-    model = attention_lm.train(texts, steps=200)
-    ids = np.tile(np.arange(5, 9), (1, attention_lm.WINDOW // 4))
-    later = ids.copy()
-    later[0, 20:] = 9
-    before, after = (attention_lm._forward(model.parameters, x)[0][0, :20] for x in (ids, later))
-    assert np.allclose(before, after, atol=1e-5)
-    one, both = attention_lm.log_probabilities(model, texts[:1]), attention_lm.log_probabilities(model, texts[:2])
-    assert np.allclose(one[0], both, atol=1e-3) and one[0] > -60
-
-
-def test_attention_model_learns_from_all_texts(spark):
-    # Twenty of many texts end in a subword of their own.
-    rare = [f" {w}" for w in "apple bridge castle doctor engine forest garden hammer island jacket kitchen ladder market needle orange pencil rabbit silver ticket window".split()]
-    texts = ["the house is on the hill" + (rare[i // 300] if i % 300 == 0 else "") for i in range(6000)]
-    ranks = bpe.shared_ranks(spark, None)
-    rows = table(spark, texts).withColumnRenamed("doc_id", "key")
-    model = attention_lm.fit_subwords(rows, ranks)
-    cut = attention_lm.Subwords(ranks.value)
-    ids = [cut([w.strip().encode()])[0] for w in rare]
-    untrained = attention_lm._untrained(np.ones(attention_lm.IDS), np.ones((attention_lm.IDS, 2 * attention_lm.MARKS), dtype=np.float32))
-    moved = np.abs(model.parameters["embed"] - untrained.parameters["embed"]).sum(axis=1) > 0
-    assert moved[ids].all() and not moved.all()
-    known, odd = attention_lm.log_probabilities(model, [cut(t.encode().split()) for t in (texts[1], "hill the on is house the")])
-    assert known > odd + 3
+from\u00a0reelcount.llm.calibration\u00a0import\u00a0fit_calibration
+
+SCHEMA\u00a0=\u00a0"doc_id\u00a0LONG,\u00a0text\u00a0STRING,\u00a0score\u00a0STRING"
+
+
+def\u00a0words(n,\u00a0seed):
+\u00a0\u00a0\u00a0\u00a0draw\u00a0=\u00a0random.Random(seed)
+\u00a0\u00a0\u00a0\u00a0return\u00a0["".join(draw.choices("abcdefghij",\u00a0k=6))\u00a0for\u00a0_\u00a0in\u00a0range(n)]
+
+
+def\u00a0table(spark,\u00a0texts):
+\u00a0\u00a0\u00a0\u00a0"""Documents\u00a0numbered\u00a0from\u00a00;\u00a0the\u00a0extra\u00a0column\u00a0clashes\u00a0with\u00a0names\u00a0that\u00a0operators\u00a0return."""
+\u00a0\u00a0\u00a0\u00a0return\u00a0spark.createDataFrame([(i,\u00a0t,\u00a0"x")\u00a0for\u00a0i,\u00a0t\u00a0in\u00a0enumerate(texts)],\u00a0SCHEMA)
+
+
+def\u00a0test_language_knows_words_and_backs_off(spark):
+\u00a0\u00a0\u00a0\u00a0english,\u00a0german\u00a0=\u00a0"the\u00a0house\u00a0is\u00a0on\u00a0the\u00a0hill",\u00a0"das\u00a0haus\u00a0ist\u00a0auf\u00a0dem\u00a0berg"
+\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0[(i,\u00a0t,\u00a0lang)\u00a0for\u00a0i,\u00a0(t,\u00a0lang)\u00a0in\u00a0enumerate([(english,\u00a0"en"),\u00a0(german,\u00a0"de")]\u00a0*\u00a05\u00a0+\u00a0[(None,\u00a0"en"),\u00a0("x",\u00a0None)])]
+\u00a0\u00a0\u00a0\u00a0model\u00a0=\u00a0language.fit(spark.createDataFrame(rows,\u00a0"doc_id\u00a0LONG,\u00a0text\u00a0STRING,\u00a0lang\u00a0STRING"))
+\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0["the\u00a0hill",\u00a0"DAS\u00a0berghaus",\u00a0None,\u00a0"",\u00a0"123\u00a0!",\u00a0"the\u00a0"\u00a0*\u00a050_000]
+\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0table(spark,\u00a0texts).select("doc_id",\u00a0language.predict(spark,\u00a0model,\u00a0F.col("text")).alias("p")).collect()
+\u00a0\u00a0\u00a0\u00a0assert\u00a0[r.p.lang_pred\u00a0for\u00a0r\u00a0in\u00a0sorted(found)]\u00a0==\u00a0["en",\u00a0"de",\u00a0"und",\u00a0"und",\u00a0"und",\u00a0"en"]
+\u00a0\u00a0\u00a0\u00a0assert\u00a0all(0\u00a0<=\u00a0r.p.score\u00a0<=\u00a01\u00a0for\u00a0r\u00a0in\u00a0found)
+
+
+def\u00a0test_contamination_matches_brute_force(spark):
+\u00a0\u00a0\u00a0\u00a0item,\u00a0short\u00a0=\u00a0words(20,\u00a01),\u00a0words(4,\u00a02)
+\u00a0\u00a0\u00a0\u00a0items\u00a0=\u00a0spark.createDataFrame([(1,\u00a0"\u00a0".join(item)),\u00a0(2,\u00a0"\u00a0".join(short)),\u00a0(3,\u00a0None),\u00a0(10,\u00a0"\u00a0".join(item))],\u00a0"item_id\u00a0LONG,\u00a0text\u00a0STRING")
+\u00a0\u00a0\u00a0\u00a0filler\u00a0=\u00a0words(9,\u00a03)
+\u00a0\u00a0\u00a0\u00a0cases\u00a0=\u00a0[filler\u00a0+\u00a0item[:13]\u00a0+\u00a0filler,\u00a0item[:12],\u00a0filler\u00a0+\u00a0short,\u00a0short\u00a0+\u00a0item\u00a0+\u00a0short,\u00a0filler,\u00a0[]]
+\u00a0\u00a0\u00a0\u00a0docs\u00a0=\u00a0table(spark,\u00a0[",\u00a0".join(c).upper()\u00a0for\u00a0c\u00a0in\u00a0cases]\u00a0+\u00a0[None])
+\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0{r.doc_id:\u00a0(r.n_words,\u00a0r.n_hit,\u00a0sorted(r["items"]))\u00a0for\u00a0r\u00a0in\u00a0decontamination.contamination(docs,\u00a0items).collect()}
+\u00a0\u00a0\u00a0\u00a0assert\u00a0found\u00a0==\u00a0{
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a00:\u00a0(31,\u00a013,\u00a0[1,\u00a010]),\u00a01:\u00a0(12,\u00a00,\u00a0[]),\u00a02:\u00a0(13,\u00a04,\u00a0[2]),\u00a03:\u00a0(28,\u00a028,\u00a0[1,\u00a02,\u00a010]),
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a04:\u00a0(9,\u00a00,\u00a0[]),\u00a05:\u00a0(0,\u00a00,\u00a0[]),\u00a06:\u00a0(0,\u00a00,\u00a0[]),
+\u00a0\u00a0\u00a0\u00a0}\u00a0\u00a0#\u00a0fmt:\u00a0skip
+\u00a0\u00a0\u00a0\u00a0assert\u00a0decontamination.contamination(docs,\u00a0items.limit(0)).where("n_hit\u00a0>\u00a00").isEmpty()
+
+
+def\u00a0test_quality_separates_repeated_lines_from_prose():
+\u00a0\u00a0\u00a0\u00a0prose,\u00a0spam\u00a0=\u00a0quality.statistics("\u00a0".join(words(50,\u00a01))),\u00a0quality.statistics("buy\u00a0"\u00a0*\u00a050)
+\u00a0\u00a0\u00a0\u00a0assert\u00a0prose[2]\u00a0==\u00a01\u00a0and\u00a0spam[2]\u00a0<\u00a00.1\u00a0and\u00a0len(quality.statistics(None))\u00a0==\u00a0len(prose)
+
+
+def\u00a0test_quality_fit(spark):
+\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0["\u00a0".join(words(30,\u00a0i))\u00a0if\u00a0i\u00a0%\u00a02\u00a0else\u00a0"buy\u00a0"\u00a0*\u00a0(20\u00a0+\u00a0i)\u00a0for\u00a0i\u00a0in\u00a0range(60)]
+\u00a0\u00a0\u00a0\u00a0measured\u00a0=\u00a0table(spark,\u00a0texts).select(quality.text_statistics(F.col("text")).alias("stats"),\u00a0(F.col("doc_id")\u00a0%\u00a02).alias("label"))
+\u00a0\u00a0\u00a0\u00a0model\u00a0=\u00a0quality.fit(measured)
+\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0measured.select("label",\u00a0quality.score(spark,\u00a0model,\u00a0F.col("stats")).alias("s")).collect()
+\u00a0\u00a0\u00a0\u00a0assert\u00a0all((r.s\u00a0>\u00a00.7)\u00a0==\u00a0(r.label\u00a0==\u00a01)\u00a0for\u00a0r\u00a0in\u00a0found)
+\u00a0\u00a0\u00a0\u00a0assert\u00a0quality.fit(measured.limit(0))\u00a0is\u00a0None
+
+
+def\u00a0test_secret_spans_and_redaction(spark):
+\u00a0\u00a0\u00a0\u00a0key\u00a0=\u00a0"AKIA"\u00a0+\u00a0"B2C3"\u00a0*\u00a04
+\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0[f"é\u00a0token\u00a0=\u00a0'abcdefgh1'\u00a0{key}",\u00a0"token=short",\u00a0"f"\u00a0*\u00a032,\u00a0None,\u00a0"",\u00a0"plain\u00a0words\u00a0only"]
+\u00a0\u00a0\u00a0\u00a0spans\u00a0=\u00a0secrets.secret_spans(F.col("text"),\u00a0{})
+\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0table(spark,\u00a0texts).select("doc_id",\u00a0secrets.written(spans).alias("s"),\u00a0secrets.redact(F.col("text"),\u00a0spans).alias("r"))
+\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0{r.doc_id:\u00a0(r.s,\u00a0r.r)\u00a0for\u00a0r\u00a0in\u00a0rows.collect()}
+\u00a0\u00a0\u00a0\u00a0assert\u00a0found[0]\u00a0==\u00a0("assign:2:20,access:22:42",\u00a0"é\u00a0[secret]'\u00a0[secret]")
+\u00a0\u00a0\u00a0\u00a0assert\u00a0found[1]\u00a0==\u00a0("",\u00a0"token=short")\u00a0and\u00a0found[2]\u00a0==\u00a0("hex:0:32",\u00a0"[secret]")
+\u00a0\u00a0\u00a0\u00a0assert\u00a0found[3]\u00a0==\u00a0("",\u00a0None)\u00a0and\u00a0found[4]\u00a0==\u00a0("",\u00a0"")\u00a0and\u00a0found[5]\u00a0==\u00a0("",\u00a0"plain\u00a0words\u00a0only")
+
+
+def\u00a0test_passages_are_the_words_shared_across_documents(spark):
+\u00a0\u00a0\u00a0\u00a0shared\u00a0=\u00a0words(60,\u00a01)
+\u00a0\u00a0\u00a0\u00a0cases\u00a0=\u00a0[words(70,\u00a02)\u00a0+\u00a0shared\u00a0+\u00a0words(40,\u00a03),\u00a0shared\u00a0+\u00a0words(5,\u00a04),\u00a0words(10,\u00a05)\u00a0*\u00a012,\u00a0words(30,\u00a06)\u00a0+\u00a0shared[:49]]
+\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0passages.repeated_passages(table(spark,\u00a0["\u00a0".join(c)\u00a0for\u00a0c\u00a0in\u00a0cases]\u00a0+\u00a0[None,\u00a0""])).collect()
+\u00a0\u00a0\u00a0\u00a0assert\u00a0sorted(map(tuple,\u00a0found))\u00a0==\u00a0[(0,\u00a070,\u00a0130,\u00a00),\u00a0(1,\u00a00,\u00a060,\u00a00)]
+
+
+def\u00a0test_near_duplicates_match_brute_force(spark):
+\u00a0\u00a0\u00a0\u00a0base\u00a0=\u00a0words(60,\u00a01)
+\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0[]
+\u00a0\u00a0\u00a0\u00a0for\u00a0i\u00a0in\u00a0range(40):
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0changed\u00a0=\u00a0list(base)\u00a0if\u00a0i\u00a0<\u00a025\u00a0else\u00a0words(8\u00a0+\u00a0i,\u00a0i)
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0for\u00a0at\u00a0in\u00a0random.Random(i).sample(range(len(changed)),\u00a0i\u00a0%\u00a04):
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0changed[at]\u00a0=\u00a0f"other{i}"
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0texts.append("\u00a0".join(changed))
+\u00a0\u00a0\u00a0\u00a0texts\u00a0+=\u00a0[texts[30],\u00a0"one\u00a0two",\u00a0"one\u00a0two",\u00a0"",\u00a0None]
+\u00a0\u00a0\u00a0\u00a0sets\u00a0=\u00a0[]
+\u00a0\u00a0\u00a0\u00a0for\u00a0text\u00a0in\u00a0texts:
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0w\u00a0=\u00a0(text\u00a0or\u00a0"").split()
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0sets.append({tuple(w[i\u00a0:\u00a0i\u00a0+\u00a05])\u00a0for\u00a0i\u00a0in\u00a0range(max(len(w)\u00a0-\u00a04,\u00a01))}\u00a0if\u00a0w\u00a0else\u00a0set())
+\u00a0\u00a0\u00a0\u00a0label\u00a0=\u00a0list(range(len(texts)))
+\u00a0\u00a0\u00a0\u00a0for\u00a0_\u00a0in\u00a0texts:
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0for\u00a0i,\u00a0a\u00a0in\u00a0enumerate(sets):
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0for\u00a0j,\u00a0b\u00a0in\u00a0enumerate(sets):
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0if\u00a0a\u00a0and\u00a0b\u00a0and\u00a0100\u00a0*\u00a0len(a\u00a0&\u00a0b)\u00a0>=\u00a075\u00a0*\u00a0len(a\u00a0|\u00a0b):
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0label[i]\u00a0=\u00a0min(label[i],\u00a0label[j])
+\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0{r.doc_id:\u00a0(r.n_shingles,\u00a0r.component_id)\u00a0for\u00a0r\u00a0in\u00a0jaccard.near_duplicates(table(spark,\u00a0texts)).collect()}
+\u00a0\u00a0\u00a0\u00a0assert\u00a0found\u00a0==\u00a0{i:\u00a0(len(s),\u00a0label[i])\u00a0for\u00a0i,\u00a0s\u00a0in\u00a0enumerate(sets)}
+
+
+def\u00a0test_near_duplicates_of_long_texts(spark):
+\u00a0\u00a0\u00a0\u00a0#\u00a0Sketches\u00a0of\u00a04,096\u00a0and\u00a08,192\u00a0bits\u00a0are\u00a0compared;\u00a0the\u00a0third\u00a0text\u00a0shares\u00a0too\u00a0little\u00a0with\u00a0the\u00a0others.
+\u00a0\u00a0\u00a0\u00a0base\u00a0=\u00a0words(4600,\u00a01)
+\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0["\u00a0".join(w)\u00a0for\u00a0w\u00a0in\u00a0(base[:4000],\u00a0base,\u00a0base[:2000]\u00a0+\u00a0words(2300,\u00a02))]
+\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0{r.doc_id:\u00a0(r.n_shingles,\u00a0r.component_id)\u00a0for\u00a0r\u00a0in\u00a0jaccard.near_duplicates(table(spark,\u00a0texts)).collect()}
+\u00a0\u00a0\u00a0\u00a0assert\u00a0found\u00a0==\u00a0{0:\u00a0(3996,\u00a00),\u00a01:\u00a0(4596,\u00a00),\u00a02:\u00a0(4296,\u00a02)}
+
+
+@pytest.mark.parametrize("n",\u00a0[1,\u00a02,\u00a03,\u00a05,\u00a08,\u00a013,\u00a040,\u00a0300])
+def\u00a0test_linked_sets_share_a_segment(n):
+\u00a0\u00a0\u00a0\u00a0draw\u00a0=\u00a0np.random.default_rng(n)
+\u00a0\u00a0\u00a0\u00a0none\u00a0=\u00a0np.empty(0,\u00a0np.uint64)
+\u00a0\u00a0\u00a0\u00a0for\u00a0_\u00a0in\u00a0range(200):
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0a\u00a0=\u00a0np.unique(draw.integers(0,\u00a02**64,\u00a0n,\u00a0dtype=np.uint64))
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0cut\u00a0=\u00a0draw.integers(0,\u00a0n\u00a0//\u00a04\u00a0+\u00a01)
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0extra\u00a0=\u00a0draw.integers(0,\u00a02**64,\u00a0draw.integers(0,\u00a0n\u00a0//\u00a07\u00a0+\u00a01),\u00a0dtype=np.uint64)
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0b\u00a0=\u00a0np.unique(np.concatenate([a[draw.permutation(n)[cut:]],\u00a0extra]))
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0common\u00a0=\u00a0len(np.intersect1d(a,\u00a0b))
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0if\u00a0100\u00a0*\u00a0common\u00a0>=\u00a075\u00a0*\u00a0(len(a)\u00a0+\u00a0len(b)\u00a0-\u00a0common):
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0assert\u00a0len(np.intersect1d(jaccard.segment_keys(a,\u00a0none),\u00a0jaccard.segment_keys(b,\u00a0none)))
+
+
+def\u00a0test_top_k_breaks_ties_by_id(spark):
+\u00a0\u00a0\u00a0\u00a0vectors\u00a0=\u00a0[(0,\u00a0[1.0,\u00a00.0]),\u00a0(3,\u00a0[0.5,\u00a00.5]),\u00a0(1,\u00a0[0.5,\u00a00.1]),\u00a0(2,\u00a0[0.9,\u00a00.0]),\u00a0(4,\u00a0None),\u00a0(5,\u00a0[float("nan"),\u00a01.0]),\u00a0(6,\u00a0[None,\u00a01.0])]
+\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0spark.createDataFrame(vectors,\u00a0"vec_id\u00a0LONG,\u00a0embedding\u00a0ARRAY<FLOAT>")
+\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0topk.top_k(rows,\u00a0F.col("vec_id")\u00a0==\u00a00,\u00a0k=2).collect()
+\u00a0\u00a0\u00a0\u00a0assert\u00a0[tuple(r)\u00a0for\u00a0r\u00a0in\u00a0sorted(found)]\u00a0==\u00a0[(0,\u00a01,\u00a02,\u00a0230\u00a0*\u00a0256),\u00a0(0,\u00a02,\u00a01,\u00a0128\u00a0*\u00a0256)]
+
+
+def\u00a0test_toxicity_restores_disguised_insults(spark):
+\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0[(i,\u00a0f"{'\u00a0'.join(words(6,\u00a0i))}\u00a0{'you\u00a0dingbat'\u00a0if\u00a0i\u00a0%\u00a03\u00a0==\u00a00\u00a0else\u00a0'good\u00a0day'}",\u00a0int(i\u00a0%\u00a03\u00a0==\u00a00))\u00a0for\u00a0i\u00a0in\u00a0range(90)]
+\u00a0\u00a0\u00a0\u00a0docs\u00a0=\u00a0spark.createDataFrame(rows,\u00a0"doc_id\u00a0LONG,\u00a0text\u00a0STRING,\u00a0toxic\u00a0INT")
+\u00a0\u00a0\u00a0\u00a0model\u00a0=\u00a0toxicity.fit(docs,\u00a0docs)
+\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0["a\u00a0dingbat",\u00a0"a\u00a0d1ngb@t",\u00a0"a\u00a0d\u00a0i\u00a0n\u00a0g\u00a0b\u00a0a\u00a0t",\u00a0"a\u00a0dinnnngbat",\u00a0"good\u00a0day",\u00a0None,\u00a0""]
+\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0table(spark,\u00a0texts).select("doc_id",\u00a0toxicity.score(spark,\u00a0model,\u00a0F.col("text")).alias("s")).collect()
+\u00a0\u00a0\u00a0\u00a0assert\u00a0[r.s\u00a0>=\u00a00.5\u00a0for\u00a0r\u00a0in\u00a0sorted(found)]\u00a0==\u00a0[True]\u00a0*\u00a04\u00a0+\u00a0[False]\u00a0*\u00a03
+
+
+@pytest.mark.parametrize("join",\u00a0[",",\u00a0"/",\u00a0"-",\u00a0"_",\u00a0"<br>",\u00a0"+",\u00a0"|"])
+def\u00a0test_toxicity_reads_long_stretches_without_white_space(join):
+\u00a0\u00a0\u00a0\u00a0reader\u00a0=\u00a0toxicity.WordReader(toxicity.SpellingModel.from_counts(dict.fromkeys(["dingbat",\u00a0"good",\u00a0"morning"],\u00a09.0)))
+\u00a0\u00a0\u00a0\u00a0for\u00a0insult\u00a0in\u00a0("dingbat",\u00a0"d1ngb@t",\u00a0"d"\u00a0+\u00a0"i"\u00a0*\u00a060\u00a0+\u00a0"ngbat"):
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0assert\u00a0"dingbat"\u00a0in\u00a0reader(join.join(["good",\u00a0"morning"]\u00a0*\u00a05\u00a0+\u00a0[insult]\u00a0+\u00a0["good"]\u00a0*\u00a05))
+
+
+def\u00a0test_toxicity_finds_words_among_letters_set_apart():
+\u00a0\u00a0\u00a0\u00a0known\u00a0=\u00a0{"you":\u00a090,\u00a0"are":\u00a090,\u00a0"a":\u00a095,\u00a0"dingbat":\u00a09,\u00a0"this":\u00a060,\u00a0"is":\u00a080,\u00a0"so":\u00a050,\u00a0"area":\u00a05,\u00a0"bat":\u00a05,\u00a0"ding":\u00a02}
+\u00a0\u00a0\u00a0\u00a0reader\u00a0=\u00a0toxicity.WordReader(toxicity.SpellingModel.from_counts(known))
+\u00a0\u00a0\u00a0\u00a0for\u00a0text\u00a0in\u00a0("youareadingbat",\u00a0"y0uar3ad1ngb@t",\u00a0"thisissodingbat",\u00a0"thisisso"\u00a0*\u00a030\u00a0+\u00a0"youareadingbat"\u00a0+\u00a0"thisisso"\u00a0*\u00a030):
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0for\u00a0gap\u00a0in\u00a0"\u00a0.-":
+\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0assert\u00a0"dingbat"\u00a0in\u00a0reader(gap.join(text))
+
+
+def\u00a0test_toxicity_of_rare_words_does_not_grow_with_the_input(spark):
+\u00a0\u00a0\u00a0\u00a0#\u00a0Every\u00a0text\u00a0has\u00a0a\u00a0word\u00a0of\u00a0its\u00a0own,\u00a0and\u00a0each\u00a0sampled\u00a0toxic\u00a0text\u00a0stands\u00a0for\u00a0ten.
+\u00a0\u00a0\u00a0\u00a0own\u00a0=\u00a0["".join(random.Random(i).choices("klmnopqrst",\u00a0k=9))\u00a0for\u00a0i\u00a0in\u00a0range(5000)]
+\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0[(i,\u00a0f"{w}\u00a0{'you\u00a0dingbat'\u00a0if\u00a0i\u00a0%\u00a05\u00a0==\u00a00\u00a0else\u00a0'good\u00a0day'}",\u00a0int(i\u00a0%\u00a05\u00a0==\u00a00))\u00a0for\u00a0i,\u00a0w\u00a0in\u00a0enumerate(own)]
+\u00a0\u00a0\u00a0\u00a0docs\u00a0=\u00a0spark.createDataFrame(rows,\u00a0"doc_id\u00a0LONG,\u00a0text\u00a0STRING,\u00a0toxic\u00a0INT")
+\u00a0\u00a0\u00a0\u00a0model\u00a0=\u00a0toxicity.fit(docs,\u00a0docs,\u00a0rows_per_class=100)
+\u00a0\u00a0\u00a0\u00a0assert\u00a0"dingbat_"\u00a0in\u00a0model.markers
+\u00a0\u00a0\u00a0\u00a0assert\u00a0all("dingbat_".startswith(m)\u00a0or\u00a0m\u00a0==\u00a0"you_"\u00a0for\u00a0m\u00a0in\u00a0model.markers)
+
+
+def\u00a0test_calibration_counts_the_rows_that_a_row_stands_for(spark):
+\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0spark.createDataFrame([(0.7,\u00a0i\u00a0%\u00a02)\u00a0for\u00a0i\u00a0in\u00a0range(1000)],\u00a0"raw\u00a0DOUBLE,\u00a0label\u00a0INT")
+\u00a0\u00a0\u00a0\u00a0weight\u00a0=\u00a0F.when(F.col("label")\u00a0==\u00a01,\u00a00.2).otherwise(1.8)
+\u00a0\u00a0\u00a0\u00a0assert\u00a0abs(fit_calibration(rows,\u00a0weight=weight)(np.array([0.7]))[0]\u00a0-\u00a00.1)\u00a0<\u00a00.01
+
+
+def\u00a0test_attention_sees_only_what_precedes():
+\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0[np.array([5,\u00a06,\u00a07,\u00a08]\u00a0*\u00a030\u00a0+\u00a0[attention_lm.END_ID])]\u00a0*\u00a020
+\u00a0\u00a0\u00a0\u00a0model\u00a0=\u00a0attention_lm.train(texts,\u00a0steps=200)
+\u00a0\u00a0\u00a0\u00a0ids\u00a0=\u00a0np.tile(np.arange(5,\u00a09),\u00a0(1,\u00a0attention_lm.WINDOW\u00a0//\u00a04))
+\u00a0\u00a0\u00a0\u00a0later\u00a0=\u00a0ids.copy()
+\u00a0\u00a0\u00a0\u00a0later[0,\u00a020:]\u00a0=\u00a09
+\u00a0\u00a0\u00a0\u00a0before,\u00a0after\u00a0=\u00a0(attention_lm._forward(model.parameters,\u00a0x)[0][0,\u00a0:20]\u00a0for\u00a0x\u00a0in\u00a0(ids,\u00a0later))
+\u00a0\u00a0\u00a0\u00a0assert\u00a0np.allclose(before,\u00a0after,\u00a0atol=1e-5)
+\u00a0\u00a0\u00a0\u00a0one,\u00a0both\u00a0=\u00a0attention_lm.log_probabilities(model,\u00a0texts[:1]),\u00a0attention_lm.log_probabilities(model,\u00a0texts[:2])
+\u00a0\u00a0\u00a0\u00a0assert\u00a0np.allclose(one[0],\u00a0both,\u00a0atol=1e-3)\u00a0and\u00a0one[0]\u00a0>\u00a0-60
+
+
+def\u00a0test_attention_model_learns_from_all_texts(spark):
+\u00a0\u00a0\u00a0\u00a0#\u00a0Twenty\u00a0of\u00a0many\u00a0texts\u00a0end\u00a0in\u00a0a\u00a0subword\u00a0of\u00a0their\u00a0own.
+\u00a0\u00a0\u00a0\u00a0rare\u00a0=\u00a0[f"\u00a0{w}"\u00a0for\u00a0w\u00a0in\u00a0"apple\u00a0bridge\u00a0castle\u00a0doctor\u00a0engine\u00a0forest\u00a0garden\u00a0hammer\u00a0island\u00a0jacket\u00a0kitchen\u00a0ladder\u00a0market\u00a0needle\u00a0orange\u00a0pencil\u00a0rabbit\u00a0silver\u00a0ticket\u00a0window".split()]
+\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0["the\u00a0house\u00a0is\u00a0on\u00a0the\u00a0hill"\u00a0+\u00a0(rare[i\u00a0//\u00a0300]\u00a0if\u00a0i\u00a0%\u00a0300\u00a0==\u00a00\u00a0else\u00a0"")\u00a0for\u00a0i\u00a0in\u00a0range(6000)]
+\u00a0\u00a0\u00a0\u00a0ranks\u00a0=\u00a0bpe.shared_ranks(spark,\u00a0None)
+\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0table(spark,\u00a0texts).withColumnRenamed("doc_id",\u00a0"key")
+\u00a0\u00a0\u00a0\u00a0model\u00a0=\u00a0attention_lm.fit_subwords(rows,\u00a0ranks)
+\u00a0\u00a0\u00a0\u00a0cut\u00a0=\u00a0attention_lm.Subwords(ranks.value)
+\u00a0\u00a0\u00a0\u00a0ids\u00a0=\u00a0[cut([w.strip().encode()])[0]\u00a0for\u00a0w\u00a0in\u00a0rare]
+\u00a0\u00a0\u00a0\u00a0untrained\u00a0=\u00a0attention_lm._untrained(np.ones(attention_lm.IDS),\u00a0np.ones((attention_lm.IDS,\u00a02\u00a0*\u00a0attention_lm.MARKS),\u00a0dtype=np.float32))
+\u00a0\u00a0\u00a0\u00a0moved\u00a0=\u00a0np.abs(model.parameters["embed"]\u00a0-\u00a0untrained.parameters["embed"]).sum(axis=1)\u00a0>\u00a00
+\u00a0\u00a0\u00a0\u00a0assert\u00a0moved[ids].all()\u00a0and\u00a0not\u00a0moved.all()
+\u00a0\u00a0\u00a0\u00a0known,\u00a0odd\u00a0=\u00a0attention_lm.log_probabilities(model,\u00a0[cut(t.encode().split())\u00a0for\u00a0t\u00a0in\u00a0(texts[1],\u00a0"hill\u00a0the\u00a0on\u00a0is\u00a0house\u00a0the")])
+\u00a0\u00a0\u00a0\u00a0assert\u00a0known\u00a0>\u00a0odd\u00a0+\u00a03
