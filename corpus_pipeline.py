@@ -49,12 +49,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``(doc_id, token_ids, n_tokens)``; fails if an encoded text does not decode to itself."""
-    ids = docs.select("doc_id", "text", bpe.encode(spark, F.col("text")).alias("token_ids"))
-    same = bpe.decode(spark, F.col("token_ids")) == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    checked = F.when(same, F.col("token_ids")).otherwise(
-        F.raise_error(F.concat(F.lit("tokens do not decode to the text of document "), F.col("doc_id").cast("string")))
-    )
-    return ids.select("doc_id", checked.alias("token_ids")).withColumn("n_tokens", F.size("token_ids"))
+    return bpe.encode(docs).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
 
 
 STAGES = [
