@@ -1,9 +1,13 @@
 """Secret scanning: known credential forms, plus strings that look random.
 
 Three known forms are found by pattern. Other long strings of letters and
-digits are put through a battery of randomness tests for the encoding they
-seem to use (hex, base32 or base64): chi-squared uniformity over the quarters
-of its alphabet, runs above and below the middle, and serial correlation.
+digits are put through a battery of randomness tests. Separators are taken out
+first. The alphabet is inferred from the characters present: hex, letters of one
+case or both, and the same with digits or with base32's. Its letters stand in the
+order of their frequency in ordinary text, so that words, names and paths crowd
+at its front. The tests are chi-squared uniformity over the alphabet's quarters,
+the same for a trend along it, runs above and below the middle, and serial
+correlation.
 Within each band of lengths, Benjamini-Hochberg's procedure dismisses strings
 as structured; it bounds the share of truly random strings among those
 dismissed. What is not dismissed is reported as ``random``.
@@ -18,6 +22,7 @@ A ``random`` span that overlaps a known form is left out.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -30,15 +35,26 @@ ASSIGNMENT = r"""(?i)((?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 NAMES = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS_KEY = r"(AKIA[A-Z0-9]{12,})"
 HEX_RUN = r"([0-9a-f]{32,})"
-#: A long string with a digit, between characters that cannot belong to it.
-CANDIDATE = r"((?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2})"
+#: A long string with a letter, between characters that cannot belong to it.
+CANDIDATE = r"((?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+={0,2})"
+#: So many letters and digits are needed to tell whether they are random.
+FEWEST_TESTED = 16
 KINDS = ("assign", "access", "hex", "random")
 SHORTEST_ASSIGNED = 8
-FALSE_DISMISSALS = 0.05
+FALSE_DISMISSALS = 0.02
 
 HEX = "0123456789abcdef"
-BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: English letters by falling frequency.
+LETTERS = "etaoinshrdlcumwfgypbvkjxqz"
+DIGITS = "0123456789"
+#: Alphabets by the characters that a string is made of; the first one that fits is taken.
+ALPHABETS = (
+    ("^[0-9a-f]+$", HEX),
+    ("^[a-z]+$", LETTERS),
+    ("^[a-z2-7]+$", LETTERS + "234567"),
+    ("^[a-z0-9]+$", LETTERS + DIGITS),
+    ("^[A-Za-z]+$", LETTERS + LETTERS.upper()),
+)
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
@@ -78,37 +94,60 @@ def _upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, even if it is used for each element of a list."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _alphabet(plain: Column) -> Column:
+    alphabet = F.lit(LETTERS + LETTERS.upper() + DIGITS)
+    for form, letters in reversed(ALPHABETS):
+        alphabet = F.when(plain.rlike(form), letters).otherwise(alphabet)
+    return alphabet
+
+
 def _randomness(value: Column) -> Column:
     """``(band, p)``: the length band and the p-value of the battery for a truly random string."""
-    plain = F.translate(F.regexp_replace(value, "=+$", ""), "-_", "+/")
-    alphabet = F.when(plain.rlike("^[0-9a-f]+$"), HEX).when(plain.rlike("^[A-Z2-7]+$"), BASE32).otherwise(BASE64)
+    bare = F.regexp_replace(value, "[^A-Za-z0-9]", "")
+    # Case says nothing where there is only one, or a single capital in front.
+    plain = F.when(bare.rlike("^[A-Z]?[a-z0-9]*$|^[A-Z0-9]*$"), F.lower(bare)).otherwise(bare)
 
     def tested(x: Column) -> Column:
         n, k, codes = x["n"], x["k"], x["codes"]
 
         def in_quarter(q: int) -> Column:
-            return F.size(F.filter(codes, lambda c: F.floor(4 * c / k) == q))
+            return F.size(F.filter(codes, lambda c: F.floor(4 * c / k) == q)).cast("double")
 
         chi2 = 4 / n * sum(in_quarter(q) * in_quarter(q) for q in range(4)) - n
         uniform = _upper_tail((F.pow(F.greatest(chi2, F.lit(0.0)) / 3, F.lit(1 / 3)) - (1 - 2 / 27)) / math.sqrt(2 / 27))
+        centre = (k - 1) / 2
+        mean = F.aggregate(codes, F.lit(0.0), lambda s, c: s + c) / n
+        trend = 2 * _upper_tail(F.abs(mean - centre) / F.sqrt((k * k - 1) / 12 / n))
         pairs = F.zip_with(F.slice(codes, F.lit(1), n - 1), F.slice(codes, F.lit(2), n - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
         changes = F.size(F.filter(pairs, lambda p: (p["a"] * 2 < k) != (p["b"] * 2 < k)))
         runs = 2 * _upper_tail(F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4))
-        centre = (k - 1) / 2
         product = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - centre) * (p["b"] - centre))
         serial = 2 * _upper_tail(F.abs(product / ((k * k - 1) / 12)) / F.sqrt(n - 1))
-        p = F.greatest(F.least(F.lit(1.0), 3 * F.least(uniform, runs, serial)), F.lit(1e-30))
+        p = F.greatest(F.least(F.lit(1.0), 4 * F.least(uniform, trend, runs, serial)), F.lit(1e-30))
         # Steps of one per cent, rounded up, keep the distinct values few when they are counted.
         return F.struct(F.floor(F.log2(n)).cast("int").alias("band"), F.exp(F.ceil(100 * F.log(p)) / 100).alias("p"))
 
-    codes = F.transform(F.split(plain, ""), lambda c: (F.position(c, alphabet) - 1).cast("double"))
-    x = F.struct(F.length(plain).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k"), codes.alias("codes"))
-    return F.transform(F.array(x), tested)[0]
+    def coded(p: Column) -> Column:
+        codes = F.transform(F.split(p["plain"], ""), lambda c: (F.position(c, p["alphabet"]) - 1).cast("double"))
+        n, k = (F.length(p[name]).cast("double").alias(to) for name, to in (("plain", "n"), ("alphabet", "k")))
+        return F.struct(n, k, codes.alias("codes"))
+
+    known = _bound(plain, lambda p: F.struct(p.alias("plain"), _alphabet(p).alias("alphabet")))
+    return _bound(_bound(known, coded), tested)
 
 
 def _candidates(text: Column) -> Column:
+    found = F.filter(
+        _matches(text, F.lit(True), CANDIDATE, 3),
+        lambda s: F.length(F.regexp_replace(s["value"], "[^A-Za-z0-9]", "")) >= FEWEST_TESTED,
+    )
     return F.transform(
-        _matches(text, text.rlike("[0-9]"), CANDIDATE, 3), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _randomness(s["value"]).alias("test"))
+        found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), _randomness(s["value"]).alias("test"))
     )
 
 

@@ -1,45 +1,45 @@
-"""Token\u00a0ids\u00a0against\u00a0the\u00a0library's\u00a0own,\u00a0with\u00a0cuts\u00a0at\u00a0every\u00a0kind\u00a0of\u00a0place."""
+"""Token ids against the library's own, with cuts at every kind of place."""
 
-from\u00a0__future__\u00a0import\u00a0annotations
+from __future__ import annotations
 
-import\u00a0os
-import\u00a0random
+import os
+import random
 
-import\u00a0pytest
-from\u00a0pyspark.sql\u00a0import\u00a0functions\u00a0as\u00a0F
+import pytest
+from pyspark.sql import functions as F
 
-from\u00a0reelcount.llm\u00a0import\u00a0bpe
+from reelcount.llm import bpe
 
 
 @pytest.fixture(scope="module")
-def\u00a0codec():
-\u00a0\u00a0\u00a0\u00a0return\u00a0bpe.Codec(bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"],\u00a0bpe.RANKS_FILE)))
-
-
-def\u00a0texts():
-\u00a0\u00a0\u00a0\u00a0draw\u00a0=\u00a0random.Random(6)
-\u00a0\u00a0\u00a0\u00a0#\u00a0Runs\u00a0of\u00a0spaces,\u00a0tabs\u00a0and\u00a0line\u00a0breaks,\u00a0contractions,\u00a0digits,\u00a0symbols\u00a0and\u00a0other\u00a0scripts.
-\u00a0\u00a0\u00a0\u00a0kinds\u00a0=\u00a0["\u00a0",\u00a0"\u00a0\u00a0",\u00a0"\n\n",\u00a0"\t",\u00a0"\u00a0\n\u00a0",\u00a0" ",\u00a0"don't",\u00a0"''s",\u00a0"!'ll",\u00a0"word",\u00a0"42",\u00a0"--",\u00a0"é",\u00a0"日本語",\u00a0"'",\u00a0"x"\u00a0*\u00a030,\u00a0"\u00a0"\u00a0*\u00a030]
-\u00a0\u00a0\u00a0\u00a0made\u00a0=\u00a0["".join(draw.choices(kinds,\u00a0k=draw.randrange(400)))\u00a0for\u00a0_\u00a0in\u00a0range(250)]
-\u00a0\u00a0\u00a0\u00a0#\u00a0No\u00a0boundary\u00a0for\u00a0several\u00a0chunks,\u00a0one\u00a0at\u00a0every\u00a0place,\u00a0and\u00a0a\u00a0line\u00a0break\u00a0moved\u00a0across\u00a0a\u00a0cut.
-\u00a0\u00a0\u00a0\u00a0return\u00a0made\u00a0+\u00a0["x"\u00a0*\u00a0500,\u00a0"\u00a0"\u00a0*\u00a0500,\u00a0"!"\u00a0*\u00a0300\u00a0+\u00a0"'s"\u00a0*\u00a0100]\u00a0+\u00a0["a"\u00a0*\u00a0i\u00a0+\u00a0"\n\n"\u00a0+\u00a0"b\u00a0c\u00a0"\u00a0*\u00a040\u00a0for\u00a0i\u00a0in\u00a0range(55,\u00a075)]
-
-
-def\u00a0test_stitched_texts_have_the_tokens_of_whole_ones(spark,\u00a0codec):
-\u00a0\u00a0\u00a0\u00a0rows\u00a0=\u00a0[None,\u00a0"",\u00a0"<|endoftext|>",\u00a0*texts()]
-\u00a0\u00a0\u00a0\u00a0docs\u00a0=\u00a0spark.createDataFrame([(i,\u00a0t,\u00a0"x")\u00a0for\u00a0i,\u00a0t\u00a0in\u00a0enumerate(rows)]\u00a0+\u00a0[(5,\u00a0rows[5],\u00a0"x")],\u00a0"doc_id\u00a0LONG,\u00a0text\u00a0STRING,\u00a0token_ids\u00a0STRING")
-\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0bpe.encode(docs,\u00a0chunk=64,\u00a0overlap=16).collect()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0len(found)\u00a0==\u00a0len(rows)\u00a0+\u00a01
-\u00a0\u00a0\u00a0\u00a0for\u00a0r\u00a0in\u00a0found:
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0assert\u00a0list(r.token_ids)\u00a0==\u00a0codec.encode(rows[r.doc_id]),\u00a0repr(rows[r.doc_id])
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0assert\u00a0r.decoded\u00a0==\u00a0(rows[r.doc_id]\u00a0or\u00a0"").encode()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0bpe.encode(docs.limit(0)).isEmpty()
-
-
-def\u00a0test_a_long_text_is_cut_into_pieces_on_several_tasks(spark,\u00a0codec):
-\u00a0\u00a0\u00a0\u00a0text\u00a0=\u00a0"One\u00a0line\u00a0of\u00a0text.\n\n"\u00a0*\u00a020_000
-\u00a0\u00a0\u00a0\u00a0docs\u00a0=\u00a0spark.createDataFrame([("d",\u00a0text)],\u00a0"digest\u00a0STRING,\u00a0text\u00a0STRING")
-\u00a0\u00a0\u00a0\u00a0pieces\u00a0=\u00a0bpe.stitched_pieces(docs).collect()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0len(pieces)\u00a0==\u00a06\u00a0and\u00a0"".join(p.text\u00a0for\u00a0p\u00a0in\u00a0sorted(pieces,\u00a0key=lambda\u00a0p:\u00a0p.piece))\u00a0==\u00a0text
-\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0bpe.encode(docs,\u00a0key="digest").select("token_ids",\u00a0bpe.decode(spark,\u00a0F.col("token_ids")).alias("raw")).first()
-\u00a0\u00a0\u00a0\u00a0assert\u00a0list(found.token_ids)\u00a0==\u00a0codec.encode(text)\u00a0and\u00a0found.raw\u00a0==\u00a0text.encode()
+def codec():
+    return bpe.Codec(bpe.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE)))
+
+
+def texts():
+    draw = random.Random(6)
+    # Runs of spaces, tabs and line breaks, contractions, digits, symbols and other scripts.
+    kinds = [" ", "  ", "\n\n", "\t", " \n ", "\u00a0", "don't", "''s", "!'ll", "word", "42", "--", "é", "日本語", "'", "x" * 30, " " * 30]
+    made = ["".join(draw.choices(kinds, k=draw.randrange(400))) for _ in range(250)]
+    # No boundary for several chunks, one at every place, and a line break moved across a cut.
+    return made + ["x" * 500, " " * 500, "!" * 300 + "'s" * 100] + ["a" * i + "\n\n" + "b c " * 40 for i in range(55, 75)]
+
+
+def test_stitched_texts_have_the_tokens_of_whole_ones(spark, codec):
+    rows = [None, "", "<|endoftext|>", *texts()]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(rows)] + [(5, rows[5], "x")], "doc_id LONG, text STRING, token_ids STRING")
+    found = bpe.encode(docs, chunk=64, overlap=16).collect()
+    assert len(found) == len(rows) + 1
+    for r in found:
+        assert list(r.token_ids) == codec.encode(rows[r.doc_id]), repr(rows[r.doc_id])
+        assert r.decoded == (rows[r.doc_id] or "").encode()
+    assert bpe.encode(docs.limit(0)).isEmpty()
+
+
+def test_a_long_text_is_cut_into_pieces_on_several_tasks(spark, codec):
+    text = "One line of text.\n\n" * 20_000
+    docs = spark.createDataFrame([("d", text)], "digest STRING, text STRING")
+    pieces = bpe.stitched_pieces(docs).collect()
+    assert len(pieces) == 6 and "".join(p.text for p in sorted(pieces, key=lambda p: p.piece)) == text
+    found = bpe.encode(docs, key="digest").select("token_ids", bpe.decode(spark, F.col("token_ids")).alias("raw")).first()
+    assert list(found.token_ids) == codec.encode(text) and found.raw == text.encode()
