@@ -3,12 +3,17 @@
 Two documents link when their sets of five-word shingles have a similarity of
 at least 0.75. The join finds every link between them as follows.
 
-* The universe of shingles is cut into segments by hash, finer for larger
-  sets. Linked sets of n and m shingles differ in at most (n + m) / 7 of them,
-  so among that many segments plus one, at least one is the same in both.
-  Each document indexes that many of its non-empty segments, in a fixed order.
-* Shingles found in many documents have segments of their own, last in the
-  order, because segments made of them alone would match too often.
+* The universe of shingles is cut into segments by hash, finer for larger sets.
+  Linked sets of n and m shingles differ in at most (n + m) / 7 of them, so among
+  more segments than that, at least one is the same in both. Each document indexes
+  its first segments, in a fixed order, until that is certain.
+* Which segments those are follows from what they cost: how many documents they
+  would bring together by chance. A fixed-size table counts in how many documents
+  each shingle may occur. Segments of shingles that are no more frequent than most
+  come first. They are small and indexed whole.
+* Where these are not enough, larger segments of common shingles follow. They are
+  indexed whole and with each one of their shingles left out, so two segments also
+  meet if they differ in one shingle. Each of them therefore counts for two.
 * A set that fills too few segments also indexes single shingles, enough that
   two linked sets of this kind share one.
 * Documents with equal sets link to the smallest id among them, which alone
@@ -21,7 +26,8 @@ at least 0.75. The join finds every link between them as follows.
 Words are separated by ASCII white space, and A-Z is lower-cased.
 
 Defined cases: a text of fewer than five words is one shingle. Null texts and
-texts without words have none and link with nothing. Ids are unique.
+texts without words have none and link with nothing. Rows that repeat an id and a
+text give a row each; an id stands for one text.
 """
 
 from __future__ import annotations
@@ -36,18 +42,21 @@ from pyspark.sql import functions as F
 from reelcount.llm.common import read
 from reelcount.llm.shingles import mixed, sequence_hashes, word_hashes
 from reelcount.operators.components import connected_components
-from reelcount.session import materialize
+from reelcount.session import materialize, remove_materialized
 
 SHINGLE = 5
+#: Texts that are read before their results are handed on.
+SLICE = 256
 #: Least bits of a document's sketch, and bits of the shorter one that goes with each of its segments.
 SKETCH_BITS = 2048
 BRIEF_BITS = 256
-#: Shingles in more than this share of some partition's documents are placed last.
-FREQUENT_SHARE = 0.002
-#: Segments hold one to two shingles of a set on average.
+#: Cells of the table that counts documents by shingle, sent in blocks.
+CELLS = 1 << 23
+BLOCK = 1 << 17
+#: A shingle is common if its cell counts this many times more documents than the average one, and a few more.
+COMMON_FACTOR, COMMON_LEAST = 4, 8
+#: Segments hold one to two shingles of a set on average, those of common shingles twice as many.
 PER_SEGMENT = 1.8
-#: Ids are broadcast up to this many rows; more are joined by shuffling.
-BROADCAST_IDS = 1_000_000
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -63,30 +72,46 @@ def _depth(n: int) -> int:
     return max(0, int(np.ceil(np.log2(n / PER_SEGMENT))))
 
 
-def segment_keys(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The index keys of one set: its first segments, for its own depth and that of larger partners."""
+def _segments(shingles: np.ndarray, depth: int) -> np.ndarray:
+    """Where each segment of a sorted set begins."""
+    segment = shingles >> np.uint64(64 - depth) if depth else np.zeros(len(shingles), np.uint64)
+    return np.flatnonzero(np.diff(segment, prepend=~segment[:1]))
+
+
+def segment_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The index keys of one set: its first segments, for its own depth and that of larger partners.
+
+    ``common`` marks the shingles that many documents may have.
+    """
     n = len(shingles)
     if not n:
         return shingles
-    last = np.zeros(n, dtype=bool)
-    if len(frequent):
-        last = frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles
-    # The set is sorted, so each segment's shingles stand together.
-    ordered = np.concatenate([shingles[~last], shingles[last]])
-    is_last = np.arange(n) >= n - last.sum()
-    content = mixed(ordered + np.uint64(1))
+    rare, often = shingles[~common], shingles[common]
+    content, other = mixed(rare + np.uint64(1)), mixed(often + np.uint64(1))
     largest = 4 * n // 3
     needed = (n + largest) // 7 + 1
     keys = []
     lacking = False
     for depth in sorted({_depth(n), _depth(largest)}):
-        segment = ordered >> np.uint64(64 - depth) if depth else np.zeros(n, np.uint64)
-        first = np.flatnonzero(np.concatenate([[True], (segment[1:] != segment[:-1]) | (is_last[1:] != is_last[:-1])]))
-        keys.append(mixed(np.add.reduceat(content, first)[:needed] + np.uint64(depth)))
-        lacking |= len(first) < needed
+        counted = 0
+        if len(rare):
+            first = _segments(rare, depth)
+            keys.append(mixed(np.add.reduceat(content, first)[:needed] + np.uint64(depth)))
+            counted = len(first)
+        if counted < needed and len(often):
+            first = _segments(often, max(depth - 1, 0))
+            sizes = np.diff(first, append=len(often))
+            # Of a segment with one shingle nothing is left without it, so it counts once.
+            reached = counted + np.cumsum(np.minimum(sizes, 2))
+            taken = min(len(first), int(np.searchsorted(reached, needed)) + 1)
+            sums, sizes = np.add.reduceat(other, first)[:taken], sizes[:taken]
+            without = (np.repeat(sums, sizes) - other[: sizes.sum()])[np.repeat(sizes > 1, sizes)]
+            keys.append(mixed(np.concatenate([sums, without]) + np.uint64(128 + depth)))
+            counted = reached[-1]
+        lacking |= counted < needed
     if lacking:
         # Linked sets share one of these: at most a quarter of a set lies outside its partner.
-        keys.append(mixed(content[: n - -(-3 * n // 4) + 1] ^ np.uint64(0xFFFF)))
+        keys.append(mixed(np.concatenate([content, other])[: n - -(-3 * n // 4) + 1] ^ np.uint64(0xFFFF)))
     return np.unique(np.concatenate(keys))
 
 
@@ -100,49 +125,64 @@ def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
 
 
-PROFILE = "key LONG, n LONG, digest LONG, sketch ARRAY<LONG>, brief ARRAY<LONG>, common ARRAY<STRUCT<shingle: LONG, n: LONG>>"
+PROFILE = "key LONG, n LONG, digest LONG, sketch ARRAY<LONG>, brief ARRAY<LONG>, block INT, counts BINARY"
 
 
 def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per document its set's size, digest and parity sketches.
 
-    The first row of a batch also lists the shingles in more than
-    ``FREQUENT_SHARE`` of it; one frequent overall is so in some batch.
+    At the end of a partition follow rows without a key: blocks of a table that
+    counts the partition's documents by shingle, up to 255 a cell.
     """
+    table = np.zeros(CELLS, dtype=np.uint16)
     for batch in batches:
-        if not len(batch):
-            continue
-        rows, sets = [], [shingle_set(t) for t in batch["text"]]
-        for key, found in zip(batch["key"], sets, strict=True):
-            odd = parity_sketch(found)
-            digest = mixed(found).sum(dtype=np.uint64).astype(np.uint64)
-            brief = odd.reshape(-1, BRIEF_BITS).sum(axis=0) & 1
-            sketches = [np.packbits(bits.astype(np.uint8)).view(np.int64) for bits in (odd, brief)]
-            rows.append((key, len(found), int(digest.view(np.int64)), *sketches, None))
-        shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-        kept = counts > max(8, FREQUENT_SHARE * len(sets))
-        common = zip(_signed(shingles[kept]).tolist(), counts[kept].tolist(), strict=True)
-        rows[0] = (*rows[0][:-1], [{"shingle": shingle, "n": n} for shingle, n in common])
-        yield pd.DataFrame(rows, columns=["key", "n", "digest", "sketch", "brief", "common"])
-
-
-def frequent_shingles(profiles: DataFrame) -> np.ndarray:
-    """Shingles in many documents, at most some hundred thousand at any size of the corpus."""
-    total = profiles.count()
-    local = profiles.select(F.inline("common"))
-    counted = local.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > max(8, FREQUENT_SHARE * total))
-    return np.sort(np.array([r["shingle"] for r in counted.select("shingle").collect()], dtype=np.int64).view(np.uint64))
-
-
-def _index(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
+        for start in range(0, len(batch), SLICE):
+            part = batch.iloc[start : start + SLICE]
+            rows, sets = [], [shingle_set(t) for t in part["text"]]
+            for key, found in zip(part["key"], sets, strict=True):
+                odd = parity_sketch(found)
+                digest = mixed(found).sum(dtype=np.uint64).astype(np.uint64)
+                brief = odd.reshape(-1, BRIEF_BITS).sum(axis=0) & 1
+                sketches = [np.packbits(bits.astype(np.uint8)).view(np.int64) for bits in (odd, brief)]
+                rows.append((key, len(found), int(digest.view(np.int64)), *sketches, None, None))
+            cells = (np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64)
+            np.add.at(table, cells, 1)
+            table[cells] = np.minimum(table[cells], 255)
+            yield pd.DataFrame(rows, columns=["key", "n", "digest", "sketch", "brief", "block", "counts"])
+    for i in np.unique(np.flatnonzero(table) // BLOCK):
+        counts = table[i * BLOCK : (i + 1) * BLOCK].astype(np.uint8).tobytes()
+        yield pd.DataFrame({"key": None, "n": None, "digest": None, "sketch": None, "brief": None, "block": [i], "counts": [counts]})
+
+
+def common_cells(counted: DataFrame, shingles: int) -> np.ndarray:
+    """Which cells of the table count many documents; ``shingles`` is the size of all sets together."""
+    limit = COMMON_LEAST + COMMON_FACTOR * shingles / CELLS
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch["block"], batch["counts"], strict=True):
+                total[block] = total.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.uint32)
+        yield pd.DataFrame({"block": list(total), "common": [np.packbits(t > limit).tobytes() for t in total.values()]})
+
+    # A block's counts meet in one task: one small row for each partition of the documents.
+    dealt = counted.where("block IS NOT NULL").select("block", "counts").repartition("block")
+    common = np.zeros(CELLS, dtype=bool)
+    for r in dealt.mapInPandas(add, "block INT, common BINARY").collect():
+        common[r["block"] * BLOCK : (r["block"] + 1) * BLOCK] = np.unpackbits(np.frombuffer(r["common"], np.uint8))
+    return common
+
+
+def _index(rows: DataFrame, common: np.ndarray) -> DataFrame:
     """``(segment, key)`` rows of all documents."""
-    shared = rows.sparkSession.sparkContext.broadcast(frequent)
+    shared = rows.sparkSession.sparkContext.broadcast(common)
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.iloc[start : start + 256]
-                found = [segment_keys(shingle_set(t), shared.value) for t in part["text"]]
+            for start in range(0, len(batch), SLICE):
+                part = batch.iloc[start : start + SLICE]
+                sets = [shingle_set(t) for t in part["text"]]
+                found = [segment_keys(s, shared.value[(s % np.uint64(CELLS)).astype(np.int64)]) for s in sets]
                 owners = np.repeat(part["key"].to_numpy(), [len(f) for f in found])
                 yield pd.DataFrame({"segment": _signed(np.concatenate(found)), "key": owners})
 
@@ -175,8 +215,8 @@ def _sharing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for start in range(0, len(batch), 256):
-            part = batch.iloc[start : start + 256]
+        for start in range(0, len(batch), SLICE):
+            part = batch.iloc[start : start + SLICE]
             yield pd.DataFrame({"key": part["key"], "shingles": [_signed(shingle_set(t)) for t in part["text"]]})
 
 
@@ -194,16 +234,18 @@ def _links(pairs: DataFrame, rows: DataFrame, profiles: DataFrame) -> DataFrame:
         described(likely, "sketch").where(_possible(_sketch_difference())).select("a", "b", "a_n", "b_n"), "jaccard-pairs"
     )
     ids = open_pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
     sets = materialize(rows.join(ids, "key", "left_semi").mapInPandas(_sets, "key LONG, shingles ARRAY<LONG>"), "jaccard-sets")
     common = F.size(F.array_intersect("x", "y"))
-    return (
+    links = materialize(
         open_pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b")
         .where(100 * common >= 75 * (F.col("a_n") + F.col("b_n") - common))
-        .select("a", "b")
+        .select("a", "b"),
+        "jaccard-links",
     )
+    for table in (open_pairs, sets):
+        remove_materialized(table)
+    return links
 
 
 def _brief_difference() -> Column:
@@ -232,8 +274,9 @@ def _possible(differing: Column) -> Column:
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_shingles, component_id)``: the smallest id that each document reaches by links."""
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    profiles = materialize(rows.mapInPandas(_profiles, PROFILE), "jaccard-profiles")
-    index = _index(rows, frequent_shingles(profiles))
+    profiled = materialize(rows.mapInPandas(_profiles, PROFILE), "jaccard-profiles")
+    profiles = profiled.where("block IS NULL").drop("block", "counts")
+    common = common_cells(profiled, profiles.agg(F.sum("n")).first()[0] or 0)
     originals = profiles.where("n > 0").groupBy("n", "digest").agg(F.min("key").alias("original"), F.max("key").alias("last"))
     copies = materialize(
         profiles.join(originals.where("original < last"), ["n", "digest"])
@@ -241,18 +284,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .select(F.col("original").alias("a"), F.col("key").alias("b")),
         "jaccard-copies",
     )
-    sharing = materialize(
+    # Only one document of each set goes on.
+    index = _index(rows.join(copies.select(F.col("b").alias("key")), "key", "left_anti"), common)
+    shared = materialize(
         index.repartition("segment").sortWithinPartitions("segment", "key").mapInPandas(
             _sharing, "segment LONG, key LONG, first LONG"
         ),
         "jaccard-shared",
     )
-    # A segment's smallest id is the original among its own copies.
-    shared = sharing.join(copies.select(F.col("b").alias("key")), "key", "left_anti")
     to_first = materialize(
         shared.where("key != first").select(F.col("first").alias("a"), F.col("key").alias("b")).distinct(), "jaccard-to-first"
     )
-    links = materialize(copies.union(_links(to_first, rows, profiles)), "jaccard-links")
+    close = _links(to_first, rows, profiles)
+    links = copies.union(close)
     labels = _labels(links)
 
     # Segments that still join documents of different components.
@@ -273,10 +317,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         .distinct()
         .join(to_first, ["a", "b"], "left_anti")
     )
-    final = _labels(links.union(_links(across, rows, profiles)))
-    return profiles.join(final, "key", "left").select(
+    closer = _links(across, rows, profiles)
+    for table in (shared, to_first, rest):
+        remove_materialized(table)
+    final = _labels(links.union(closer))
+    found = profiles.join(final, "key", "left").select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")
     )
+    result = materialize(found, "jaccard-groups")
+    for table in (profiled, copies, close, closer):
+        remove_materialized(table)
+    return result
 
 
 def _labels(links: DataFrame) -> DataFrame:

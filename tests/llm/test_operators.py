@@ -128,15 +128,16 @@ def test_near_duplicates_of_long_texts(spark):
 @pytest.mark.parametrize("n", [1, 2, 3, 5, 8, 13, 40, 300])
 def test_linked_sets_share_a_segment(n):
     draw = np.random.default_rng(n)
-    none = np.empty(0, np.uint64)
-    for _ in range(200):
+    for i in range(300):
         a = np.unique(draw.integers(0, 2**64, n, dtype=np.uint64))
         cut = draw.integers(0, n // 4 + 1)
         extra = draw.integers(0, 2**64, draw.integers(0, n // 7 + 1), dtype=np.uint64)
         b = np.unique(np.concatenate([a[draw.permutation(n)[cut:]], extra]))
         common = len(np.intersect1d(a, b))
         if 100 * common >= 75 * (len(a) + len(b) - common):
-            assert len(np.intersect1d(jaccard.segment_keys(a, none), jaccard.segment_keys(b, none)))
+            # From no common shingles to common ones only.
+            keys = [jaccard.segment_keys(s, s % np.uint64(6) < i % 7) for s in (a, b)]
+            assert len(np.intersect1d(*keys))
 
 
 def test_top_k_breaks_ties_by_id(spark):
