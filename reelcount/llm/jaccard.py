@@ -53,8 +53,8 @@ BRIEF_BITS = 256
 #: Cells of the table that counts documents by shingle, sent in blocks.
 CELLS = 1 << 23
 BLOCK = 1 << 17
-#: A shingle is common if its cell counts this many times more documents than the average one, and a few more.
-COMMON_FACTOR, COMMON_LEAST = 4, 8
+#: A shingle is common if its cell counts so many more documents than chance adds to the average one.
+COMMON_LEAST = 8
 #: Segments hold one to two shingles of a set on average, those of common shingles twice as many.
 PER_SEGMENT = 1.8
 
@@ -145,10 +145,9 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 brief = odd.reshape(-1, BRIEF_BITS).sum(axis=0) & 1
                 sketches = [np.packbits(bits.astype(np.uint8)).view(np.int64) for bits in (odd, brief)]
                 rows.append((key, len(found), int(digest.view(np.int64)), *sketches, None, None))
-            cells = (np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64)
-            np.add.at(table, cells, 1)
-            table[cells] = np.minimum(table[cells], 255)
+            np.add.at(table, (np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), 1)
             yield pd.DataFrame(rows, columns=["key", "n", "digest", "sketch", "brief", "block", "counts"])
+        np.minimum(table, 255, out=table)
     for i in np.unique(np.flatnonzero(table) // BLOCK):
         counts = table[i * BLOCK : (i + 1) * BLOCK].astype(np.uint8).tobytes()
         yield pd.DataFrame({"key": None, "n": None, "digest": None, "sketch": None, "brief": None, "block": [i], "counts": [counts]})
@@ -156,7 +155,8 @@ def _profiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def common_cells(counted: DataFrame, shingles: int) -> np.ndarray:
     """Which cells of the table count many documents; ``shingles`` is the size of all sets together."""
-    limit = COMMON_LEAST + COMMON_FACTOR * shingles / CELLS
+    average = shingles / CELLS
+    limit = average + 4 * np.sqrt(average) + COMMON_LEAST
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: dict[int, np.ndarray] = {}
@@ -301,10 +301,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     # Segments that still join documents of different components.
     labelled = shared.join(labels, "key", "left").select("segment", "key", F.coalesce("component", "key").alias("component"))
+    # Documents that share a passage share many segments, of which one is enough: those with the same members.
+    members = [F.bit_xor(F.xxhash64("key", F.lit(i))).alias(f"members_{i}") for i in (1, 2)]
     mixed_segments = (
         labelled.groupBy("segment")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), *members)
         .where("low < high")
+        .groupBy("size", "members_1", "members_2")
+        .agg(F.min("segment").alias("segment"))
         .select("segment")
     )
     rest = materialize(labelled.join(mixed_segments, "segment").join(profiles.select("key", "n", "brief"), "key"), "jaccard-rest")
