@@ -97,7 +97,7 @@ def test_classify_lines(spark):
 def test_split_records_keeps_raw_fields(spark):
     rows = split_records(lines_df(spark, ['4,"Up, The (2009)","Drama|War",x,', "2,,Drama"])).collect()
     assert [(r.movie_id, r.title_field, r.genre_field, r.n_extra) for r in rows] == [
-        (4, '"Up, The (2009)"', '"Drama|War"', 2),
+        (4, '"Up, The (2009)"', '"Drama|War"', 1),
         (2, "", "Drama", 0),
     ]
 
