@@ -1,13 +1,14 @@
 """Language-model scores of texts from a small causal self-attention model.
 
 A text is read as words and one end mark. Words are cut into subword ids of a
-public vocabulary. The model predicts each subword's class from the subwords
-before it, and the subword within its class by frequency. Texts are scored in
-overlapping windows: a window's first quarter is context, already scored by
-the window before, so every subword is scored once.
-
-Subwords, their neighbours and the model's parameters are learned from all
-training texts. Training runs in rounds, each over its own share of the
+public vocabulary. What followed the current word so far, in all training
+texts, gives a first guess of the next subword. Attention to the subwords before
+it corrects that guess by class; within a class it stands. Texts are scored in
+overlapping windows: a window's first quarter is context, already scored by the
+window before, so every subword is scored once.
+
+Counts of subwords and the model's parameters are learned from all training
+texts. Training runs in rounds, each over its own share of the
 texts: parts of a share are learned from side by side, and their parameters
 are averaged.
 
@@ -41,6 +42,7 @@ from pyspark.sql import functions as F
 
 from reelcount.llm.bpe import PATTERN, shared_ranks
 from reelcount.llm.common import fold, read
+from reelcount.llm.shingles import mixed
 from reelcount.session import materialize, remove_materialized
 
 WIDTH = 16
@@ -59,22 +61,52 @@ IDS = END_ID + 1
 FREQUENT_WORDS = 200_000
 #: Windows that are learned from at once.
 BATCH = 64
-ROUNDS = 8
+ROUNDS = 4
 #: Subwords that one task learns from in a round, about.
 SHARE = 500_000
-#: Texts are read again until so many subwords were seen; larger corpora are read once.
-LEAST_SEEN = 3_000_000
+#: Words so far are told apart by a hash of so many values.
+CONTEXTS = 1 << 16
+#: A subword that follows a word so far in a smaller share of all places is guessed by its own
+#: frequency. This bounds the successors that are sent to every executor, to one by this share.
+LEAST_SHARE = 2.0**-21
+#: Texts whose pairs are counted together before they are handed on.
+SLICE = 1_000
 #: Neighbours are told apart by the most frequent subwords; the last mark stands for all others.
 MARKS = 64
 Parameters = dict[str, np.ndarray]
 
 
 @dataclass
-class SubwordModel:
-    parameters: Parameters
+class Successors:
+    """What follows the current word so far, which is given as a number below ``CONTEXTS``."""
+
+    #: Which subwords begin a word.
+    begins: np.ndarray
     class_of: np.ndarray
     #: Log probability of each subword within its class.
     within: np.ndarray
+    #: Per word so far, the log probability of each class.
+    classes: np.ndarray
+    #: Frequent successors as word so far and subword in one number, sorted, with their log probabilities within the class.
+    frequent: np.ndarray
+    members: np.ndarray
+    #: Per word so far and class, the logarithm of what is left for members that are no frequent successor.
+    left: np.ndarray
+
+    def member(self, context: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Log probabilities of subwords within their classes."""
+        found = self.left[context, self.class_of[ids]] + self.within[ids]
+        if len(self.frequent):
+            pair = context * IDS + ids
+            at = np.minimum(np.searchsorted(self.frequent, pair), len(self.frequent) - 1)
+            found = np.where(self.frequent[at] == pair, self.members[at], found)
+        return found
+
+
+@dataclass
+class SubwordModel:
+    parameters: Parameters
+    successors: Successors
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -92,6 +124,17 @@ class Subwords:
         return np.array([*self.encoding.encode_ordinary(text), END_ID], dtype=np.int64)
 
 
+def words_so_far(stream: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each subword of a stream, a hash of its word up to there."""
+    first = begins[stream]
+    first[:1] = True
+    start = np.maximum.accumulate(np.where(first, np.arange(len(stream)), 0))
+    place = np.arange(len(stream)) - start
+    sums = np.cumsum(mixed((stream * 1024 + place % 1024).astype(np.uint64)), dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), sums])
+    return (mixed(sums[1:] - sums[start]) >> np.uint64(48)).astype(np.int64)
+
+
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
 
 
@@ -101,20 +144,23 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _forward(p: Parameters, ids: np.ndarray, first: int = 0) -> tuple[np.ndarray, ...]:
-    """Class logits after each position from ``first`` on; each sees itself and what precedes it."""
+def _forward(p: Parameters, ids: np.ndarray, guess: np.ndarray | float = 0.0, first: int = 0) -> tuple[np.ndarray, ...]:
+    """Class logits after each position from ``first`` on, as corrections of a first guess.
+
+    Each position sees itself and what precedes it.
+    """
     x = p["embed"][ids] + p["place"]
     q, k, v = x[:, first:] @ p["query"], x @ p["key"], x @ p["value"]
     attention = _softmax(q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + _MASK[first:])
     joined = np.concatenate([x[:, first:], attention @ v], axis=2)
     hidden = np.maximum(joined @ p["mix"], 0)
     # Bounded, so their exponentials are.
-    logits = np.clip(hidden @ p["out"] + p["bias"], -60, 60)
+    logits = np.clip(hidden @ p["out"] + p["bias"] + guess, -60, 60)
     return logits, x, q, k, v, attention, joined, hidden
 
 
-def _gradients(p: Parameters, ids: np.ndarray, targets: np.ndarray) -> Parameters:
-    logits, x, q, k, v, attention, joined, hidden = _forward(p, ids)
+def _gradients(p: Parameters, ids: np.ndarray, guess: np.ndarray, targets: np.ndarray) -> Parameters:
+    logits, x, q, k, v, attention, joined, hidden = _forward(p, ids, guess)
     d = _softmax(logits)
     np.put_along_axis(d, targets[..., None], np.take_along_axis(d, targets[..., None], 2) - 1, 2)
     d /= targets.size
@@ -148,11 +194,10 @@ def _marks(counts: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _neighbours(stream: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Per subword, how often each mark precedes and follows it, as cells of a flat table."""
-    before = stream[1:] * (2 * MARKS) + marks[stream[:-1]]
-    after = stream[:-1] * (2 * MARKS) + MARKS + marks[stream[1:]]
-    return np.bincount(np.concatenate([before, after]), minlength=IDS * 2 * MARKS)
+def _neighbours(pairs: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """For each pair, the cells that count its first subword's mark before the second, and the reverse."""
+    first, second = pairs // IDS, pairs % IDS
+    return np.stack([second * (2 * MARKS) + marks[first], first * (2 * MARKS) + MARKS + marks[second]])
 
 
 def _classes(context: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -177,26 +222,48 @@ def _classes(context: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return class_of
 
 
-def _untrained(counts: np.ndarray, context: np.ndarray) -> SubwordModel:
-    """A model that knows the frequencies and classes of subwords, with random weights."""
-    class_of = _classes(context, counts)
-    smoothed = counts + SMOOTHING
-    within = np.log(smoothed / np.bincount(class_of, weights=smoothed, minlength=CLASSES)[class_of])
+def _untrained() -> Parameters:
+    """Parameters that leave first guesses as they are."""
     draw = np.random.default_rng(SEED)
     shapes = {
         "embed": (IDS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-        "value": (WIDTH, WIDTH), "mix": (2 * WIDTH, 2 * WIDTH), "out": (2 * WIDTH, CLASSES),
-    }
+        "value": (WIDTH, WIDTH), "mix": (2 * WIDTH, 2 * WIDTH),
+    }
     p = {n: draw.normal(0, 0.3 if n == "embed" else s[0] ** -0.5, s).astype(np.float32) for n, s in shapes.items()}
-    p["bias"] = np.log(np.bincount(class_of, weights=counts, minlength=CLASSES) + 1.0).astype(np.float32)
-    return SubwordModel(p, class_of, within)
+    return p | {"out": np.zeros((2 * WIDTH, CLASSES), np.float32), "bias": np.zeros(CLASSES, np.float32)}
+
+
+def _successors(
+    begins: np.ndarray, counts: np.ndarray, class_of: np.ndarray, frequent: np.ndarray, n: np.ndarray, totals: np.ndarray, kinds: np.ndarray
+) -> Successors:
+    """From the ``frequent`` successors, each seen ``n`` times.
+
+    After each word so far, members of each class were seen ``totals`` times in
+    all, and so many ``kinds`` of them.
+    """
+    smoothed = counts + SMOOTHING
+    of_class = np.bincount(class_of, weights=smoothed, minlength=CLASSES)
+    within = np.log(smoothed / of_class[class_of])
+    order = np.argsort(frequent)
+    frequent, n = frequent[order], n[order]
+    context, ids = frequent // IDS, frequent % IDS
+    seen = np.zeros((CONTEXTS, CLASSES))
+    np.add.at(seen, (context, class_of[ids]), n)
+    # The more kinds follow, the less their counts tell. Rare successors leave their share to all members.
+    spare, whole = kinds + totals - seen, np.maximum(totals + kinds, 1)
+    cell = context, class_of[ids]
+    members = np.log((n + spare[cell] * np.exp(within[ids])) / whole[cell])
+    left = np.log(np.where(totals > 0, spare / whole, 1))
+    several = np.maximum(kinds.sum(axis=1, keepdims=True), 1)
+    classes = np.log((totals + several * np.maximum(of_class / of_class.sum(), 1e-12)) / (totals.sum(axis=1, keepdims=True) + several))
+    return Successors(begins, class_of, within, classes.astype(np.float32), frequent, members.astype(np.float32), left.astype(np.float32))
 
 
 class Learner:
     """Changes a copy of a model's parameters with Adam. Embeddings change only where their subword occurs."""
 
     def __init__(self, model: SubwordModel, rate: float = 5e-3) -> None:
-        self.class_of, self.rate, self.step = model.class_of, rate, 0
+        self.successors, self.rate, self.step = model.successors, rate, 0
         self.p = {n: a.copy() for n, a in model.parameters.items()}
         self.m = {n: np.zeros_like(a) for n, a in self.p.items()}
         self.s = {n: np.zeros_like(a) for n, a in self.p.items()}
@@ -206,18 +273,19 @@ class Learner:
         """Learns from every subword of a stream but the first, in windows of random order."""
         if len(stream) <= WINDOW:
             stream = np.concatenate([np.full(WINDOW + 1 - len(stream), END_ID), stream])
+        context = words_so_far(stream, self.successors.begins)
         # The last window may overlap the one before it.
         starts = np.minimum(np.arange(0, len(stream) - 1, WINDOW), len(stream) - 1 - WINDOW)
         self.draw.shuffle(starts)
         for i in range(0, len(starts), BATCH):
             at = starts[i : i + BATCH, None] + np.arange(WINDOW)
-            self._change(stream[at], self.class_of[stream[at + 1]], pace)
+            self._change(stream[at], self.successors.classes[context[at]], self.successors.class_of[stream[at + 1]], pace)
 
-    def _change(self, ids: np.ndarray, targets: np.ndarray, pace: float) -> None:
+    def _change(self, ids: np.ndarray, guess: np.ndarray, targets: np.ndarray, pace: float) -> None:
         self.step += 1
         pace *= self.rate * min(1.0, self.step / 50)
         first, second = 1 - 0.9**self.step, 1 - 0.99**self.step
-        for n, g in _gradients(self.p, ids, targets).items():
+        for n, g in _gradients(self.p, ids, guess, targets).items():
             rows = np.unique(ids) if n == "embed" else slice(None)
             m = self.m[n][rows] * 0.9 + 0.1 * g
             s = self.s[n][rows] * 0.99 + 0.01 * g**2
@@ -225,18 +293,6 @@ class Learner:
             self.p[n][rows] -= (pace / first * m / (np.sqrt(s / second) + 1e-8)).astype(np.float32)
 
 
-def train(texts: list[np.ndarray], steps: int = 1500) -> SubwordModel:
-    """Trains on the subword ids of some texts, in about so many steps."""
-    stream = np.concatenate([[END_ID], *texts]) if texts else np.array([END_ID, END_ID])
-    counts = np.bincount(stream, minlength=IDS).astype(float)
-    model = _untrained(counts, _neighbours(stream, _marks(counts)).reshape(IDS, -1).astype(np.float32))
-    learner = Learner(model)
-    passes = -(-steps * BATCH * WINDOW // len(stream))
-    for i in range(passes):
-        learner.read(stream, 1 - i / passes)
-    return SubwordModel(learner.p, model.class_of, model.within)
-
-
 def log_probabilities(model: SubwordModel, texts: list[np.ndarray], tiles: int = 128) -> np.ndarray:
     """The base-10 log probability of each text's subword ids."""
     # Each text starts after end marks, which are the context of its first subwords.
@@ -246,6 +302,8 @@ def log_probabilities(model: SubwordModel, texts: list[np.ndarray], tiles: int =
     owner = np.repeat(np.arange(len(texts)), windows)
     padded = [np.concatenate([np.full(CONTEXT, END_ID), t, np.full(-len(t) % STRIDE + 1, END_ID)]) for t in texts]
     stream = np.concatenate(padded)
+    successors = model.successors
+    context = words_so_far(stream, successors.begins)
     begins = np.cumsum([0, *[len(t) for t in padded[:-1]]])
     number = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
     starts = begins[owner] + number * STRIDE
@@ -255,10 +313,11 @@ def log_probabilities(model: SubwordModel, texts: list[np.ndarray], tiles: int =
         at = starts[i : i + tiles, None] + np.arange(WINDOW) - 1
         ids = stream[np.maximum(at, 0)]
         targets = stream[starts[i : i + tiles, None] + CONTEXT + np.arange(STRIDE)]
-        logits = _forward(model.parameters, ids, CONTEXT)[0]
-        picked = np.take_along_axis(logits, model.class_of[targets][..., None], 2)[..., 0]
+        so_far = context[at[:, CONTEXT:]]
+        logits = _forward(model.parameters, ids, successors.classes[so_far], CONTEXT)[0]
+        picked = np.take_along_axis(logits, successors.class_of[targets][..., None], 2)[..., 0]
         norm = np.log(np.exp(logits, out=logits).sum(axis=2))
-        log_p = (picked - norm + model.within[targets]) * (np.arange(STRIDE) < left[i : i + tiles, None])
+        log_p = (picked - norm + successors.member(so_far, targets)) * (np.arange(STRIDE) < left[i : i + tiles, None])
         np.add.at(total, owner[i : i + tiles], log_p.sum(axis=1))
     return total / np.log(10)
 
@@ -281,21 +340,33 @@ def _stream(ids: pd.Series) -> np.ndarray:
     return np.concatenate([[END_ID], *(np.frombuffer(x, dtype=np.uint16) for x in ids)]).astype(np.int64)
 
 
-def _summed(encoded: DataFrame, count: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Adds up what ``count`` makes of all texts: ``size`` numbers for each stream."""
+def _pair_counts(encoded: DataFrame, before: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``(pair, n)``: how often each subword follows what ``before`` makes of the stream up to there."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                stream = _stream(batch["ids"].iloc[at : at + SLICE])
+                pairs, n = np.unique(before(stream)[:-1] * IDS + stream[1:], return_counts=True)
+                yield pd.DataFrame({"pair": pairs, "n": n})
+
+    counts = encoded.select("ids").mapInPandas(count, "pair LONG, n LONG").groupBy("pair").agg(F.sum("n").alias("n"))
+    return materialize(counts, "lm-pairs")
+
+
+def _summed(pairs: DataFrame, cells_of: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Adds up the pairs' counts, and their number, in the cells that ``cells_of`` gives them."""
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size, dtype=np.int64)
+    def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            total += count(_stream(batch["ids"]))
-        cells = np.flatnonzero(total)
-        yield pd.DataFrame({"cell": cells.astype(np.int32), "n": total[cells]})
+            for cell in np.atleast_2d(cells_of(batch["pair"].to_numpy())):
+                yield pd.DataFrame({"cell": cell.astype(np.int32), "n": batch["n"]})
 
-    found = encoded.select("ids").mapInPandas(partial, "cell INT, n LONG").groupBy("cell").agg(F.sum("n").cast("double").alias("n"))
+    found = pairs.mapInPandas(cells, "cell INT, n LONG").groupBy("cell").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
     rows = found.toArrow()
-    total = np.zeros(size, dtype=np.float32 if size > IDS else float)
-    total[rows["cell"].to_numpy()] = rows["n"].to_numpy()
-    return total
+    sums = np.zeros((2, size))
+    sums[:, rows["cell"].to_numpy()] = rows["n"].to_numpy(), rows["kinds"].to_numpy()
+    return sums[0], sums[1]
 
 
 def _averaged(share: DataFrame, model: SubwordModel, passes: int, pace: float) -> Parameters:
@@ -327,39 +398,58 @@ def _averaged(share: DataFrame, model: SubwordModel, passes: int, pace: float) -
     return {n: (a + change[n] / weight[n]).astype(np.float32) for n, a in model.parameters.items()}
 
 
-def fit_subwords(training: DataFrame, ranks: Broadcast) -> SubwordModel:
-    """Learns from all texts of ``training``, which has ``key`` and ``text``."""
+def encoded_texts(rows: DataFrame, ranks: Broadcast) -> DataFrame:
+    """Adds the subword ``ids`` of each ``text``, two bytes each."""
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         cut = Subwords(ranks.value)
-        for batch in batches:
-            yield pd.DataFrame({"key": batch["key"], "ids": [cut(words_of(t)).astype(np.uint16).tobytes() for t in batch["text"]]})
+        for texts in batches:
+            yield pd.Series([cut(words_of(t)).astype(np.uint16).tobytes() for t in texts])
+
+    return rows.withColumn("ids", encode("text"))
 
-    encoded = materialize(training.select("key", "text").mapInPandas(encode, "key LONG, ids BINARY"), "lm-subwords")
-    counts = _summed(encoded, lambda stream: np.bincount(stream[1:], minlength=IDS), IDS)
+
+def fit_subwords(encoded: DataFrame, ranks: dict[bytes, int], passes: int = 1) -> SubwordModel:
+    """Learns from all rows of ``encoded``, which has ``key`` and ``ids``; attention reads them ``passes`` times."""
+    begins = np.zeros(IDS, dtype=bool)
+    begins[[END_ID, *(rank for token, rank in ranks.items() if token.startswith(b" "))]] = True
+    neighbours = _pair_counts(encoded, lambda stream: stream)
+    counts, _ = _summed(neighbours, lambda pair: pair % IDS, IDS)
     marks = _marks(counts)
-    context = _summed(encoded, lambda stream: _neighbours(stream, marks), IDS * 2 * MARKS).reshape(IDS, -1)
-    model = _untrained(counts, context)
-    del context
+    around, _ = _summed(neighbours, lambda pair: _neighbours(pair, marks), IDS * 2 * MARKS)
+    class_of = _classes(around.reshape(IDS, -1).astype(np.float32), counts)
+    del around
     total = int(counts.sum())
-    passes = -(-LEAST_SEEN // max(total, 1))
+    following = _pair_counts(encoded, lambda stream: words_so_far(stream, begins))
+    frequent = following.where(F.col("n") >= total * LEAST_SHARE).toArrow()
+    after = _summed(following, lambda pair: pair // IDS * CLASSES + class_of[pair % IDS], CONTEXTS * CLASSES)
+    after = [a.reshape(CONTEXTS, CLASSES) for a in after]
+    known = _successors(begins, counts, class_of, frequent["pair"].to_numpy(), frequent["n"].to_numpy(), *after)
+    for table in (neighbours, following):
+        remove_materialized(table)
+    model = SubwordModel(_untrained(), known)
     for i in range(ROUNDS if total else 0):
         # Shares and their parts depend on the keys alone, not on how the table is stored.
         share = encoded.where(F.pmod(F.xxhash64("key", F.lit("round")), F.lit(ROUNDS)) == i)
         parts = share.repartition(max(1, total // ROUNDS // SHARE), "key").sortWithinPartitions("key")
         model.parameters = _averaged(parts, model, passes, 1 - i / ROUNDS)
-    remove_materialized(encoded)
     return model
 
 
-def scores(docs: DataFrame, is_training: str, key: str = "doc_id", text: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
+def scores(
+    docs: DataFrame, is_training: str, key: str = "doc_id", text: str = "text", tokenizer_dir: str | None = None, passes: int = 1
+) -> DataFrame:
     """Per document its token counts, base score and model score.
 
     ``is_training`` names a boolean column; both models learn from its rows.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(is_training).alias("training"))
-    training = rows.where("training")
+    # Encoded once, for training and for scoring.
+    ranks = shared_ranks(spark, tokenizer_dir)
+    encoded = materialize(encoded_texts(rows, ranks), "lm-subwords")
+    training = encoded.where("training")
     counts = materialize(
         training.select("text").mapInPandas(_word_counts, "word LONG, n LONG").groupBy("word").agg(F.sum("n").alias("n")),
         "lm-word-counts",
@@ -367,14 +457,12 @@ def scores(docs: DataFrame, is_training: str, key: str = "doc_id", text: str = "
     seen = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
     n_all, distinct = seen["n"] or 0, seen["words"]
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    ranks = shared_ranks(spark, tokenizer_dir)
-    model = fit_subwords(training, ranks)
+    model = fit_subwords(training, ranks.value, passes)
     sent = spark.sparkContext.broadcast((model, top["word"].to_numpy(), top["n"].to_numpy()))
     log_all = float(np.log10(n_all + SMOOTHING * (distinct + 1)))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, frequent, times = sent.value
-        cut = Subwords(ranks.value)
         for batch in batches:
             for start in range(0, len(batch), 64):
                 part = batch.iloc[start : start + 64]
@@ -387,11 +475,12 @@ def scores(docs: DataFrame, is_training: str, key: str = "doc_id", text: str = "
                     base = float(np.log10(times[at[known]] + SMOOTHING).sum()) if len(frequent) else 0.0
                     rows.append((key, len(hashes), int(known.sum()), base, hashes[~known]))
                 out = pd.DataFrame(rows, columns=["key", "n_tokens", "frequent", "base", "rare"])
-                out["score"] = log_probabilities(model, [cut(words) for words in texts])
+                out["score"] = log_probabilities(model, [np.frombuffer(x, np.uint16).astype(np.int64) for x in part["ids"]])
                 yield out
 
     schema = "key LONG, n_tokens LONG, frequent LONG, base DOUBLE, rare ARRAY<LONG>, score DOUBLE"
-    first = materialize(rows.select("key", "text").mapInPandas(scored, schema), "lm-scores")
+    first = materialize(encoded.select("key", "text", "ids").mapInPandas(scored, schema), "lm-scores")
+    remove_materialized(encoded)
     rare = (
         first.select("key", F.explode("rare").alias("word"))
         .join(counts, "word", "left")
