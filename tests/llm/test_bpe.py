@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -34,6 +35,10 @@ def test_stitched_texts_have_the_tokens_of_whole_ones(spark, codec):
         assert list(r.token_ids) == codec.encode(rows[r.doc_id]), repr(rows[r.doc_id])
         assert r.decoded == (rows[r.doc_id] or "").encode()
     assert bpe.encode(docs.limit(0)).isEmpty()
+    for r in bpe.encoding_digests(docs, chunk=64, overlap=16).collect():
+        ids, raw = codec.encode(rows[r.doc_id]), (rows[r.doc_id] or "").encode()
+        digests = [hashlib.sha256(x).hexdigest() for x in (" ".join(map(str, ids)).encode(), raw)]
+        assert [r.n_tokens, r.ids_sha256, r.decoded_sha256] == [len(ids), *digests]
 
 
 def test_a_long_text_is_cut_into_pieces_on_several_tasks(spark, codec):
