@@ -29,7 +29,15 @@ from reelcount.operators.text import explode_words
 from reelcount.plans.common import with_movies
 from reelcount.session import fresh_path
 from reelcount.sources.tables import CATALOG_INBOX, CATALOG_LINES
-from reelcount.streaming.sinks import epoch_writer, read_latest, read_result, read_running_counts
+from reelcount.streaming.sinks import (
+    SLOTS,
+    epoch_writer,
+    largest_counts,
+    latest_rows,
+    read_latest,
+    read_result,
+    read_running_counts,
+)
 from reelcount.streaming.sources import table_stream
 
 LINE_KEYS = ("path", "line_no")
@@ -67,10 +75,12 @@ def start_running_counts(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    slots: int = SLOTS,
 ) -> StreamingQuery:
     """Running counts per key of the rows ``keys_of`` derives from valid records."""
     counts = keys_of(build_catalog(lines)).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(epoch_writer(table))
+    write = epoch_writer(table, lambda log: largest_counts(log, keys), slots)
+    writer = counts.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now, processing_time)
 
 
@@ -150,12 +160,14 @@ def start_snapshot_upserts(
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    slots: int = SLOTS,
 ) -> StreamingQuery:
     records = build_catalog(lines, keep=(*LINE_KEYS, "arrived_at"))
     payload = [*SNAPSHOT_ORDER, *MOVIE_COLUMNS[1:]]
     best = records.groupBy("movie_id").agg(F.max(F.struct(*payload)).alias("_best"))
     changed = best.select("movie_id", *[F.col(f"_best.{c}").alias(c) for c in payload])
-    writer = changed.writeStream.outputMode("update").foreachBatch(epoch_writer(table))
+    write = epoch_writer(table, lambda log: latest_rows(log, ["movie_id"], SNAPSHOT_ORDER, MOVIE_COLUMNS[1:]), slots)
+    writer = changed.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, available_now, processing_time)
 
 

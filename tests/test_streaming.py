@@ -4,6 +4,7 @@ and restarts; replays do not duplicate; malformed lines stop report streams."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from reelcount.plans import lines as line_jobs
 from reelcount.plans import records, reports
 from reelcount.streaming import jobs
-from reelcount.streaming.sinks import epoch_writer, read_running_counts
+from reelcount.streaming.sinks import epoch_writer, largest_counts, read_running_counts
 from reelcount.streaming.sources import lines_stream
 
 
@@ -80,7 +81,7 @@ def test_malformed_line_stops_report_stream(spark, data_root, scratch):
 
 
 def test_replayed_batch_is_not_counted_twice(spark, scratch):
-    write = epoch_writer(f"{scratch}/t")
+    write = epoch_writer(f"{scratch}/t", lambda log: largest_counts(log, ["genre"]))
     batch = spark.createDataFrame([("drama", 3), ("war", 1)], "genre string, n long")
     write(batch, 0)
     write(spark.createDataFrame([("drama", 5)], "genre string, n long"), 1)
@@ -90,6 +91,46 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     assert spark.read.parquet(f"{scratch}/t").count() == 3
 
 
+def test_result_table_stays_in_few_folders(spark, scratch):
+    """Every third batch folds the table; batches fail before, during and after that, and are replayed."""
+    table, fail = f"{scratch}/t", False
+
+    def resolved(log):
+        if fail:
+            raise RuntimeError("lost")
+        return largest_counts(log, ["k"])
+
+    write = epoch_writer(table, resolved, slots=3)
+    totals = {}
+    for epoch in range(14):
+        totals |= {f"k{epoch % 5}": epoch, f"only{epoch}": 1}
+        batch = spark.createDataFrame([(f"k{epoch % 5}", epoch), (f"only{epoch}", 1)], "k STRING, n LONG").coalesce(1)
+        fail = epoch % 6 == 5
+        if fail:
+            with pytest.raises(RuntimeError):
+                write(batch, epoch)
+            # What a stopped fold may leave: nothing of the table it was to replace.
+            half = -1 - epoch // 3 % 2
+            batch.limit(0).write.mode("overwrite").parquet(f"{table}/epoch={half}")
+            assert dict(rows_of(read_running_counts(spark, table, ["k"]))) == totals
+            fail = False
+        write(batch, epoch)
+        write(batch, epoch)
+        assert dict(rows_of(read_running_counts(spark, table, ["k"]))) == totals
+    assert len([name for name in os.listdir(table) if name.startswith("epoch=")]) == 5
+
+
+def test_snapshot_stream_folds_across_restarts(spark, data_root, scratch):
+    source = f"{scratch}/landing"
+    for seed, part in enumerate(landed(spark, data_root).randomSplit([0.5, 0.5], seed=9)):
+        drop_in_parts(part, source, 3, seed=seed)
+        stream = lines_stream(spark, source, max_files_per_trigger=1)
+        run(jobs.start_snapshot_upserts(spark, stream, f"{scratch}/t", f"{scratch}/c", slots=2))
+    want = records.latest_movie_versions(spark, f"{data_root}/sf0.001")
+    assert rows_of(jobs.read_snapshot(spark, f"{scratch}/t").select(want.columns)) == rows_of(want)
+    assert len([name for name in os.listdir(f"{scratch}/t") if name.startswith("epoch=")]) == 4
+
+
 def test_movie_table_stream_exactly_once(spark, data_root, scratch):
     source, out = f"{scratch}/landing", f"{scratch}/out"
     first, second = landed(spark, data_root).randomSplit([0.3, 0.7], seed=6)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from reelcount.__main__ import main
 from reelcount.operators.bayes import NaiveBayesModel, fit_naive_bayes, predict_naive_bayes
 from reelcount.plans import lines, records
-from reelcount.streaming.sinks import compact, epoch_writer, read_running_counts
 from tests.catalog_samples import GOLDEN_LINES
 
 
@@ -53,15 +52,6 @@ def test_model_round_trip(spark, scratch):
     want = sorted(map(tuple, predict_naive_bayes(model, rows, "id").collect()))
     assert got == want and [g[1] for g in got] == ["x", "y"]
 
-
-def test_compacting_a_count_log(spark, scratch):
-    write = epoch_writer(f"{scratch}/log")
-    write(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), 0)
-    write(spark.createDataFrame([("a", 4)], "k string, n long"), 1)
-    compact(spark, f"{scratch}/log", f"{scratch}/compact", lambda s, t: read_running_counts(s, t, ["k"]))
-    assert sorted(map(tuple, read_running_counts(spark, f"{scratch}/compact", ["k"]).collect())) == [("a", 4), ("b", 2)]
-
-
 def test_command_line(spark, scratch):
     os.makedirs(f"{scratch}/in")
     with open(f"{scratch}/in/a.csv", "w", encoding="utf-8") as f:
