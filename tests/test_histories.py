@@ -1,4 +1,4 @@
-"""Version histories, similar titles and the catalog refresh, on small made-up catalogs."""
+"""Version histories, similar and misspelt titles and the catalog refresh, on small made-up catalogs."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ import pytest
 
 from reelcount.operators.catalog import split_records
 from reelcount.operators.similar import most_similar, similar_pairs
+from reelcount.operators.spelling import closest_spellings
 from reelcount.operators.versions import version_periods
+from reelcount.plans.matching import repaired_titles
 from reelcount.plans.published import refresh_catalog
 from reelcount.sources.files import read_counts
 
@@ -94,3 +96,42 @@ def test_landed_record_wins_between_equal_lines(spark, scratch):
     tables = [spark.createDataFrame(lines("same", [f"1,{t},Drama"], 0), LINES) for t in ("Landed", "Sent in")]
     movies = spark.read.parquet(refresh_catalog(*tables, f"{scratch}/c")["movies"])
     assert [m.title for m in movies.collect()] == ["Landed"]
+
+
+def changes(a, b):
+    """The plain edit distance."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_closest_spellings_match_brute_force(spark):
+    draw = random.Random(8)
+    known = {("".join(draw.choices("abé映", k=draw.randrange(1, 14))), draw.randrange(2)) for _ in range(400)}
+    sought = {("".join(draw.choices("abé映", k=draw.randrange(1, 14))), draw.randrange(2)) for _ in range(300)}
+    for title, year in list(known)[:150]:
+        letters = list(title)
+        for _ in range(draw.randrange(1, 4)):
+            at = draw.randrange(len(letters) + 1)
+            letters[at : at + draw.randrange(2)] = draw.choices("ab映", k=draw.randrange(2))
+        sought.add(("".join(letters) or "a", year))
+    frames = [spark.createDataFrame(sorted(x), "title STRING, year INT") for x in (sought, known)]
+    expected = {}
+    for title, year in sought:
+        near = [(changes(title, t), t.encode(), t) for t, y in known if y == year and abs(len(t) - len(title)) <= 2]
+        near = [n for n in near if 1 <= n[0] <= min(2, len(title) // 5)]
+        expected[title, year] = (min(near)[2], min(near)[0]) if near else (None, None)
+    found = closest_spellings(*frames, "title", ["year"]).collect()
+    assert len(found) == len(sought) and sum(d is not None for _, d in expected.values()) > 50
+    assert {(r.title, r.year): (r.closest, r.distance) for r in found} == expected
+
+
+def test_repairs_are_for_films_that_did_not_land(spark):
+    landed = spark.createDataFrame([(5, " The Long Reel", 1999), (3, "the long reel", 1999), (4, "Untitled", 0)], "movie_id LONG, title STRING, year INT")
+    rows = [(1, "The Lnog Reel", 1999), (9, "THE LNOG REEL ", 1999), (2, "The Long Reel", 1999), (3, "The Long Reel", 2001), (4, "Untitle", 0), (6, None, 1999)]
+    exported = spark.createDataFrame(rows, "movie_id LONG, title STRING, year INT")
+    found = sorted(map(tuple, repaired_titles(exported, landed).collect()))
+    assert found == [("the lnog reel", 1999, "the long reel", 2, 3), ("the long reel", 2001, None, None, None)]
