@@ -446,10 +446,7 @@ def scores(
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(is_training).alias("training"))
-    # Encoded once, for training and for scoring.
-    ranks = shared_ranks(spark, tokenizer_dir)
-    encoded = materialize(encoded_texts(rows, ranks), "lm-subwords")
-    training = encoded.where("training")
+    training = rows.where("training")
     counts = materialize(
         training.select("text").mapInPandas(_word_counts, "word LONG, n LONG").groupBy("word").agg(F.sum("n").alias("n")),
         "lm-word-counts",
@@ -457,12 +454,16 @@ def scores(
     seen = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
     n_all, distinct = seen["n"] or 0, seen["words"]
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
-    model = fit_subwords(training, ranks.value, passes)
+    ranks = shared_ranks(spark, tokenizer_dir)
+    encoded = materialize(encoded_texts(training, ranks).select("key", "ids"), "lm-subwords")
+    model = fit_subwords(encoded, ranks.value, passes)
+    remove_materialized(encoded)
     sent = spark.sparkContext.broadcast((model, top["word"].to_numpy(), top["n"].to_numpy()))
     log_all = float(np.log10(n_all + SMOOTHING * (distinct + 1)))
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, frequent, times = sent.value
+        cut = Subwords(ranks.value)
         for batch in batches:
             for start in range(0, len(batch), 64):
                 part = batch.iloc[start : start + 64]
@@ -475,12 +476,11 @@ def scores(
                     base = float(np.log10(times[at[known]] + SMOOTHING).sum()) if len(frequent) else 0.0
                     rows.append((key, len(hashes), int(known.sum()), base, hashes[~known]))
                 out = pd.DataFrame(rows, columns=["key", "n_tokens", "frequent", "base", "rare"])
-                out["score"] = log_probabilities(model, [np.frombuffer(x, np.uint16).astype(np.int64) for x in part["ids"]])
+                out["score"] = log_probabilities(model, [cut(words) for words in texts])
                 yield out
 
     schema = "key LONG, n_tokens LONG, frequent LONG, base DOUBLE, rare ARRAY<LONG>, score DOUBLE"
-    first = materialize(encoded.select("key", "text", "ids").mapInPandas(scored, schema), "lm-scores")
-    remove_materialized(encoded)
+    first = materialize(rows.select("key", "text").mapInPandas(scored, schema), "lm-scores")
     rare = (
         first.select("key", F.explode("rare").alias("word"))
         .join(counts, "word", "left")
