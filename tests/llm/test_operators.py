@@ -58,7 +58,7 @@ def test_contamination_matches_brute_force(spark):
     assert found == {
         0: (31, 13, [1, 10]), 1: (12, 0, []), 2: (13, 4, [2]), 3: (28, 28, [1, 2, 10]),
         4: (9, 0, []), 5: (0, 0, []), 6: (0, 0, []),
-    }
+    }
     assert decontamination.contamination(docs, items.limit(0)).where("n_hit > 0").isEmpty()
 
 
@@ -94,6 +94,58 @@ def test_passages_are_the_words_shared_across_documents(spark):
     assert sorted(map(tuple, found)) == [(0, 70, 130, 0), (1, 0, 60, 0)]
 
 
+@pytest.mark.parametrize("tasks", [1, 3, 40])
+def test_passages_match_brute_force(spark, tasks):
+    draw = random.Random(tasks)
+    common = [words(n, 100 + n) for n in (50, 55, 80, 140)]
+    texts = []
+    for i in range(60):
+        # Parts of common passages, some twice in one text, between words of its own.
+        parts = [words(draw.randrange(40), 1000 + i)]
+        for passage in draw.choices(common, k=draw.randrange(4)) + common[:1] * (i % 3 == 0):
+            start = draw.randrange(len(passage) // 3)
+            parts += [passage[start:], words(draw.randrange(3), 2000 + i)]
+        texts.append([w for part in parts for w in part])
+    texts.append(["again"] * 400)
+    holders = {}
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            holders.setdefault(tuple(text[at : at + 50]), set()).add(i)
+    expected = []
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            found = holders[tuple(text[at : at + 50])]
+            if len(found) > 1 and expected and expected[-1][0] == i and at <= expected[-1][2]:
+                expected[-1] = (i, expected[-1][1], at + 50, min(expected[-1][3], min(found)))
+            elif len(found) > 1:
+                expected.append((i, at, at + 50, min(found)))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = passages.repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert expected and sorted(map(tuple, got)) == expected
+
+
+def test_shared_places_are_found_across_tasks_and_batches(spark):
+    draw = random.Random(5)
+    rows = [(draw.randrange(30), at, draw.choice([1, 1, 1, 2, 3, at])) for at in range(3000)] + [(7, at, -5) for at in range(300)]
+    holders = {}
+    for key, _, value in rows:
+        holders.setdefault(value, set()).add(key)
+    expected = sorted((key, at, min(holders[value])) for key, at, value in rows if len(holders[value]) > 1)
+    places = spark.createDataFrame(rows, "key LONG, at LONG, hash LONG")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert sorted(map(tuple, passages.across_documents(places).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = words(60, 1)
     texts = []
