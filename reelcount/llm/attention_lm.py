@@ -136,6 +136,7 @@ def words_so_far(stream: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
+_SCALE = np.float32(WIDTH**-0.5)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -144,42 +145,51 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _flipped(x: np.ndarray) -> np.ndarray:
+    """Each window's matrix transposed and copied, which makes small products twice as fast."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
 def _forward(p: Parameters, ids: np.ndarray, guess: np.ndarray | float = 0.0, first: int = 0) -> tuple[np.ndarray, ...]:
     """Class logits after each position from ``first`` on, as corrections of a first guess.
 
     Each position sees itself and what precedes it.
     """
+    windows, width = ids.shape
     x = p["embed"][ids] + p["place"]
-    q, k, v = x[:, first:] @ p["query"], x @ p["key"], x @ p["value"]
-    attention = _softmax(q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(WIDTH)) + _MASK[first:])
+    # All windows' positions go through each matrix in one product.
+    q, k, v = np.split((x.reshape(-1, WIDTH) @ p["attend"]).reshape(windows, width, -1), 3, axis=2)
+    q = q[:, first:]
+    attention = _softmax(q @ _flipped(k) * _SCALE + _MASK[first:])
     joined = np.concatenate([x[:, first:], attention @ v], axis=2)
-    hidden = np.maximum(joined @ p["mix"], 0)
+    hidden = joined.reshape(-1, 2 * WIDTH) @ p["mix"]
+    np.maximum(hidden, 0, out=hidden)
+    logits = (hidden @ p["out"] + p["bias"]).reshape(windows, width - first, -1)
+    logits += guess
     # Bounded, so their exponentials are.
-    logits = np.clip(hidden @ p["out"] + p["bias"] + guess, -60, 60)
-    return logits, x, q, k, v, attention, joined, hidden
+    return np.clip(logits, -60, 60, out=logits), x, q, k, v, attention, joined, hidden
 
 
 def _gradients(p: Parameters, ids: np.ndarray, guess: np.ndarray, targets: np.ndarray) -> Parameters:
     logits, x, q, k, v, attention, joined, hidden = _forward(p, ids, guess)
-    d = _softmax(logits)
-    np.put_along_axis(d, targets[..., None], np.take_along_axis(d, targets[..., None], 2) - 1, 2)
-    d /= targets.size
-
-    def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
-
-    g = {"out": outer(hidden, d), "bias": d.sum(axis=(0, 1))}
-    d_hidden = (d @ p["out"].T) * (hidden > 0)
-    g["mix"] = outer(joined, d_hidden)
-    d_joined = d_hidden @ p["mix"].T
-    dx, d_seen = d_joined[..., :WIDTH].copy(), d_joined[..., WIDTH:]
-    dv = attention.transpose(0, 2, 1) @ d_seen
-    da = d_seen @ v.transpose(0, 2, 1)
-    ds = attention * (da - (da * attention).sum(axis=2, keepdims=True)) / np.float32(np.sqrt(WIDTH))
-    dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
-    for name, part in (("query", dq), ("key", dk), ("value", dv)):
-        g[name] = outer(x, part)
-        dx += part @ p[name].T
+    d = _softmax(logits).reshape(-1, CLASSES)
+    d[np.arange(len(d)), targets.ravel()] -= 1
+    d /= np.float32(len(d))
+    g = {"out": hidden.T @ d, "bias": np.ones(len(d), np.float32) @ d}
+    d_hidden = d @ p["out"].T
+    d_hidden *= hidden > 0
+    g["mix"] = joined.reshape(-1, 2 * WIDTH).T @ d_hidden
+    d_joined = (d_hidden @ p["mix"].T).reshape(joined.shape)
+    d_seen = d_joined[..., WIDTH:]
+    ds = d_seen @ _flipped(v)
+    ds -= np.einsum("wpi,wpi->wp", d_seen, joined[..., WIDTH:])[..., None]
+    ds *= attention
+    ds *= _SCALE
+    parts = ds @ k, ds.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_seen
+    d_attend = np.concatenate(parts, axis=2).reshape(-1, 3 * WIDTH)
+    g["attend"] = x.reshape(-1, WIDTH).T @ d_attend
+    dx = (d_attend @ p["attend"].T).reshape(x.shape)
+    dx += d_joined[..., :WIDTH]
     g["place"] = dx.sum(axis=0)
     # One row for each distinct id, in their order.
     order = np.argsort(ids, axis=None, kind="stable")
@@ -225,11 +235,14 @@ def _classes(context: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def _untrained() -> Parameters:
     """Parameters that leave first guesses as they are."""
     draw = np.random.default_rng(SEED)
-    shapes = {
-        "embed": (IDS, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-        "value": (WIDTH, WIDTH), "mix": (2 * WIDTH, 2 * WIDTH),
-    }
-    p = {n: draw.normal(0, 0.3 if n == "embed" else s[0] ** -0.5, s).astype(np.float32) for n, s in shapes.items()}
+
+    def start(rows: int, columns: int, spread: float) -> np.ndarray:
+        return draw.normal(0, spread, (rows, columns)).astype(np.float32)
+
+    p = {"embed": start(IDS, WIDTH, 0.3), "place": start(WINDOW, WIDTH, WINDOW**-0.5)}
+    # Query, key and value stand side by side.
+    p["attend"] = np.concatenate([start(WIDTH, WIDTH, WIDTH**-0.5) for _ in range(3)], axis=1)
+    p["mix"] = start(2 * WIDTH, 2 * WIDTH, (2 * WIDTH) ** -0.5)
     return p | {"out": np.zeros((2 * WIDTH, CLASSES), np.float32), "bias": np.zeros(CLASSES, np.float32)}
 
 
