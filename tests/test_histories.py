@@ -129,6 +129,14 @@ def test_closest_spellings_match_brute_force(spark):
     assert {(r.title, r.year): (r.closest, r.distance) for r in found} == expected
 
 
+def test_segments_are_never_sent_to_every_task(spark):
+    titles = spark.range(9).selectExpr("concat('the long reel ', id) AS title", "CAST(id AS INT) AS year")
+    found = closest_spellings(titles, titles, "title", ["year"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "_part" in line and "SortMergeJoin" in line]
+    assert not [line for line in plan.splitlines() if "_part" in line and "Broadcast" in line]
+
+
 def test_repairs_are_for_films_that_did_not_land(spark):
     landed = spark.createDataFrame([(5, " The Long Reel", 1999), (3, "the long reel", 1999), (4, "Untitled", 0)], "movie_id LONG, title STRING, year INT")
     rows = [(1, "The Lnog Reel", 1999), (9, "THE LNOG REEL ", 1999), (2, "The Long Reel", 1999), (3, "The Long Reel", 2001), (4, "Untitle", 0), (6, None, 1999)]
