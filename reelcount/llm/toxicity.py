@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcount.llm.calibration import Calibration, fit_calibration
-from reelcount.llm.common import fold, read, sample_per_class
-from reelcount.session import materialize
+from reelcount.llm.common import fold, read
+from reelcount.session import materialize, remove_materialized
 
 #: The letters that a digit or symbol may stand for.
 LOOKALIKES = {
@@ -42,14 +42,17 @@ LONGEST_WORD = 40
 PREFIX_LENGTHS = (4, 5, 6, 7)
 #: Letters and what may stand for them; anything else parts the words of a stretch without white space.
 WRITTEN = re.compile(r"(?:[^\W_]|[@$!|+(€])+")
+TRIPLE = re.compile(r"(.)\1\1")
 STAND_IN = re.compile("[" + re.escape("".join(LOOKALIKES)) + "]")
 #: Stand-ins that also join words, as in a+b.
 JOINING = "+|!("
 SHORTEST_WORD = 3
-#: A marker's share of toxic texts is shrunk as if this many average texts of the sample had held it too.
+#: A marker's share of toxic texts is shrunk as if this many average texts had held it too.
 PRIOR_TEXTS = 8.0
-#: What fewer texts of the sample write may be slips and names, and is no model for the spelling of others.
+#: What fewer texts, or a smaller share of them, write may be slips and names, and is no model for the
+#: spelling of others. So the words sent to every executor do not grow with the number of texts.
 FEWEST_TEXTS = 5
+LEAST_SHARE = 1 / 4000
 #: Texts whose markers are counted together.
 SLICE = 256
 
@@ -116,7 +119,7 @@ class SpellingModel:
     def divide(self, letters: str) -> list[str]:
         """The likeliest row of words that these letters, some maybe in disguise, spell without gaps."""
         plain = letters
-        if STAND_IN.search(letters) or re.search(r"(.)\1\1", letters):
+        if STAND_IN.search(letters) or TRIPLE.search(letters):
             plain = self.restore(letters, several=True).replace("_", "")
         best, begins = [0.0], [0]
         for end in range(1, len(plain) + 1):
@@ -179,7 +182,7 @@ class WordReader:
             plain = token if token.isalpha() else token.strip(EDGES)
             if plain.isalpha():
                 words.add(plain)
-                if re.search(r"(.)\1\1", plain):
+                if TRIPLE.search(plain):
                     words.add(self.restored(plain))
             if not token.isalpha():
                 if STAND_IN.search(token):
@@ -191,7 +194,7 @@ class WordReader:
                 if not plain.isalpha():
                     for part in re.split(r"[\W\d_]+", plain):
                         words.add(part)
-                        if re.search(r"(.)\1\1", part):
+                        if TRIPLE.search(part):
                             words.add(self.restored(part))
                     words.discard("")
         for run in SPACED.finditer(text):
@@ -215,43 +218,36 @@ def _markers_of(word: str) -> list[str]:
     return [word + "_", *(word[:n] for n in PREFIX_LENGTHS if len(word) >= n)]
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows_per_class: int = 15_000) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> ToxicityModel:
     """Learns from the ``text`` of ``docs`` and its ``toxic`` mark (0 or 1) in ``labels``; rows lacking either are left out.
 
-    At most about ``rows_per_class`` texts of each class are read. They are chosen
-    by their ids and marks alone, so no other text is moved.
+    All marked texts are counted, for the spelling, the markers and the calibration.
     """
     spark = docs.sparkSession
-    texts = docs.where("text IS NOT NULL").select(key, "text")
-    marked = materialize(labels.where("toxic IS NOT NULL").select(key, "toxic").join(texts.select(key), key), "toxicity-marks")
-    totals = {r["toxic"]: r["n"] for r in marked.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    marks = labels.where("toxic IS NOT NULL").groupBy(key, "toxic").agg(F.count("*").alias("times"))
+    marked = materialize(docs.where("text IS NOT NULL").select(key, "text").join(marks, key), "toxicity-marked")
+    totals = {r["toxic"]: r for r in marked.groupBy("toxic").agg(F.sum("times").alias("n"), F.count("*").alias("texts")).collect()}
     if not totals:
         return ToxicityModel(SpellingModel(), {}, Calibration(np.array([]), np.array([])))
-    sampled = {label: min(n, rows_per_class) for label, n in totals.items()}
-    # How many texts a sampled one stands for, relative to the average.
-    average = sum(totals.values()) / sum(sampled.values())
-    weight = {label: totals[label] / sampled[label] / average for label in totals}
-    toxic_share = sampled.get(1, 0) / sum(sampled.values())
-    chosen = sample_per_class(marked, key, "toxic", rows_per_class).distinct()
-    sample = materialize(texts.join(F.broadcast(chosen), key), "toxicity-sample")
+    toxic_share = (totals[1]["n"] if 1 in totals else 0) / sum(r["n"] for r in totals.values())
+    fewest = max(FEWEST_TEXTS, LEAST_SHARE * sum(r["texts"] for r in totals.values()))
     # Distinct words per text, so an insult repeated in one text counts once.
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), F.lit(1))
     common = (
-        sample.select(F.explode(F.array_distinct(letters)).alias("word"))
+        marked.select(F.explode(F.array_distinct(letters)).alias("word"))
         .where(F.length("word") <= LONGEST_WORD)
         .groupBy("word")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= FEWEST_TEXTS)
+        .where(F.col("n") >= fewest)
         .toArrow()
     )
     spelling = SpellingModel.from_counts(dict(zip(common["word"].to_pylist(), common["n"].to_pylist(), strict=True)))
     counts = (
-        _marker_counts(sample, spelling)
+        _marker_counts(marked, spelling)
         .groupBy("marker")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        # Sampled texts are shrunk before they are weighted, so one text is weak evidence at any size.
-        .withColumn("in_toxic", (F.col("toxic") + PRIOR_TEXTS * toxic_share) * weight.get(1, 1.0))
-        .withColumn("in_clean", (F.col("clean") + PRIOR_TEXTS * (1 - toxic_share)) * weight.get(0, 1.0))
+        .withColumn("in_toxic", F.col("toxic") + PRIOR_TEXTS * toxic_share)
+        .withColumn("in_clean", F.col("clean") + PRIOR_TEXTS * (1 - toxic_share))
         .withColumn("share", F.col("in_toxic") / (F.col("in_toxic") + F.col("in_clean")))
         .where("share >= 0.5")
         .select("marker", "share")
@@ -259,14 +255,14 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows_per_class:
     )
     markers = dict(zip(counts["marker"].to_pylist(), counts["share"].to_pylist(), strict=True))
     raw = _strongest_marker(spark, spelling, markers)(F.col("text"))
-    stands_for = F.when(F.col("label") == 1, weight.get(1, 1.0)).otherwise(weight.get(0, 1.0))
-    calibration = fit_calibration(sample.select(raw.alias("raw"), F.col("toxic").alias("label")), weight=stands_for)
+    calibration = fit_calibration(marked.select(raw.alias("raw"), F.col("toxic").alias("label")))
+    remove_materialized(marked)
     return ToxicityModel(spelling, markers, calibration)
 
 
-def _marker_counts(sample: DataFrame, spelling: SpellingModel) -> DataFrame:
+def _marker_counts(marked: DataFrame, spelling: SpellingModel) -> DataFrame:
     """``(marker, toxic, clean)``: texts of each kind that hold a marker, added up for some texts at a time."""
-    shared = sample.sparkSession.sparkContext.broadcast(spelling)
+    shared = marked.sparkSession.sparkContext.broadcast(spelling)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = WordReader(shared.value)
@@ -278,10 +274,11 @@ def _marker_counts(sample: DataFrame, spelling: SpellingModel) -> DataFrame:
                     words = (w for w in reader(text) if len(w) >= SHORTEST_WORD)
                     found[toxic == 1].update({m for w in words for m in _markers_of(w)})
                 clean, bad = found
-                markers = list(clean | bad)
-                yield pd.DataFrame({"marker": markers, "toxic": [bad[m] for m in markers], "clean": [clean[m] for m in markers]})
+                markers = list(clean.keys() | bad.keys())
+                kinds = {kind: [n.get(m, 0) for m in markers] for kind, n in (("toxic", bad), ("clean", clean))}
+                yield pd.DataFrame({"marker": markers, **kinds})
 
-    return sample.select("text", "toxic").mapInPandas(count, "marker STRING, toxic LONG, clean LONG")
+    return marked.select("text", "toxic").mapInPandas(count, "marker STRING, toxic LONG, clean LONG")
 
 
 def _strongest_marker(
@@ -293,9 +290,11 @@ def _strongest_marker(
     def strongest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         spelling, markers, calibration = shared.value
         reader = WordReader(spelling)
+        # All markers of a word begin like it, so most words are passed over at once.
+        begins = {m[: SHORTEST_WORD + 1] for m in markers}
 
         def one(text: str | None) -> float:
-            words = (w for w in reader(text) if len(w) >= SHORTEST_WORD)
+            words = (w for w in reader(text) if len(w) >= SHORTEST_WORD and (w + "_")[: SHORTEST_WORD + 1] in begins)
             return max((markers[m] for w in words for m in _markers_of(w) if m in markers), default=0.0)
 
         for texts in batches:

@@ -224,15 +224,23 @@ def test_toxicity_finds_words_among_letters_set_apart():
 
 
 def test_toxicity_of_rare_words_does_not_grow_with_the_input(spark):
-    # Every text has a word of its own, and each sampled toxic text stands for ten.
+    # Every text has a word of its own.
     own = ["".join(random.Random(i).choices("klmnopqrst", k=9)) for i in range(5000)]
     rows = [(i, f"{w} {'you dingbat' if i % 5 == 0 else 'good day'}", int(i % 5 == 0)) for i, w in enumerate(own)]
     docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, toxic INT")
-    model = toxicity.fit(docs, docs, rows_per_class=100)
+    model = toxicity.fit(docs, docs)
     assert "dingbat_" in model.markers
     assert all("dingbat_".startswith(m) or m == "you_" for m in model.markers)
 
 
+def test_toxicity_counts_every_marked_text(spark):
+    # Made-up texts: each toxic one holds the insult, and so does every fourth clean one of many.
+    number, insult = F.col("doc_id"), F.when((F.col("doc_id") < 8000) | (F.col("doc_id") % 4 == 0), "dingbat").otherwise("day")
+    docs = spark.range(24_000).toDF("doc_id").select("doc_id", insult.alias("text"), (number < 8000).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, docs)
+    assert model.markers["dingbat_"] == (8000 + 8 / 3) / (8000 + 4000 + 8)
+
+
 def test_calibration_counts_the_rows_that_a_row_stands_for(spark):
     rows = spark.createDataFrame([(0.7, i % 2) for i in range(1000)], "raw DOUBLE, label INT")
     weight = F.when(F.col("label") == 1, 0.2).otherwise(1.8)
