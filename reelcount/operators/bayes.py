@@ -7,21 +7,21 @@ Fitting counts examples per label and words per (label, word). Scoring uses
 
 with N_g the examples of label g, c_gw the uses of w in them, C_g their total
 words and V the vocabulary. Every known word adds ``-ln(C_g + |V|)`` to every
-label, so a row's score splits into a dense part that depends only on m, its
-number of known words, and a sparse part ``sum cnt_w * ln(c_gw + 1)`` over the
-labels that actually used its words. The best label with no sparse part is a
-function of m alone and is computed once per m; each row then compares that
-one candidate with its sparse candidates. A row meets only the labels that
-used one of its words, never a cross product with the label table; words
-used under every label still cost one term per label.
+label, so a row's score splits into a part that depends only on m, its number
+of known words, and a sum of ``ln(c_gw + 1)`` over the labels that used its
+words. Rows are scored in groups, each with the entries of the words it uses.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from reelcount.session import materialize
 
@@ -87,11 +87,15 @@ def fit_naive_bayes(examples: DataFrame, label: str = "label", words: str = "wor
     return fit_naive_bayes_pairs(example_pairs(examples, label, words))
 
 
-# Sparse terms are summed as integers in units of 2**-36 (about 1.5e-11):
+# Word terms are summed as integers in units of 2**-36 (about 1.5e-11):
 # integer addition gives the same total in any order, so labels with equal
-# terms tie exactly however the terms are spread over tasks.
+# terms tie exactly however a title orders its words.
 TERM_SCALE = float(2**36)
 
+# Most rows of a group (about), and terms held at once while scoring them.
+GROUP_ROWS = 50_000
+BLOCK_TERMS = 4_000_000
+
 
 def _fixed_point(term: Column) -> Column:
     return F.round(term * F.lit(TERM_SCALE)).cast("bigint")
@@ -109,60 +113,94 @@ def predict_naive_bayes(
     smallest label.
 
     Rows with no known word get the best prior. Words outside the vocabulary
-    are ignored. ``keep`` columns of ``rows`` are carried to the output.
-    Scoring reads the rows three times, so they are written once first unless
-    ``stored`` says they are already a written table.
+    are ignored. ``keep`` columns of ``rows`` are carried to the output; rows
+    that share an id are scored on all their words together. The rows are read
+    several times, so they are written once first unless ``stored`` says they
+    are already a written table.
+
+    Rows are dealt into groups of at most about ``GROUP_ROWS``. Each group meets the
+    entries of its own words, once per word and not once per use, and adds up
+    their terms as arrays.
     """
     if not stored:
         rows = materialize(rows.select(row_id, words, *keep), "bayes-rows")
-    uses = rows.select(row_id, F.explode(words).alias("word"), F.lit(1).alias("cnt"))
-    entries = model.words
-    # Each known word expands into one term per label that used it, so the
-    # work after this join is far larger than its input bytes suggest. An
-    # explicit partition count keeps adaptive execution from merging it into
-    # a few tasks; hashing on the row id also serves both per-row
-    # aggregations below without another shuffle.
     spark = rows.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    known = uses.join(entries, "word").repartition(parts, row_id)
-    m = known.groupBy(row_id).agg(F.sum("cnt").alias("m"))
-    all_m = rows.select(row_id, *keep).join(m, row_id, "left").select(
-        row_id, *keep, F.coalesce("m", F.lit(0)).alias("m")
-    )
-
-    terms = known.select(row_id, "cnt", F.inline("entries"))
-    sparse = terms.groupBy(row_id, "label").agg(
-        (F.sum(_fixed_point(F.col("cnt") * F.ln(F.col("c") + 1.0))) / F.lit(TERM_SCALE)).alias("sparse")
-    )
-    sparse_scored = (
-        sparse.join(all_m, row_id)
-        .join(model.labels, "label")
-        .select(
-            row_id,
-            "label",
-            (F.col("log_prior") - F.col("m") * F.col("log_denominator") + F.col("sparse")).alias("score"),
-        )
+    groups = max(4 * spark.sparkContext.defaultParallelism, -(-rows.count() // GROUP_ROWS))
+    texts = rows.groupBy(row_id).agg(F.flatten(F.collect_list(words)).alias("words"))
+    texts = texts.select(F.pmod(F.hash(row_id), F.lit(groups)).alias("part"), row_id, "words")
+
+    priors = F.array_sort(F.collect_list(F.struct("label", "log_prior", "log_denominator")))
+    labels = model.labels.agg(priors.alias("priors"))
+    none = F.lit(None)
+    constants = spark.range(groups).crossJoin(labels).select(
+        F.col("id").cast("int").alias("for_part"),
+        none.cast("string").alias("word"),
+        F.col("priors.label").alias("labels"),
+        none.cast("array<bigint>").alias("terms"),
+        F.col("priors.log_prior").alias("log_priors"),
+        F.col("priors.log_denominator").alias("log_denominators"),
     )
-    # A row's terms are in one partition already, so its best label is found without a shuffle.
-    best_sparse = sparse_scored.groupBy(row_id).agg(_first_label().alias("own"))
-
-    # A row has at most as many known words as words, so the longest word list
-    # bounds m without running the vocabulary join again.
-    max_m = rows.select(F.coalesce(F.max(F.size(words)), F.lit(0))).scalar()
-    dense_by_m = (
-        model.labels.select(
-            "label", "log_prior", "log_denominator", F.explode(F.sequence(F.lit(0), max_m)).alias("m")
-        )
-        .select("m", "label", (F.col("log_prior") - F.col("m") * F.col("log_denominator")).alias("score"))
-        .groupBy("m")
-        .agg(_first_label().alias("common"))
+    entries = model.words.select(
+        "word",
+        F.col("entries.label").alias("labels"),
+        F.transform("entries", lambda e: _fixed_point(F.ln(e["c"] + 1.0))).alias("terms"),
     )
-    best = all_m.join(best_sparse, row_id, "left").join(dense_by_m, "m")
-    return best.select(row_id, *keep, F.least("own", "common").alias("best")).select(
-        row_id, *keep, F.col("best.label").alias("label"), (-F.col("best.neg")).alias("score")
+    used = texts.select(F.col("part").alias("for_part"), F.explode("words").alias("word")).distinct()
+    vocabulary = used.join(entries, "word").unionByName(constants, allowMissingColumns=True)
+
+    # The explicit count keeps adaptive execution from merging the groups,
+    # small in bytes but not in work, into a few tasks.
+    schema = StructType([rows.schema[row_id], model.labels.schema["label"], StructField("score", DoubleType())])
+    best = (
+        texts.repartition(groups, "part")
+        .groupBy("part")
+        .cogroup(vocabulary.repartition(groups, "for_part").groupBy("for_part"))
+        .applyInArrow(_score_group, schema)
     )
-
-
-def _first_label() -> Column:
-    """The label with the highest score, ties to the smallest label."""
-    return F.min(F.struct((-F.col("score")).alias("neg"), F.col("label")))
+    same = rows[row_id].eqNullSafe(best[row_id])
+    return rows.join(best, same).select(rows[row_id], *[rows[c] for c in keep], best["label"], best["score"])
+
+
+def _score_group(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    """The best label and score of each row, given the entries of all words in the group."""
+    vocabulary = vocabulary.combine_chunks()
+    is_word = vocabulary["word"].is_valid()
+    constants = vocabulary.filter(pc.invert(is_word)).slice(0, 1)
+    labels = constants["labels"].combine_chunks().flatten()
+    prior = constants["log_priors"].combine_chunks().flatten().to_numpy()
+    denominator = constants["log_denominators"].combine_chunks().flatten().to_numpy()
+    entries = vocabulary.filter(is_word).combine_chunks()
+    n_words = len(entries)
+
+    lists = texts["words"].combine_chunks()
+    lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    # An unknown word is number n_words and adds nothing. So does the one put before each
+    # row's words, which gives rows without words something to sum.
+    numbers = pc.index_in(lists.flatten(), value_set=entries["word"].combine_chunks()).fill_null(n_words).to_numpy()
+    starts = np.concatenate([[0], np.cumsum(lengths)])
+    numbers = np.insert(numbers, starts[:-1], n_words)
+    starts = starts + np.arange(len(starts))
+
+    if not len(labels):
+        texts = texts.slice(0, 0)
+    best = np.zeros(len(texts), np.int64)
+    score = np.zeros(len(texts))
+    block = max(1, BLOCK_TERMS // max(1, len(labels)))
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + block, side="right")) - 1)
+        uses = numbers[starts[first] : starts[last]]
+        offsets = starts[first:last] - starts[first]
+        distinct, place = np.unique(uses, return_inverse=True)
+        found = entries.take(pa.array(distinct[distinct < n_words]))
+        terms = np.zeros((len(distinct), len(labels)), np.int64)
+        at = np.repeat(np.arange(len(found)), pc.list_value_length(found["labels"]).to_numpy())
+        of = pc.index_in(found["labels"].combine_chunks().flatten(), value_set=labels).to_numpy()
+        terms[at, of] = found["terms"].combine_chunks().flatten().to_numpy()
+        sums = np.add.reduceat(terms[place], offsets, axis=0) / TERM_SCALE
+        known = np.add.reduceat((uses < n_words).astype(np.int64), offsets)
+        scores = prior - known[:, None] * denominator + sums
+        best[first:last] = scores.argmax(axis=1)
+        score[first:last] = scores.max(axis=1)
+        first = last
+    return pa.table([texts.column(1), labels.take(pa.array(best)), pa.array(score)], [texts.column_names[1], "label", "score"])

@@ -7,8 +7,10 @@ import math
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
+from reelcount.operators import bayes
 from reelcount.operators.bayes import fit_naive_bayes, predict_naive_bayes
 from reelcount.operators.components import connected_components
 from reelcount.plans import learning, records
@@ -61,6 +63,42 @@ def test_naive_bayes_matches_brute_force(spark):
         assert got[i][1] == pytest.approx(score, rel=1e-9, abs=1e-9)
 
 
+def test_rows_are_scored_without_a_row_per_word_and_label(spark, capsys):
+    import random
+
+    # Made-up words, nearly all of them used under every one of 60 labels.
+    rng = random.Random(5)
+    vocab = [f"word{i}" for i in range(12)]
+    examples = [(f"label{i % 60:02d}", rng.choices(vocab, k=4)) for i in range(900)]
+    rows = [rng.choices([*vocab, "unseen"], k=i % 5) for i in range(150)]
+    ex = spark.createDataFrame(examples, "label string, words array<string>")
+    df = spark.createDataFrame(list(enumerate(rows)), "id long, words array<string>")
+    predicted = predict_naive_bayes(fit_naive_bayes(ex), df, "id")
+    got = {r.id: r.score for r in predicted.collect()}
+    assert got == {i: pytest.approx(score, abs=1e-9) for i, (_, score) in enumerate(brute_force_bayes(examples, rows))}
+    predicted.explain()
+    assert "inline(" not in capsys.readouterr().out
+
+
+def test_scores_do_not_depend_on_the_block_size(monkeypatch):
+    # Made-up entries; the null word carries the labels' constants.
+    vocabulary = pa.table(
+        {
+            "word": ["night", None, "city"],
+            "labels": [["a", "b"], ["a", "b", "c"], ["c"]],
+            "terms": pa.array([[1 << 36, 3 << 36], None, [5 << 36]]),
+            "log_priors": pa.array([None, [-1.0, -1.5, -2.0], None]),
+            "log_denominators": pa.array([None, [1.0, 1.0, 2.0], None]),
+        }
+    )
+    words = [[], ["night"], ["city", "city"], ["unseen", "night"], []]
+    texts = pa.table({"part": [0] * 5, "id": range(5), "words": pa.array(words, pa.list_(pa.string()))})
+    whole = bayes._score_group(texts, vocabulary).to_pydict()
+    monkeypatch.setattr(bayes, "BLOCK_TERMS", 1)
+    assert bayes._score_group(texts, vocabulary).to_pydict() == whole
+    assert whole == {"id": [0, 1, 2, 3, 4], "label": ["a", "b", "c", "b", "a"], "score": [-1.0, 0.5, 4.0, 0.5, -1.0]}
+
+
 def test_genre_from_title_words_matches_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.001"
     catalog = movies(spark, folder).collect()
