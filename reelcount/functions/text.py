@@ -36,17 +36,24 @@ def is_kept(word: Column, min_length: int = MIN_WORD_LENGTH) -> Column:
     return F.length(word) >= min_length
 
 
-def words(text: Column) -> Column:
-    """The normalized word of every token, in order (words may be empty).
+def _cleaned(text: Column) -> Column:
+    """The whole text lowercased and stripped at once, keeping separators.
 
-    The whole text is lowercased and stripped at once, keeping separators:
-    lowercasing never creates or removes a separator, so this equals
+    Lowercasing never creates or removes a separator, so this equals
     normalizing token by token, at one regular-expression pass per text.
     """
-    cleaned = F.regexp_replace(F.lower(text), NON_WORD_OR_SEPARATOR_PATTERN, "")
-    return F.split(cleaned, SEPARATOR_PATTERN, -1)
+    return F.regexp_replace(F.lower(text), NON_WORD_OR_SEPARATOR_PATTERN, "")
+
+
+def words(text: Column) -> Column:
+    """The normalized word of every token, in order (words may be empty)."""
+    return F.split(_cleaned(text), SEPARATOR_PATTERN, -1)
 
 
 def kept_words(text: Column, min_length: int = MIN_WORD_LENGTH) -> Column:
-    """The counted words of a text as an array, repeats and order kept."""
-    return F.filter(words(text), lambda w: is_kept(w, min_length))
+    """The counted words of a text as an array, repeats and order kept.
+
+    A cleaned text holds only word characters and separators, so its counted
+    words are its long enough runs of word characters.
+    """
+    return F.regexp_extract_all(_cleaned(text), F.lit(f"[a-z0-9]{{{max(1, min_length)},}}"), 0)

@@ -18,10 +18,9 @@ from reelcount.sources.tables import CATALOG_ROWS, read_table
 def genre_pairs(catalog: DataFrame) -> DataFrame:
     """``(genre, word)`` training rows: every kept title word of a record once per
     genre item, plus one null-word row per genre item (the example itself)."""
-    marked = F.concat(F.array(F.lit(None).cast("string")), T.words(F.col("title")))
+    marked = F.concat(F.array(F.lit(None).cast("string")), T.kept_words(F.col("title")))
     words = catalog.select("genres", F.explode(marked).alias("word"))
-    kept = words.where(F.col("word").isNull() | T.is_kept(F.col("word")))
-    return explode_genres(kept, keep=("word",)).select(F.col("genre").alias("label"), "word")
+    return explode_genres(words, keep=("word",)).select(F.col("genre").alias("label"), "word")
 
 
 def fit_genre_model(spark: SparkSession, folder: str) -> NaiveBayesModel:

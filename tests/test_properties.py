@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 import re
 
+from reelcount.functions import text as T
 from reelcount.operators.catalog import build_catalog, classify_lines
 from reelcount.operators.reports import word_counts
 
@@ -114,3 +115,14 @@ def test_parsing_matches_the_rules(spark):
         for w in words(parse(line)[1]):
             want[w] = want.get(w, 0) + 1
     assert counted == want
+
+
+def test_counted_words_come_from_one_pattern(spark, capsys):
+    rng = random.Random(3)
+    titles = ["".join(rng.choices([*TITLE_CHARS, "night", "City", "\n"], k=rng.randint(0, 12))) for _ in range(500)]
+    df = spark.createDataFrame([(t,) for t in [*titles, None]], "title string")
+    found = df.select(T.words("title").alias("every"), T.kept_words("title").alias("counted"))
+    for row in found.collect():
+        assert row.counted == (None if row.every is None else [w for w in row.every if len(w) >= T.MIN_WORD_LENGTH])
+    found.explain()
+    assert "lambda" not in capsys.readouterr().out
